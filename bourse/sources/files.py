@@ -26,10 +26,6 @@ from bourse.sources.landed import FILE_KEY, flatten_orders, lower_case_columns,
 # History files laid out as <region>/<item id>.json.
 REGION_FILE_PATTERN = r"^(\d+)\.json$"
 
-# Payload columns dropped after flattening: every helper ``*_str`` text column and the
-# raw link and structs.
-ORDER_HELPER_COLUMNS = ("href", "location", "type")
-
 
 def read_history_json(spark: SparkSession, folder: str,
                       pattern: str = r"^history_(\d+)\.json$") -> DataFrame:
@@ -145,13 +141,28 @@ def cast_transaction_numbers(df: DataFrame) -> DataFrame:
     return out
 
 
+# Stands in for a quoted empty field while reading, so it is not taken for NULL.
+_EMPTY_TEXT = "\u0000"
+
+
 def read_staged_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a staged CSV export with a header and an explicit schema."""
-    return (spark.read.schema(schema)
-            .option("header", True).option("escape", '"').option("multiLine", True)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-            .option("mode", "FAILFAST")
-            .csv(path))
+    """Read a staged CSV export with a header and an explicit schema.
+
+    An empty field is NULL and a quoted empty field ``""`` is the empty string; blanks
+    around text are kept.
+    """
+    df = (spark.read.schema(schema)
+          .option("header", True).option("escape", '"').option("multiLine", True)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .option("emptyValue", _EMPTY_TEXT)
+          .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+          .option("mode", "FAILFAST")
+          .csv(path))
+    return df.select(*[
+        F.when(F.col(f.name) == F.lit(_EMPTY_TEXT), F.lit("")).otherwise(F.col(f.name))
+        .alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def read_item_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

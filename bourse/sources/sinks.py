@@ -95,9 +95,14 @@ def write_json_by_item(df: DataFrame, folder: str, key: str = "type_id") -> None
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Export rows as CSV with a header line, quoting text where needed."""
+    """Export rows as CSV with a header line, quoting text where needed.
+
+    Blanks around text are kept; NULL is written as an empty field and the empty string
+    as ``""``, so :func:`bourse.sources.files.read_staged_csv` can tell them apart.
+    """
     (df.write.mode("overwrite")
        .option("header", True).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
        .csv(folder))
 

@@ -78,52 +78,64 @@ def station_features_latest(spark: SparkSession, tables_dir: str, as_of=AS_OF,
 
 
 def station_spreads(spark, tables_dir, station: int = STATION) -> DataFrame:
+    """Best ask and bid per item at the station, the spread and the spread relative to the bid."""
     return ob.station_spreads(_orders(spark, tables_dir), station)
 
 
 def competing_order_counts(spark, tables_dir, station: int = STATION) -> DataFrame:
+    """How crowded each item's book is at the station: competing sell and buy orders."""
     return ob.competing_order_counts(_orders(spark, tables_dir), station)
 
 
 def order_book_age(spark, tables_dir, as_of=AS_OF, station: int = STATION) -> DataFrame:
+    """Latest sell and buy update per item at the station and the minutes since each."""
     return ob.order_book_age(_orders(spark, tables_dir), as_of, station)
 
 
 def station_margins_after_fees(spark, tables_dir, station: int = STATION,
                                fee: float = BROKER_FEE, tax: float = SALES_TAX) -> DataFrame:
+    """Station quotes with the margin after broker fee and sales tax."""
     return ob.station_margins_after_fees(_orders(spark, tables_dir), station, fee, tax)
 
 
 def latest_order_snapshot(spark, tables_dir) -> DataFrame:
+    """Each item's newest landed snapshot, dropping stale snapshots the appending load kept."""
     return ob.latest_snapshot(_orders(spark, tables_dir)).select(*schemas.ORDER_COLUMNS)
 
 
 def crossed_books(spark, tables_dir, station: int = STATION) -> DataFrame:
+    """Items whose newest snapshot at the station has a bid at or above the ask."""
     return ob.crossed_books(_orders(spark, tables_dir), station)
 
 
 def parse_order_files(spark, tables_dir) -> DataFrame:
+    """Flat typed order rows of every usable landed order file."""
     return _orders(spark, tables_dir)
 
 
 def rejected_order_files(spark, tables_dir) -> DataFrame:
+    """Quarantine list: landed order files rejected whole, with their bad rows."""
     return landed.rejected_order_files(_t(spark, tables_dir, "market_snapshots"))
 
 
 def repeated_order_loads(spark, tables_dir) -> DataFrame:
+    """Landed order files whose orders appear more than once, as after a rerun."""
     return validation.repeated_order_loads(_t(spark, tables_dir, "market_snapshots"))
 
 
 def watchlist_order_book(spark, tables_dir) -> DataFrame:
+    """Usable order rows of the watch-list items, as the station job fetches them."""
     return uni.restrict_to_items(_orders(spark, tables_dir),
                                  _t(spark, tables_dir, "watch_list")).select(*schemas.ORDER_COLUMNS)
 
 
 def weekly_volume_averages(spark, tables_dir, as_of=AS_OF) -> DataFrame:
+    """Mean daily traded value and units over the past week, per item."""
     return hist.weekly_volume_averages(_history(spark, tables_dir, as_of, 8), as_of)
 
 
 def liquidity_screen(spark, tables_dir, as_of=AS_OF, min_value: float = 1e9) -> DataFrame:
+    """The watch list: items whose mean weekly traded value exceeds a threshold."""
     return uni.liquidity_screen(_history(spark, tables_dir, as_of, 8),
                                 _t(spark, tables_dir, "type_names"), as_of, min_value)
 
@@ -146,33 +158,40 @@ def custom_feature_table(spark, tables_dir, as_of=AS_OF, station: int = STATION)
 
 
 def parse_history_files(spark, tables_dir) -> DataFrame:
+    """Typed daily history keyed by the item id in the file name."""
     return _history(spark, tables_dir)
 
 
 def history_with_volume_split(spark, tables_dir) -> DataFrame:
+    """Daily history with traded value and the low/high volume estimates."""
     return _history(spark, tables_dir, split=True).select(
         *[f.name for f in schemas.HUB_HISTORY.fields])
 
 
 def volume_averages_30d(spark, tables_dir, as_of=AS_OF, days: int = 30) -> DataFrame:
+    """Per-item means of value, units and low/high volumes over a closed window."""
     return hist.volume_averages(_history(spark, tables_dir, as_of, days, split=True),
                                 as_of, days)
 
 
 def n_day_averages(spark, tables_dir, as_of=AS_OF) -> DataFrame:
+    """Per-item means over 1, 7, 14 and 30 day windows in one wide row."""
     return hist.n_day_averages(_history(spark, tables_dir, as_of, 30, split=True), as_of)
 
 
 def repeated_history_days(spark, tables_dir) -> DataFrame:
+    """Item days that occur more than once among the landed history rows."""
     return hist.repeated_history_days(_history(spark, tables_dir))
 
 
 def volume_split_anomalies(spark, tables_dir) -> DataFrame:
+    """History days whose mean price lies outside the day's range."""
     return hist.volume_split_anomalies(_history(spark, tables_dir, split=True))
 
 
 def top_liquid_items(spark, tables_dir, as_of=AS_OF, days: int = 14, n: int = 100
                      ) -> DataFrame:
+    """The n most liquid items by mean daily traded value, with names."""
     top = uni.top_liquid_items(_history(spark, tables_dir, as_of, days), as_of, days, n)
     return uni.attach_item_names(top, _t(spark, tables_dir, "type_names")).select(
         "rank", "type_id", "volume_isk", "typeName")
@@ -182,36 +201,44 @@ def top_liquid_items(spark, tables_dir, as_of=AS_OF, days: int = 14, n: int = 10
 
 
 def trade_hubs(spark, tables_dir) -> DataFrame:
+    """Each item's trade hub: the station holding most of its orders."""
     return ob.trade_hubs(_pages(spark, tables_dir))
 
 
 def hub_margins(spark, tables_dir, fee: float = BROKER_FEE, tax: float = SALES_TAX
                 ) -> DataFrame:
+    """Best bid anywhere against best ask at the hub, before and after fees."""
     return ob.hub_margins(_pages(spark, tables_dir), fee, tax)
 
 
 def hub_margins_on_cost(spark, tables_dir, fee: float = BROKER_FEE, tax: float = SALES_TAX
                         ) -> DataFrame:
+    """Hub margins with the after-fee margin taken on the full buying cost."""
     return ob.hub_margins(_pages(spark, tables_dir), fee, tax, on_cost=True)
 
 
 def hub_sell_orders(spark, tables_dir) -> DataFrame:
+    """Sell orders placed at their item's own trade hub."""
     return ob.hub_sell_orders(_pages(spark, tables_dir))
 
 
 def active_order_counts(spark, tables_dir) -> DataFrame:
+    """Orders with a known issue time per item, both sides and all stations."""
     return ob.active_order_count(_pages(spark, tables_dir))
 
 
 def parse_order_pages(spark, tables_dir) -> DataFrame:
+    """The fetched order envelopes flattened into one book, both sides stacked."""
     return _pages(spark, tables_dir).drop("page_type_id")
 
 
 def order_book_for_item(spark, tables_dir, type_id: int = 990001) -> DataFrame:
+    """One item's book, both sides, in ascending price order with positions."""
     return ob.order_book_for_item(_pages(spark, tables_dir), type_id)
 
 
 def sorted_order_books(spark, tables_dir) -> DataFrame:
+    """Every item's book in ascending price order with positions."""
     return ob.sorted_order_books(_pages(spark, tables_dir))
 
 
@@ -227,6 +254,7 @@ def hub_feature_rows(spark, tables_dir, as_of=AS_OF, n: int = 100, fee: float =
 
 def top_expected_profit(spark, tables_dir, as_of=AS_OF, n: int = 100, k: int = 10
                         ) -> DataFrame:
+    """Hub feature rows ranked by expected daily profit, top k."""
     rows = hub_feature_rows(spark, tables_dir, as_of, n)
     return uni.top_n(rows, "margin_isk_7day", k).select(
         "rank", "type_id", "typeName", "margin_actual", "limitVol_7day", "avgPrice_7day",
@@ -252,40 +280,49 @@ def top_items_without_orders(spark, tables_dir, as_of=AS_OF, n: int = 100) -> Da
 
 
 def active_items_by_size(spark, tables_dir, min_bytes: int = 40960) -> DataFrame:
+    """Items whose landed history file is large, a sign of steady trading."""
     return uni.active_items_by_size(_t(spark, tables_dir, "landing_files"), min_bytes)
 
 
 def first_active_items(spark, tables_dir, n: int = 100, min_bytes: int = 40960) -> DataFrame:
+    """The first n active items by id, used to seed order downloads."""
     return uni.first_items(uni.active_items_by_size(
         _t(spark, tables_dir, "landing_files"), min_bytes), n)
 
 
 def pending_items(spark, tables_dir) -> DataFrame:
+    """Watch-list items whose history or order file has not landed yet."""
     return uni.pending_items(_t(spark, tables_dir, "watch_list"),
                              _t(spark, tables_dir, "landing_files"))
 
 
 def parse_wallet_feed(spark, tables_dir) -> DataFrame:
+    """The text wallet feed typed, whole batches with a bad number rejected."""
     return _feed(spark, tables_dir, keep_batch=True).drop("fetched_at")
 
 
 def rejected_feed_batches(spark, tables_dir) -> DataFrame:
+    """Quarantine list: feed batches rejected for a value that does not parse."""
     return landed.rejected_feed_batches(_t(spark, tables_dir, "wallet_feed"))
 
 
 def ledger_high_water_mark(spark, tables_dir) -> DataFrame:
+    """The highest stored transaction id."""
     return led.high_water_mark(_ledger(spark, tables_dir))
 
 
 def transactions_above_mark(spark, tables_dir) -> DataFrame:
+    """Feed transactions above the stored high-water mark."""
     return led.above_high_water_mark(_feed(spark, tables_dir), _ledger(spark, tables_dir))
 
 
 def late_transactions(spark, tables_dir) -> DataFrame:
+    """Feed transactions the high-water-mark rule loses: unseen yet below the mark."""
     return led.late_transactions(_feed(spark, tables_dir), _ledger(spark, tables_dir))
 
 
 def unseen_transactions(spark, tables_dir) -> DataFrame:
+    """Feed transactions not yet in the ledger, late ones included."""
     return led.unseen_transactions(_feed(spark, tables_dir), _ledger(spark, tables_dir))
 
 

@@ -29,6 +29,22 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_name(name: str) -> str:
+    """A column name, possibly a nested ``a.b`` path, quoted for a SQL expression."""
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
+def _built(template: str, compose, *args) -> Column:
+    """One SQL expression when every argument is a column name, else composed Columns.
+
+    A single parsed expression costs one call into the JVM instead of one per operator,
+    which keeps planning cheap; both forms give the same expression tree.
+    """
+    if all(isinstance(a, str) for a in args):
+        return F.expr(template.format(*[sql_name(a) for a in args]))
+    return compose(*[col_of(a) for a in args])
+
+
 def as_timestamp(value: str | dt.datetime | Column) -> Column:
     """A naive UTC timestamp literal (or column) for an ``as_of`` argument."""
     if isinstance(value, Column):
@@ -53,27 +69,62 @@ def as_date(value: str | dt.date | dt.datetime | Column) -> Column:
     return F.lit(value.isoformat()).cast("date")
 
 
+_TRIM_SQL = "regexp_replace({0}, '^\\\\s+|\\\\s+$', '')"
+
+
 def trimmed(c: str | Column) -> Column:
     """Text with leading and trailing whitespace removed."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return _built(_TRIM_SQL, lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""), c)
+
+
+def _parsed(template_type: str, pattern: str):
+    escaped = pattern.replace("\\", "\\\\")
+
+    def sql(x: str) -> str:
+        t = _TRIM_SQL.format(x)
+        return (f"CASE WHEN {t} RLIKE '{escaped}' "
+                f"THEN try_cast({t} AS {template_type}) END")
+
+    def compose(x: Column) -> Column:
+        t = F.regexp_replace(x, r"^\s+|\s+$", "")
+        return F.when(t.rlike(pattern), t.try_cast(template_type))
+
+    return sql, compose
+
+
+def _parse(kind: str, pattern: str, c: str | Column) -> Column:
+    sql, compose = _parsed(kind, pattern)
+    if isinstance(c, str):
+        return F.expr(sql(sql_name(c)))
+    return compose(c)
 
 
 def whole_number(c: str | Column) -> Column:
     """Text parsed as a long after trimming; NULL when it is not a whole number."""
-    t = trimmed(c)
-    return F.when(t.rlike(WHOLE_NUMBER_PATTERN), t.try_cast("long"))
+    return _parse("bigint", WHOLE_NUMBER_PATTERN, c)
+
+
+def whole_number_sql(name: str) -> str:
+    """SQL text of :func:`whole_number` for a column name."""
+    return _parsed("bigint", WHOLE_NUMBER_PATTERN)[0](sql_name(name))
 
 
 def decimal_number(c: str | Column) -> Column:
     """Text parsed as a double after trimming; NULL when it is not a plain decimal."""
-    t = trimmed(c)
-    return F.when(t.rlike(DECIMAL_NUMBER_PATTERN), t.try_cast("double"))
+    return _parse("double", DECIMAL_NUMBER_PATTERN, c)
+
+
+def decimal_number_sql(name: str) -> str:
+    return _parsed("double", DECIMAL_NUMBER_PATTERN)[0](sql_name(name))
 
 
 def feed_time(c: str | Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` text parsed as a naive timestamp; NULL when malformed."""
-    t = trimmed(c)
-    return F.when(t.rlike(FEED_TIME_PATTERN), t.try_cast("timestamp_ntz"))
+    return _parse("timestamp_ntz", FEED_TIME_PATTERN, c)
+
+
+def feed_time_sql(name: str) -> str:
+    return _parsed("timestamp_ntz", FEED_TIME_PATTERN)[0](sql_name(name))
 
 
 def fails_parse(text: str | Column, parsed: Column) -> Column:
@@ -83,28 +134,34 @@ def fails_parse(text: str | Column, parsed: Column) -> Column:
 
 def iso_timestamp(c: str | Column) -> Column:
     """ISO text such as ``2026-11-05T16:18:54`` as a naive timestamp; NULL stays NULL."""
-    return col_of(c).try_cast("timestamp_ntz")
+    return _built("try_cast({0} AS timestamp_ntz)", lambda x: x.try_cast("timestamp_ntz"), c)
 
 
 def calendar_date(c: str | Column) -> Column:
     """The calendar date of ISO text such as ``2026-11-05T00:00:00``."""
-    return col_of(c).try_cast("date")
+    return _built("try_cast({0} AS date)", lambda x: x.try_cast("date"), c)
 
 
 def item_id_from_filename(file_name: str | Column, pattern: str = HISTORY_FILE_PATTERN) -> Column:
     """The item id carried in a landed file name; NULL when the name does not match."""
-    name = col_of(file_name)
-    return F.when(name.rlike(pattern), F.regexp_extract(name, pattern, 1).try_cast("long"))
+    def compose(name: Column) -> Column:
+        return F.when(name.rlike(pattern), F.regexp_extract(name, pattern, 1).try_cast("long"))
+
+    escaped = pattern.replace("\\", "\\\\")
+    return _built(f"CASE WHEN {{0}} RLIKE '{escaped}' "
+                  f"THEN try_cast(regexp_extract({{0}}, '{escaped}', 1) AS bigint) END",
+                  compose, file_name)
 
 
 def snapshot_time(modified: str | Column) -> Column:
     """A landed file's snapshot time: its modification time truncated to the minute."""
-    return F.date_trunc("minute", col_of(modified)).cast("timestamp_ntz")
+    return _built("CAST(date_trunc('minute', {0}) AS timestamp_ntz)",
+                  lambda x: F.date_trunc("minute", x).cast("timestamp_ntz"), modified)
 
 
 def traded_value(price: str | Column = "avgPrice", volume: str | Column = "volume") -> Column:
     """``volume_isk``: the day's traded value, mean price times units."""
-    return col_of(price) * col_of(volume)
+    return _built("{0} * {1}", lambda p, v: p * v, price, volume)
 
 
 def high_volume(low="lowPrice", high="highPrice", avg="avgPrice", volume="volume") -> Column:
@@ -113,30 +170,32 @@ def high_volume(low="lowPrice", high="highPrice", avg="avgPrice", volume="volume
     NULL on a flat day (low = high); not clamped, so a mean outside the range gives a
     negative estimate.
     """
-    lo, hi, av, vol = map(col_of, (low, high, avg, volume))
-    return F.when(hi != lo, vol * (av - lo) / (hi - lo))
+    return _built("CASE WHEN {1} != {0} THEN {3} * ({2} - {0}) / ({1} - {0}) END",
+                  lambda lo, hi, av, vol: F.when(hi != lo, vol * (av - lo) / (hi - lo)),
+                  low, high, avg, volume)
 
 
 def low_volume(low="lowPrice", high="highPrice", avg="avgPrice", volume="volume") -> Column:
     """Units traded at the day's low; the counterpart of :func:`high_volume`."""
-    lo, hi, av, vol = map(col_of, (low, high, avg, volume))
-    return F.when(hi != lo, vol * (hi - av) / (hi - lo))
+    return _built("CASE WHEN {1} != {0} THEN {3} * ({1} - {2}) / ({1} - {0}) END",
+                  lambda lo, hi, av, vol: F.when(hi != lo, vol * (hi - av) / (hi - lo)),
+                  low, high, avg, volume)
 
 
 def limiting_volume(low_mean: str | Column, high_mean: str | Column) -> Column:
     """The smaller of the mean low and mean high volumes, or the one that is not NULL."""
-    return F.least(col_of(low_mean), col_of(high_mean))
+    return _built("least({0}, {1})", F.least, low_mean, high_mean)
 
 
 def spread(ask: str | Column, bid: str | Column) -> Column:
     """Best ask minus best bid; negative when the book is crossed."""
-    return col_of(ask) - col_of(bid)
+    return _built("{0} - {1}", lambda a, b: a - b, ask, bid)
 
 
 def margin_ratio(ask: str | Column, bid: str | Column) -> Column:
     """``(ask - bid) / bid``; NULL when the bid is 0 or a side is missing."""
-    bid_c = col_of(bid)
-    return F.when(bid_c != 0, (col_of(ask) - bid_c) / bid_c)
+    return _built("CASE WHEN {1} != 0 THEN ({0} - {1}) / {1} END",
+                  lambda a, b: F.when(b != 0, (a - b) / b), ask, bid)
 
 
 # Broker fee and sales tax the hub job charges, as fractions of the price.
@@ -158,11 +217,20 @@ def margin_after_fees(
     gives ``net / (bid * (1 + fee))``, the margin relative to the full buying cost.
     NULL when the bid is 0 or a side is missing.
     """
-    a, b = col_of(ask), col_of(bid)
-    net = a * (1 - fee - tax) - b * (1 + fee)
+    sell_net, buy_cost = repr(1 - fee - tax), repr(1 + fee)
+    net = f"({{0}} * {sell_net} - {{1}} * {buy_cost})"
     if on_cost:
-        return F.when(b != 0, net / (b * (1 + fee)))
-    return F.when(b != 0, net / b * (1 + fee))
+        template = f"CASE WHEN {{1}} != 0 THEN {net} / ({{1}} * {buy_cost}) END"
+    else:
+        template = f"CASE WHEN {{1}} != 0 THEN {net} / {{1}} * {buy_cost} END"
+
+    def compose(a: Column, b: Column) -> Column:
+        net_c = a * (1 - fee - tax) - b * (1 + fee)
+        if on_cost:
+            return F.when(b != 0, net_c / (b * (1 + fee)))
+        return F.when(b != 0, net_c / b * (1 + fee))
+
+    return _built(template, compose, ask, bid)
 
 
 def minutes_since(ts: str | Column, as_of) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bourse.functions import as_date, as_timestamp, high_volume, limiting_volume, low_volume
+from bourse.functions import as_date, as_timestamp, high_volume, low_volume
 
 DEFAULT_HORIZONS = (1, 7, 14, 30)
 
@@ -69,20 +69,18 @@ def n_day_averages(history: DataFrame, as_of, horizons: Iterable[int] = DEFAULT_
     horizons = list(horizons)
     widest = max(horizons)
     base = closed_window(_split(history), as_of, widest)
-    aggs = []
-    for h in horizons:
-        inside = in_closed_window(as_of, h)
-        for c in ("volume_isk", "volume", "lowVol", "highVol", "avgPrice"):
-            aggs.append(F.avg(F.when(inside, F.col(c))).alias(f"{c}_{h}day"))
-    wide = base.groupBy("type_id").agg(*aggs)
+    day = as_date(as_of)
+    base = base.withColumn("_age", F.datediff(day, F.col("date")))
+    # Rows of the widest window are read once; each mean keeps to its own window.
+    aggs = [F.expr(f"avg(CASE WHEN _age <= {int(h)} THEN `{c}` END) AS `{c}_{h}day`")
+            for h in horizons
+            for c in ("volume_isk", "volume", "lowVol", "highVol", "avgPrice")]
     cols = ["type_id"]
     for h in horizons:
-        cols += [f"volume_isk_{h}day", f"volume_{h}day", f"lowVol_{h}day", f"highVol_{h}day",
-                 f"avgPrice_{h}day"]
-        wide = wide.withColumn(f"limitVol_{h}day",
-                               limiting_volume(f"lowVol_{h}day", f"highVol_{h}day"))
-        cols.append(f"limitVol_{h}day")
-    return wide.select(*cols)
+        cols += [f"`volume_isk_{h}day`", f"`volume_{h}day`", f"`lowVol_{h}day`",
+                 f"`highVol_{h}day`", f"`avgPrice_{h}day`",
+                 f"least(`lowVol_{h}day`, `highVol_{h}day`) AS `limitVol_{h}day`"]
+    return base.groupBy("type_id").agg(*aggs).selectExpr(*cols)
 
 
 def weekly_volume_averages(history: DataFrame, as_of, days: int = 7) -> DataFrame:

@@ -24,15 +24,26 @@ from bourse.functions import (
 DEFAULT_STATION = 60004588
 
 
+def sell_at_sql(station: int) -> str:
+    """SQL condition for competing sells: sell orders at the station."""
+    return f"coalesce(NOT `buy` AND `location_id` = {int(station)}, false)"
+
+
+def buy_at_sql(station: int) -> str:
+    """SQL condition for competing buys: buy orders at the station, or region-wide buy
+    orders anywhere."""
+    return (f"coalesce(`buy` AND coalesce(`location_id` = {int(station)} "
+            f"OR `range` = 'region', false), false)")
+
+
 def sell_at(station: int) -> Column:
     """Competing sells: sell orders at the station."""
-    return F.coalesce(~F.col("buy") & (F.col("location_id") == F.lit(station)), F.lit(False))
+    return F.expr(sell_at_sql(station))
 
 
 def buy_at(station: int) -> Column:
     """Competing buys: buy orders at the station, or region-wide buy orders anywhere."""
-    reach = (F.col("location_id") == F.lit(station)) | (F.col("range") == F.lit("region"))
-    return F.coalesce(F.col("buy") & F.coalesce(reach, F.lit(False)), F.lit(False))
+    return F.expr(buy_at_sql(station))
 
 
 def competing_sells(orders: DataFrame, station: int = DEFAULT_STATION) -> DataFrame:
@@ -45,9 +56,9 @@ def competing_buys(orders: DataFrame, station: int = DEFAULT_STATION) -> DataFra
 
 def station_book(orders: DataFrame, station: int = DEFAULT_STATION) -> DataFrame:
     """Orders competing at the station, flagged ``is_sell`` / ``is_buy``."""
-    return (orders.withColumn("is_sell", sell_at(station))
-                  .withColumn("is_buy", buy_at(station))
-                  .where(F.col("is_sell") | F.col("is_buy")))
+    return (orders.selectExpr("*", f"{sell_at_sql(station)} AS is_sell",
+                              f"{buy_at_sql(station)} AS is_buy")
+                  .where("is_sell OR is_buy"))
 
 
 def station_summary(orders: DataFrame, station: int = DEFAULT_STATION) -> DataFrame:
@@ -55,17 +66,16 @@ def station_summary(orders: DataFrame, station: int = DEFAULT_STATION) -> DataFr
 
     Counts of an absent side are NULL, not 0.
     """
-    sell, buy = F.col("is_sell"), F.col("is_buy")
     return (
         station_book(orders, station)
         .groupBy("type_id")
         .agg(
-            F.min(F.when(sell, F.col("price"))).alias("best_ask"),
-            F.max(F.when(buy, F.col("price"))).alias("best_bid"),
-            F.nullif(F.count(F.when(sell, F.col("id"))), F.lit(0)).alias("numcompetingsellorders"),
-            F.nullif(F.count(F.when(buy, F.col("id"))), F.lit(0)).alias("numcompetingbuyorders"),
-            F.max(F.when(sell, F.col("issued"))).alias("last_sell_update"),
-            F.max(F.when(buy, F.col("issued"))).alias("last_buy_update"),
+            F.expr("min(CASE WHEN is_sell THEN price END) AS best_ask"),
+            F.expr("max(CASE WHEN is_buy THEN price END) AS best_bid"),
+            F.expr("nullif(count(CASE WHEN is_sell THEN id END), 0) AS numcompetingsellorders"),
+            F.expr("nullif(count(CASE WHEN is_buy THEN id END), 0) AS numcompetingbuyorders"),
+            F.expr("max(CASE WHEN is_sell THEN issued END) AS last_sell_update"),
+            F.expr("max(CASE WHEN is_buy THEN issued END) AS last_buy_update"),
         )
     )
 
@@ -135,16 +145,14 @@ def crossed_books(orders: DataFrame, station: int = DEFAULT_STATION) -> DataFram
 
 def _per_station(orders: DataFrame) -> DataFrame:
     """One row per item and station: order count, best prices and active orders there."""
-    buy = F.coalesce(F.col("buy"), F.lit(False))
-    sell = F.coalesce(~F.col("buy"), F.lit(False))
     return (
-        orders.where(F.col("type_id").isNotNull())
+        orders.where("type_id IS NOT NULL")
         .groupBy("type_id", "location_id")
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max(F.when(buy, F.col("price"))).alias("max_buy"),
-            F.min(F.when(sell, F.col("price"))).alias("min_sell"),
-            F.count("issued").alias("n_active"),
+            F.expr("count(1) AS n"),
+            F.expr("max(CASE WHEN buy THEN price END) AS max_buy"),
+            F.expr("min(CASE WHEN NOT buy THEN price END) AS min_sell"),
+            F.expr("count(issued) AS n_active"),
         )
     )
 
@@ -152,11 +160,8 @@ def _per_station(orders: DataFrame) -> DataFrame:
 def _hub_pick() -> Column:
     # The largest order count wins; among equal counts the lowest station id, hence the
     # negated id. The struct carries the hub's own best sell price along.
-    return F.max(F.when(
-        F.col("location_id").isNotNull(),
-        F.struct(F.col("n"), (-F.col("location_id")).alias("neg_id"),
-                 F.col("min_sell").alias("hub_min_sell")),
-    )).alias("pick")
+    return F.expr("max(CASE WHEN location_id IS NOT NULL THEN named_struct("
+                  "'n', n, 'neg_id', -location_id, 'hub_min_sell', min_sell) END) AS pick")
 
 
 def trade_hubs(orders: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bourse.functions.columns import sql_name
 from bourse.functions import (
     BROKER_FEE,
     SALES_TAX,
@@ -27,10 +28,10 @@ from bourse.operators.history import DEFAULT_HORIZONS, n_day_averages, trailing_
 from bourse.operators.orderbook import (
     DEFAULT_STATION,
     active_order_count,
-    buy_at,
+    buy_at_sql,
     hub_margins,
     latest_snapshot,
-    sell_at,
+    sell_at_sql,
 )
 from bourse.operators.universe import attach_item_names, restrict_to_items, top_n
 
@@ -43,14 +44,16 @@ class Rows:
     source rows (NULL elsewhere); ``rows.sells(...)`` and ``rows.buys(...)`` reach the
     two competing sides of the book."""
 
-    def __init__(self, mask: Column | None, sells: Column | None = None,
-                 buys: Column | None = None):
+    def __init__(self, mask: str | None, sells: str | None = None, buys: str | None = None):
+        # Masks are SQL conditions, so a masked column is one parsed expression.
         self._mask, self._sells, self._buys = mask, sells, buys
 
     @staticmethod
-    def _on(mask: Column | None, name: str | Column) -> Column:
-        c = F.col(name) if isinstance(name, str) else name
-        return c if mask is None else F.when(mask, c)
+    def _on(mask: str | None, name: str | Column) -> Column:
+        if isinstance(name, str):
+            return F.expr(sql_name(name) if mask is None
+                          else f"CASE WHEN {mask} THEN {sql_name(name)} END")
+        return name if mask is None else F.when(F.expr(mask), name)
 
     def __call__(self, name: str | Column) -> Column:
         return self._on(self._mask, name)
@@ -104,22 +107,19 @@ class FeatureSet:
         hist_feats = [f for f in self._features if f.source == "history"]
         parts = []
         if order_feats:
-            sells, buys = sell_at(station), buy_at(station)
+            sells, buys = sell_at_sql(station), buy_at_sql(station)
             used = {f.source for f in order_feats}
             if "orders" in used:
-                present, rows = F.lit(True), orders
+                present, rows = "true", orders
             else:
-                present = F.lit(False)
-                if "sells" in used:
-                    present = present | sells
-                if "buys" in used:
-                    present = present | buys
+                present = " OR ".join(
+                    f"({m})" for src, m in (("sells", sells), ("buys", buys)) if src in used)
                 rows = orders.where(present)
             masks = {"orders": None, "sells": sells, "buys": buys}
             agg = rows.groupBy("type_id").agg(
                 *[f.build(Rows(masks[f.source], sells, buys)).alias(f.name) for f in order_feats],
-                F.count(F.when(present, 1)).alias("_present"),
-            ).where(F.col("_present") > 0).drop("_present")
+                F.expr(f"count(CASE WHEN {present} THEN 1 END) AS _present"),
+            ).where("_present > 0").drop("_present")
             parts.append(agg)
         if hist_feats:
             parts.append(history.groupBy("type_id").agg(

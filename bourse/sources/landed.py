@@ -18,9 +18,6 @@ from bourse import schemas
 from bourse.functions import (
     HISTORY_FILE_PATTERN,
     calendar_date,
-    decimal_number,
-    fails_parse,
-    feed_time,
     high_volume,
     iso_timestamp,
     item_id_from_filename,
@@ -29,6 +26,7 @@ from bourse.functions import (
     traded_value,
     whole_number,
 )
+from bourse.functions.columns import decimal_number_sql, feed_time_sql, whole_number_sql
 
 LANDED_TABLES = (
     "type_names", "watch_list", "price_days", "market_snapshots", "book_pages",
@@ -53,13 +51,13 @@ def history_rows(price_days: DataFrame) -> DataFrame:
     Only rows of files named exactly ``history_<digits>.json`` count; the item id comes
     from the name. Stray copies and other names give nothing. Repeated rows stay.
     """
-    name = F.col("file_name")
     return (
         price_days
         # startswith is pushed to the Parquet reader; the pattern makes it exact.
-        .where(name.startswith("history_") & name.rlike(HISTORY_FILE_PATTERN))
+        .where(F.expr("startswith(file_name, 'history_') AND file_name RLIKE '"
+                      + HISTORY_FILE_PATTERN.replace("\\", "\\\\") + "'"))
         .select(
-            item_id_from_filename(name).alias("type_id"),
+            item_id_from_filename("file_name").alias("type_id"),
             calendar_date("date").alias("date"),
             "lowPrice", "highPrice", "avgPrice", "volume", "orderCount",
             traded_value().alias("volume_isk"),
@@ -99,7 +97,7 @@ def date_text_bounds(price_days: DataFrame, first, last) -> DataFrame:
 
 def unusable_order_row(type_col: str = "type") -> Column:
     """A row that cannot be flattened: no item, or an item id that is not an integer."""
-    return F.col(type_col).isNull() | whole_number(F.col(f"{type_col}.id")).isNull()
+    return F.expr(f"`{type_col}` IS NULL OR ({whole_number_sql(type_col + '.id')}) IS NULL")
 
 
 def rejected_order_files(market_snapshots: DataFrame) -> DataFrame:
@@ -133,9 +131,9 @@ def flatten_orders(df: DataFrame, with_recorded: bool = False) -> DataFrame:
         "id", "buy", "price", "range",
         iso_timestamp("issued").alias("issued"),
         "duration", "minVolume", "volume", "volumeEntered",
-        whole_number(F.col("type.id")).alias("type_id"),
+        whole_number("type.id").alias("type_id"),
         F.col("type.name").alias("type_name"),
-        whole_number(F.col("location.id")).alias("location_id"),
+        whole_number("location.id").alias("location_id"),
         F.col("location.name").alias("location_name"),
         *extra,
     )
@@ -169,14 +167,14 @@ def page_orders(book_pages: DataFrame) -> DataFrame:
         F.col("o.buy").alias("buy"),
         F.col("o.price").alias("price"),
         F.col("o.range").alias("range"),
-        iso_timestamp(F.col("o.issued")).alias("issued"),
+        iso_timestamp("o.issued").alias("issued"),
         F.col("o.duration").alias("duration"),
         F.col("o.minVolume").alias("minVolume"),
         F.col("o.volume").alias("volume"),
         F.col("o.volumeEntered").alias("volumeEntered"),
-        whole_number(F.col("o.type.id")).alias("type_id"),
+        whole_number("o.type.id").alias("type_id"),
         F.col("o.type.name").alias("type_name"),
-        whole_number(F.col("o.location.id")).alias("location_id"),
+        whole_number("o.location.id").alias("location_id"),
         F.col("o.location.name").alias("location_name"),
         "side", "fetched_at", "page_type_id",
     )
@@ -197,26 +195,15 @@ def feed_with_checks(wallet_feed: DataFrame) -> DataFrame:
     plain decimal (``price``) or not a ``YYYY-MM-DD HH:MM:SS`` time.
     """
     feed = lower_case_columns(wallet_feed)
-    parsed, checks = {}, []
-    for c in schemas.LEDGER_WHOLE_NUMBERS:
-        parsed[c] = whole_number(c)
-        checks.append(fails_parse(c, parsed[c]))
-    for c in schemas.LEDGER_DECIMALS:
-        parsed[c] = decimal_number(c)
-        checks.append(fails_parse(c, parsed[c]))
-    for c in schemas.LEDGER_TIMES:
-        parsed[c] = feed_time(c)
-        checks.append(fails_parse(c, parsed[c]))
-    bad = checks[0]
-    for chk in checks[1:]:
-        bad = bad | chk
-    text = [F.col(c).cast("string").alias(c) for c in schemas.LEDGER_TEXT]
-    return feed.select(
-        *[parsed[c].alias(c) for c in schemas.LEDGER_WHOLE_NUMBERS + schemas.LEDGER_DECIMALS
-          + schemas.LEDGER_TIMES],
-        *text,
+    parsed = {c: whole_number_sql(c) for c in schemas.LEDGER_WHOLE_NUMBERS}
+    parsed.update({c: decimal_number_sql(c) for c in schemas.LEDGER_DECIMALS})
+    parsed.update({c: feed_time_sql(c) for c in schemas.LEDGER_TIMES})
+    bad = " OR ".join(f"(`{c}` IS NOT NULL AND ({sql}) IS NULL)" for c, sql in parsed.items())
+    return feed.selectExpr(
+        *[f"{sql} AS `{c}`" for c, sql in parsed.items()],
+        *[f"CAST(`{c}` AS string) AS `{c}`" for c in schemas.LEDGER_TEXT],
         "batch_id", "fetched_at",
-        bad.alias("bad"),
+        f"{bad} AS bad",
     )
 
 

@@ -84,12 +84,15 @@ def _ensure_folder(spark: SparkSession, table: str) -> None:
         fs.mkdirs(p)
 
 
-def write_json_by_item(df: DataFrame, folder: str, key: str = "type_id") -> None:
+def write_json_by_item(df: DataFrame, folder: str, key: str = "type_id",
+                       within: str | None = "id") -> None:
     """Land records as JSON, one sub-folder ``<key>=<id>`` per item.
 
-    Rows are clustered by item first so each item lands in few files.
+    Rows are range-partitioned on the item and then ``within``, so each item lands in few
+    files while one very large item is still split over several tasks and files.
     """
-    (df.repartition(key).write.mode("overwrite")
+    cols = [key] + ([within] if within and within in df.columns else [])
+    (df.repartitionByRange(*cols).write.mode("overwrite")
        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
        .partitionBy(key).json(folder))
 

@@ -185,30 +185,38 @@ def hub_sell_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def hub_margins(orders: DataFrame, fee: float = BROKER_FEE, tax: float = SALES_TAX,
+def hub_summary(orders: DataFrame, fee: float = BROKER_FEE, tax: float = SALES_TAX,
                 on_cost: bool = False) -> DataFrame:
-    """Best bid anywhere against best ask at the item's hub, before and after fees.
-
-    ``margin = (min_sell - max_buy) / max_buy``; ``margin_actual`` follows
-    :func:`bourse.functions.margin_after_fees`. NULL wherever a side is missing or the
-    best bid is 0.
+    """Per item: hub, best bid anywhere, best ask at the hub, margins before and after
+    fees, and active orders, all from one reduction of the book to (item, station) rows.
     """
     per_item = (
         _per_station(orders).groupBy("type_id")
-        .agg(_hub_pick(), F.max("max_buy").alias("max_buy"))
+        .agg(_hub_pick(), F.expr("max(max_buy) AS max_buy"),
+             F.expr("sum(n_active) AS n_active_orders"))
     )
-    return per_item.select(
-        "type_id",
-        (-F.col("pick.neg_id")).alias("hub"),
-        "max_buy",
-        F.col("pick.hub_min_sell").alias("min_sell"),
+    return per_item.selectExpr(
+        "type_id", "-pick.neg_id AS hub", "max_buy", "pick.hub_min_sell AS min_sell",
+        "n_active_orders",
     ).select(
         "type_id", "hub", "max_buy", "min_sell",
         margin_ratio("min_sell", "max_buy").alias("margin"),
         margin_after_fees("min_sell", "max_buy", fee, tax, on_cost).alias("margin_actual"),
+        "n_active_orders",
     )
 
 
+def hub_margins(orders: DataFrame, fee: float = BROKER_FEE, tax: float = SALES_TAX,
+                on_cost: bool = False) -> DataFrame:
+    """Best bid anywhere against best ask at the item's hub, before and after fees.
+
+    ``margin = (min_sell - max_buy) / max_buy``; ``margin_actual`` follows
+    :func:`bourse.functions.margin_after_fees`. NULL wherever a side is missing or the
+    best bid is 0.
+    """
+    return hub_summary(orders, fee, tax, on_cost).drop("n_active_orders")
+
+
 def active_order_count(orders: DataFrame) -> DataFrame:
     """Orders with a known ``issued`` per item, both sides and all stations."""
     return (orders.where(F.col("type_id").isNotNull())

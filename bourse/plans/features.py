@@ -27,13 +27,13 @@ from bourse.functions import (
 from bourse.operators.history import DEFAULT_HORIZONS, n_day_averages, trailing_window
 from bourse.operators.orderbook import (
     DEFAULT_STATION,
-    active_order_count,
     buy_at_sql,
-    hub_margins,
+    hub_summary,
     latest_snapshot,
     sell_at_sql,
 )
 from bourse.operators.universe import attach_item_names, restrict_to_items, top_n
+from bourse.session import materialize
 
 ORDER_SOURCES = ("orders", "sells", "buys")
 SOURCES = ORDER_SOURCES + ("history",)
@@ -203,7 +203,9 @@ def hub_features(history: DataFrame, orders: DataFrame, names: DataFrame, as_of,
     orders keep NULL order columns.
     """
     horizons = sorted(set(horizons) | {rank_days} | ({book_days} if book_days else set()))
-    avgs = n_day_averages(history, as_of, horizons)
+    # One row per item, read by the row pick, the book pick and the output: written once
+    # so history is scanned once.
+    avgs = materialize(n_day_averages(history, as_of, horizons))
     top = top_n(avgs, f"volume_isk_{rank_days}day", n).drop("rank")
     book = orders
     if book_days is not None:
@@ -211,10 +213,8 @@ def hub_features(history: DataFrame, orders: DataFrame, names: DataFrame, as_of,
             F.col("type_id").alias(book_key))
         book = restrict_to_items(orders, book_items, book_key)
     book = restrict_to_items(book, top.select("type_id"))
-    margins = hub_margins(book, fee, tax, on_cost).drop("hub")
-    active = active_order_count(book)
+    summary = hub_summary(book, fee, tax, on_cost).drop("hub")
     table = (attach_item_names(top, names)
-             .join(margins, "type_id", "left")
-             .join(active, "type_id", "left")
+             .join(summary, "type_id", "left")
              .withColumn("margin_isk_7day", expected_daily_profit()))
     return table.select(*hub_feature_columns(DEFAULT_HORIZONS))

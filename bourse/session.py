@@ -55,3 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder (not yet created)."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there on.
+
+    Used for small intermediate results that several branches of a plan consume, so the
+    large input behind them is scanned once; the lineage is cut, so a lost executor
+    re-reads the checkpoint instead of recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

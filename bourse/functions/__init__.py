@@ -24,6 +24,7 @@ from bourse.functions.columns import (
     spread,
     traded_value,
     trimmed,
+    utc_naive,
     whole_number,
 )
 
@@ -51,5 +52,6 @@ __all__ = [
     "spread",
     "traded_value",
     "trimmed",
+    "utc_naive",
     "whole_number",
 ]

@@ -159,6 +159,14 @@ def snapshot_time(modified: str | Column) -> Column:
                   lambda x: F.date_trunc("minute", x).cast("timestamp_ntz"), modified)
 
 
+def utc_naive(ts: str | Column) -> Column:
+    """A session-time-zone timestamp (such as a file's modification time) as a naive
+    timestamp holding UTC, whatever the session's time zone."""
+    return _built("CAST(to_utc_timestamp({0}, current_timezone()) AS timestamp_ntz)",
+                  lambda x: F.to_utc_timestamp(x, F.current_timezone()).cast("timestamp_ntz"),
+                  ts)
+
+
 def traded_value(price: str | Column = "avgPrice", volume: str | Column = "volume") -> Column:
     """``volume_isk``: the day's traded value, mean price times units."""
     return _built("{0} * {1}", lambda p, v: p * v, price, volume)

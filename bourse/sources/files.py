@@ -19,6 +19,7 @@ from bourse.functions import (
     item_id_from_filename,
     snapshot_time,
     traded_value,
+    utc_naive,
     whole_number,
 )
 from bourse.sources.landed import FILE_KEY, flatten_orders, lower_case_columns, unusable_order_row
@@ -39,7 +40,7 @@ def read_history_json(spark: SparkSession, folder: str,
            .option("multiLine", True).option("pathGlobFilter", "*.json")
            .json(folder)
            .select("items", F.col("_metadata.file_name").alias("file_name"),
-                   F.col("_metadata.file_modification_time").alias("file_modified")))
+                   utc_naive("_metadata.file_modification_time").alias("file_modified")))
     rows = raw.where(F.col("file_name").rlike(pattern)).select(
         item_id_from_filename("file_name", pattern).alias("type_id"),
         snapshot_time("file_modified").alias("recorded"),
@@ -76,7 +77,7 @@ def _order_files(spark: SparkSession, folder: str) -> DataFrame:
             .option("pathGlobFilter", "orders_*.json")
             .json(folder)
             .withColumn("file_name", F.col("_metadata.file_name"))
-            .withColumn("file_modified", F.col("_metadata.file_modification_time")))
+            .withColumn("file_modified", utc_naive("_metadata.file_modification_time")))
 
 
 def rejected_order_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,5 +190,5 @@ def read_id_list(spark: SparkSession, path: str, column: str = "type_id") -> Dat
 def landed_listing(spark: SparkSession, folder: str) -> DataFrame:
     """List a landing folder as ``(path, length, modification_time)``, contents unread."""
     return (spark.read.format("binaryFile").load(folder)
-            .select("path", "length", "modificationTime")
-            .withColumnRenamed("modificationTime", "modification_time"))
+            .select("path", "length",
+                    utc_naive("modificationTime").alias("modification_time")))

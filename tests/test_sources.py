@@ -47,6 +47,20 @@ def test_history_json_id_from_name_and_recorded_minute(spark, tmp_folder):
     assert r.recorded == dt.datetime(2016, 7, 15, 11, 59)
 
 
+def test_recorded_is_utc_in_any_session_time_zone(spark, tmp_folder):
+    write(tmp_folder, "history_34.json", json.dumps({"items": [HISTORY_DAY]}),
+          dt.datetime(2016, 7, 15, 11, 59, 59))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = files.read_history_json(spark, tmp_folder).collect()
+        listed = files.landed_listing(spark, tmp_folder).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert rows[0].recorded == dt.datetime(2016, 7, 15, 11, 59)
+    assert listed[0].modification_time == dt.datetime(2016, 7, 15, 11, 59, 59)
+
+
 def test_history_by_region_layout_adds_volume_split(spark, tmp_folder):
     os.makedirs(os.path.join(tmp_folder, "10000030"))
     write(os.path.join(tmp_folder, "10000030"), "34.json", json.dumps({"items": [HISTORY_DAY]}))

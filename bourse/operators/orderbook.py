@@ -140,6 +140,44 @@ def crossed_books(orders: DataFrame, station: int = DEFAULT_STATION) -> DataFram
     )
 
 
+def station_spread_history(orders: DataFrame, station: int = DEFAULT_STATION) -> DataFrame:
+    """Best ask, best bid and spread at the station for every item and snapshot time, to
+    see whether a margin holds over time or was a one-off."""
+    return (
+        station_book(orders, station)
+        .groupBy("type_id", "recorded")
+        .agg(F.expr("min(CASE WHEN is_sell THEN price END) AS best_ask"),
+             F.expr("max(CASE WHEN is_buy THEN price END) AS best_bid"))
+        .select("type_id", "recorded", "best_ask", "best_bid",
+                spread("best_ask", "best_bid").alias("marginisk"),
+                margin_ratio("best_ask", "best_bid").alias("marginpercent"))
+    )
+
+
+def station_order_depth(orders: DataFrame, station: int = DEFAULT_STATION,
+                        band: float = 0.05) -> DataFrame:
+    """Units and orders on offer near the best quotes in each item's newest snapshot.
+
+    Ask depth counts competing sells priced at most ``best_ask * (1 + band)``, bid depth
+    competing buys priced at least ``best_bid * (1 - band)``: how much can be traded
+    close to the quote before the price moves.
+    """
+    book = station_book(latest_snapshot(orders), station)
+    quotes = (book.groupBy("type_id")
+              .agg(F.expr("min(CASE WHEN is_sell THEN price END) AS best_ask"),
+                   F.expr("max(CASE WHEN is_buy THEN price END) AS best_bid")))
+    near_ask = f"is_sell AND price <= best_ask * {repr(1 + band)}"
+    near_bid = f"is_buy AND price >= best_bid * {repr(1 - band)}"
+    return (
+        book.join(quotes, "type_id", "inner")
+        .groupBy("type_id", "best_ask", "best_bid")
+        .agg(F.expr(f"sum(CASE WHEN {near_ask} THEN volume END) AS ask_depth_units"),
+             F.expr(f"sum(CASE WHEN {near_bid} THEN volume END) AS bid_depth_units"),
+             F.expr(f"count(CASE WHEN {near_ask} THEN 1 END) AS ask_orders"),
+             F.expr(f"count(CASE WHEN {near_bid} THEN 1 END) AS bid_orders"))
+    )
+
+
 # --------------------------------------------------------------------------- the hub
 
 

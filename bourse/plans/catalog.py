@@ -108,6 +108,17 @@ def crossed_books(spark, tables_dir, station: int = STATION) -> DataFrame:
     return ob.crossed_books(_orders(spark, tables_dir), station)
 
 
+def station_spread_history(spark, tables_dir, station: int = STATION) -> DataFrame:
+    """Best quotes and spread at the station per item and snapshot time."""
+    return ob.station_spread_history(_orders(spark, tables_dir), station)
+
+
+def station_order_depth(spark, tables_dir, station: int = STATION, band: float = 0.05
+                        ) -> DataFrame:
+    """Units and orders on offer within a band of the best quotes, newest snapshot."""
+    return ob.station_order_depth(_orders(spark, tables_dir), station, band)
+
+
 def parse_order_files(spark, tables_dir) -> DataFrame:
     """Flat typed order rows of every usable landed order file."""
     return _orders(spark, tables_dir)

@@ -226,6 +226,51 @@ SELECT type_id, best_ask, best_bid, best_ask - best_bid AS marginisk
 FROM ss WHERE best_bid >= best_ask
 """
 
+STATION_SPREAD_HISTORY_SQL = f"""
+WITH {ORDERS_CTE},
+sb AS (
+  SELECT *, COALESCE(NOT buy AND location_id = {STATION}, FALSE) AS is_sell,
+         COALESCE(buy AND COALESCE(location_id = {STATION} OR "range" = 'region', FALSE),
+                  FALSE) AS is_buy
+  FROM o
+),
+q AS (
+  SELECT type_id, recorded, min(CASE WHEN is_sell THEN price END) AS best_ask,
+         max(CASE WHEN is_buy THEN price END) AS best_bid
+  FROM sb WHERE is_sell OR is_buy GROUP BY type_id, recorded
+)
+SELECT type_id, recorded, best_ask, best_bid, best_ask - best_bid AS marginisk,
+       CASE WHEN best_bid <> 0 THEN (best_ask - best_bid) / best_bid END AS marginpercent
+FROM q
+"""
+
+STATION_ORDER_DEPTH_SQL = f"""
+WITH {ORDERS_CTE}, {LATEST_CTE},
+sb AS (
+  SELECT *, COALESCE(NOT buy AND location_id = {STATION}, FALSE) AS is_sell,
+         COALESCE(buy AND COALESCE(location_id = {STATION} OR "range" = 'region', FALSE),
+                  FALSE) AS is_buy
+  FROM latest
+),
+book AS (SELECT * FROM sb WHERE is_sell OR is_buy),
+q AS (
+  SELECT type_id, min(CASE WHEN is_sell THEN price END) AS best_ask,
+         max(CASE WHEN is_buy THEN price END) AS best_bid
+  FROM book GROUP BY type_id
+)
+SELECT b.type_id, q.best_ask, q.best_bid,
+       sum(CASE WHEN b.is_sell AND b.price <= q.best_ask * {repr(1 + 0.05)} THEN b.volume END)
+         AS ask_depth_units,
+       sum(CASE WHEN b.is_buy AND b.price >= q.best_bid * {repr(1 - 0.05)} THEN b.volume END)
+         AS bid_depth_units,
+       count(CASE WHEN b.is_sell AND b.price <= q.best_ask * {repr(1 + 0.05)} THEN 1 END)
+         AS ask_orders,
+       count(CASE WHEN b.is_buy AND b.price >= q.best_bid * {repr(1 - 0.05)} THEN 1 END)
+         AS bid_orders
+FROM book b JOIN q ON q.type_id = b.type_id
+GROUP BY b.type_id, q.best_ask, q.best_bid
+"""
+
 PARSE_ORDER_FILES_SQL = f"""
 WITH {ORDERS_CTE}
 SELECT {ORDER_COLUMNS} FROM o
@@ -605,6 +650,8 @@ REFERENCE_SQL = {
     "latest_order_snapshot": LATEST_ORDER_SNAPSHOT_SQL,
     "crossed_books": CROSSED_BOOKS_SQL,
     "parse_order_files": PARSE_ORDER_FILES_SQL,
+    "station_spread_history": STATION_SPREAD_HISTORY_SQL,
+    "station_order_depth": STATION_ORDER_DEPTH_SQL,
     "append_order_snapshots": PARSE_ORDER_FILES_SQL,
     "stream_order_snapshots": PARSE_ORDER_FILES_SQL,
     "watchlist_order_book": WATCHLIST_ORDER_BOOK_SQL,

@@ -156,3 +156,20 @@ def test_custom_feature_registry_adds_columns_in_order(spark):
     assert rows[34]["sellunits"] == 20 and rows[39]["bookorders"] == 1
     with pytest.raises(ValueError):
         fs.register("bookorders", "orders", lambda r: F.count(r("id")))
+
+
+def test_station_order_depth_counts_units_near_the_quotes(spark):
+    rows = by_key(ob.station_order_depth(orders_df(spark), H))
+    r = rows[34]
+    assert (r["best_ask"], r["best_bid"]) == (6.0, 5.2)
+    assert (r["ask_depth_units"], r["ask_orders"]) == (10, 1)
+    assert (r["bid_depth_units"], r["bid_orders"]) == (20, 2)
+    assert rows[35]["bid_orders"] == 0 and rows[35]["bid_depth_units"] is None
+
+
+def test_station_spread_history_one_row_per_snapshot(spark):
+    first = orders_df(spark, [r for r in ORDERS if r[1] == 34], "11:56:00")
+    second = orders_df(spark, [r for r in ORDERS if r[1] == 34 and r[0] != 1], "12:00:00")
+    hist_rows = ob.station_spread_history(first.unionByName(second), H).collect()
+    spreads = sorted((r.recorded.minute, round(r.marginisk, 6)) for r in hist_rows)
+    assert spreads == [(0, 1.3), (56, 0.8)]

@@ -61,3 +61,33 @@ def first_seen_batches(feed: DataFrame, order: tuple[str, ...] = ("fetched_at",
         eq = F.col(c).eqNullSafe(f)
         same = eq if same is None else same & eq
     return keyed.where(same).drop("_first")
+
+
+def item_trade_summary(ledger: DataFrame) -> DataFrame:
+    """Per item: units and value bought and sold, mean buy and sell prices and the
+    realised margin, from the stored transactions.
+
+    Stored copies of one transaction (same id) count once. The margin compares the
+    quantity-weighted mean sell price with the mean buy price; ``matched_profit`` is that
+    difference over the units both bought and sold.
+    """
+    once = ledger.dropDuplicates(["transactionid"])
+    per_item = once.groupBy("typeid").agg(
+        F.expr("sum(CASE WHEN transactiontype = 'buy' THEN quantity END) AS units_bought"),
+        F.expr("sum(CASE WHEN transactiontype = 'sell' THEN quantity END) AS units_sold"),
+        F.expr("sum(CASE WHEN transactiontype = 'buy' THEN quantity * price END)"
+               " AS value_bought"),
+        F.expr("sum(CASE WHEN transactiontype = 'sell' THEN quantity * price END)"
+               " AS value_sold"),
+    )
+    return per_item.selectExpr(
+        "typeid AS type_id", "units_bought", "units_sold", "value_bought", "value_sold",
+        "value_bought / units_bought AS mean_buy_price",
+        "value_sold / units_sold AS mean_sell_price",
+    ).selectExpr(
+        "*",
+        "CASE WHEN mean_buy_price != 0 THEN mean_sell_price / mean_buy_price - 1 END"
+        " AS realised_margin",
+        "least(units_bought, units_sold) * (mean_sell_price - mean_buy_price)"
+        " AS matched_profit",
+    )

@@ -332,6 +332,11 @@ def late_transactions(spark, tables_dir) -> DataFrame:
     return led.late_transactions(_feed(spark, tables_dir), _ledger(spark, tables_dir))
 
 
+def item_trade_summary(spark, tables_dir) -> DataFrame:
+    """Units and value bought and sold per item, mean prices and the realised margin."""
+    return led.item_trade_summary(_ledger(spark, tables_dir))
+
+
 def unseen_transactions(spark, tables_dir) -> DataFrame:
     """Feed transactions not yet in the ledger, late ones included."""
     return led.unseen_transactions(_feed(spark, tables_dir), _ledger(spark, tables_dir))

@@ -624,6 +624,24 @@ WHERE NOT EXISTS (SELECT 1 FROM wallet_ledger l WHERE l.transactionid = f.transa
   AND f.transactionid <= (SELECT COALESCE(max(transactionid), 0) FROM wallet_ledger)
 """
 
+ITEM_TRADE_SUMMARY_SQL = """
+WITH once AS (SELECT DISTINCT * FROM wallet_ledger),
+p AS (
+  SELECT typeid AS type_id,
+         sum(CASE WHEN transactiontype = 'buy' THEN quantity END) AS units_bought,
+         sum(CASE WHEN transactiontype = 'sell' THEN quantity END) AS units_sold,
+         sum(CASE WHEN transactiontype = 'buy' THEN quantity * price END) AS value_bought,
+         sum(CASE WHEN transactiontype = 'sell' THEN quantity * price END) AS value_sold
+  FROM once GROUP BY typeid
+),
+m AS (SELECT *, value_bought / units_bought AS mean_buy_price,
+             value_sold / units_sold AS mean_sell_price FROM p)
+SELECT *, CASE WHEN mean_buy_price <> 0 THEN mean_sell_price / mean_buy_price - 1 END
+            AS realised_margin,
+       least(units_bought, units_sold) * (mean_sell_price - mean_buy_price) AS matched_profit
+FROM m
+"""
+
 FIRST_TRANSACTION_LOAD_SQL = f"""
 WITH {FEED_CTE}
 SELECT {LEDGER_COLUMNS} FROM feed
@@ -690,6 +708,7 @@ REFERENCE_SQL = {
     "ledger_high_water_mark": LEDGER_HIGH_WATER_MARK_SQL,
     "transactions_above_mark": TRANSACTIONS_ABOVE_MARK_SQL,
     "unseen_transactions": UNSEEN_TRANSACTIONS_SQL,
+    "item_trade_summary": ITEM_TRADE_SUMMARY_SQL,
     "late_transactions": LATE_TRANSACTIONS_SQL,
     "first_transaction_load": FIRST_TRANSACTION_LOAD_SQL,
     "land_orders_by_item": LAND_ORDERS_BY_ITEM_SQL,

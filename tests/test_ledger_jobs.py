@@ -98,3 +98,17 @@ def test_first_seen_batches_keeps_earliest_batch_with_its_repeats(spark):
     kept = led.first_seen_batches(parsed_feed(early.unionByName(late)))
     assert sorted((r.transactionid, r.batch_id) for r in kept.collect()) == [
         (5, 2), (5, 2), (6, 2), (7, 1)]
+
+
+def test_item_trade_summary_counts_stored_copies_once(spark):
+    t = dt.datetime(2016, 7, 15, 10, 0, 0)
+    rows = [(1, 1, 7, 1, 60004588, 34, 10, 5.0, t, "A", "Home", "Item", "buy", "personal"),
+            (1, 1, 7, 1, 60004588, 34, 10, 5.0, t, "A", "Home", "Item", "buy", "personal"),
+            (2, 2, 7, 1, 60004588, 34, 4, 6.0, t, "A", "Home", "Item", "sell", "personal"),
+            (3, 3, 7, 1, 60004588, 35, 2, 9.0, t, "A", "Home", "Item", "sell", "personal")]
+    summary = {r.type_id: r for r in led.item_trade_summary(
+        spark.createDataFrame(rows, schemas.LEDGER)).collect()}
+    r = summary[34]
+    assert (r.units_bought, r.units_sold, r.value_bought, r.value_sold) == (10, 4, 50.0, 24.0)
+    assert abs(r.realised_margin - 0.2) < 1e-12 and abs(r.matched_profit - 4.0) < 1e-12
+    assert summary[35].units_bought is None and summary[35].realised_margin is None

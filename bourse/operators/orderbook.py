@@ -54,6 +54,11 @@ def competing_buys(orders: DataFrame, station: int = DEFAULT_STATION) -> DataFra
     return orders.where(buy_at(station))
 
 
+def orders_for_item(orders: DataFrame, type_id: int) -> DataFrame:
+    """One item's orders; a point lookup the Parquet reader can push down."""
+    return orders.where(F.col("type_id") == F.lit(type_id))
+
+
 def station_book(orders: DataFrame, station: int = DEFAULT_STATION) -> DataFrame:
     """Orders competing at the station, flagged ``is_sell`` / ``is_buy``."""
     return (orders.selectExpr("*", f"{sell_at_sql(station)} AS is_sell",
@@ -80,6 +85,19 @@ def station_summary(orders: DataFrame, station: int = DEFAULT_STATION) -> DataFr
     )
 
 
+def best_quotes(orders: DataFrame, station: int = DEFAULT_STATION) -> DataFrame:
+    """Lowest competing sell price (``best_ask``) and highest competing buy price
+    (``best_bid``) per item at the station; a missing side is NULL."""
+    return station_summary(orders, station).select("type_id", "best_ask", "best_bid")
+
+
+def align_quotes(asks: DataFrame, bids: DataFrame) -> DataFrame:
+    """Pair per-item best asks with best bids; an item quoted on one side keeps a NULL
+    for the other. The station summary does this inside one aggregate; this form joins
+    quotes computed separately."""
+    return asks.join(bids, "type_id", "full")
+
+
 def station_spreads(orders: DataFrame, station: int = DEFAULT_STATION) -> DataFrame:
     """Best ask, best bid, the spread and the spread relative to the bid per item."""
     return station_summary(orders, station).select(

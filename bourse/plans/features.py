@@ -124,10 +124,25 @@ class FeatureSet:
         if hist_feats:
             parts.append(history.groupBy("type_id").agg(
                 *[f.build(Rows(None)).alias(f.name) for f in hist_feats]))
-        table = parts[0]
-        for p in parts[1:]:
-            table = table.join(p, "type_id", "full")
-        return table.select("type_id", *self.names)
+        return outer_join_features(parts).select("type_id", *self.names)
+
+
+def outer_join_features(frames: list[DataFrame], key: str = "type_id") -> DataFrame:
+    """Align per-item feature frames over the union of their keys."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.join(f, key, "full")
+    return out
+
+
+def left_join_features(spine: DataFrame, frames: list[DataFrame], key: str = "type_id"
+                       ) -> DataFrame:
+    """Attach per-item feature frames to a spine of items; items without a feature row
+    keep NULLs."""
+    out = spine
+    for f in frames:
+        out = out.join(f, key, "left")
+    return out
 
 
 def station_feature_set(as_of) -> FeatureSet:
@@ -214,7 +229,6 @@ def hub_features(history: DataFrame, orders: DataFrame, names: DataFrame, as_of,
         book = restrict_to_items(orders, book_items, book_key)
     book = restrict_to_items(book, top.select("type_id"))
     summary = hub_summary(book, fee, tax, on_cost).drop("hub")
-    table = (attach_item_names(top, names)
-             .join(summary, "type_id", "left")
+    table = (left_join_features(attach_item_names(top, names), [summary])
              .withColumn("margin_isk_7day", expected_daily_profit()))
     return table.select(*hub_feature_columns(DEFAULT_HORIZONS))

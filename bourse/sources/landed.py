@@ -18,6 +18,7 @@ from bourse import schemas
 from bourse.functions import (
     HISTORY_FILE_PATTERN,
     calendar_date,
+    feed_time,
     high_volume,
     iso_timestamp,
     item_id_from_filename,
@@ -149,6 +150,37 @@ def usable_order_rows(market_snapshots: DataFrame) -> DataFrame:
     return flatten_orders(good, with_recorded=True)
 
 
+def drop_helper_columns(df: DataFrame, extra: tuple[str, ...] = ("href", "location", "type")
+                        ) -> DataFrame:
+    """Drop payload helper columns: every column whose name contains ``_str`` (text
+    copies of numbers) and the raw link and structs."""
+    return df.drop(*[c for c in df.columns if "_str" in c or c in extra])
+
+
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """Stack per-file or per-item frames by column name, keeping repeats and filling
+    columns a frame lacks with NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def union_order_sides(buys: DataFrame, sells: DataFrame) -> DataFrame:
+    """One order book from the buy and the sell side, stacked by column name."""
+    return buys.unionByName(sells)
+
+
+def parse_timestamps(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Parse text columns in place: ``{"issued": "iso", "date": "date",
+    "transactiondatetime": "feed"}`` names each column's format."""
+    parsers = {"iso": iso_timestamp, "date": calendar_date, "feed": feed_time}
+    out = df
+    for name, kind in columns.items():
+        out = out.withColumn(name, parsers[kind](name))
+    return out
+
+
 # ------------------------------------------------------------------------ order pages
 
 

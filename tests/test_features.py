@@ -173,3 +173,25 @@ def test_station_spread_history_one_row_per_snapshot(spark):
     hist_rows = ob.station_spread_history(first.unionByName(second), H).collect()
     spreads = sorted((r.recorded.minute, round(r.marginisk, 6)) for r in hist_rows)
     assert spreads == [(0, 1.3), (56, 0.8)]
+
+
+def test_small_operators(spark):
+    from bourse.sources import landed
+    orders = orders_df(spark)
+    assert {r.id for r in ob.orders_for_item(orders, 38).collect()} == {8, 9}
+    quotes = by_key(ob.best_quotes(orders, H))
+    asks = ob.best_quotes(orders, H).select("type_id", "best_ask").where("best_ask IS NOT NULL")
+    bids = ob.best_quotes(orders, H).select("type_id", "best_bid").where("best_bid IS NOT NULL")
+    aligned = by_key(ob.align_quotes(asks, bids))
+    assert set(aligned) == set(quotes) and aligned[35]["best_bid"] is None
+    left = feat.left_join_features(spark.createDataFrame([(34,), (99,)], "type_id long"),
+                                   [ob.best_quotes(orders, H)])
+    assert by_key(left)[99]["best_ask"] is None
+    raw = spark.createDataFrame([(1, "1", "x", 2)], "id long, id_str string, href string, v long")
+    assert landed.drop_helper_columns(raw).columns == ["id", "v"]
+    both = landed.union_batches([raw.select("id"), raw.select("id", "v")])
+    assert sorted(both.columns) == ["id", "v"] and both.count() == 2
+    parsed = landed.parse_timestamps(
+        spark.createDataFrame([("2016-07-15T11:30:00", "2016-07-15 10:00:00")], "a string, b string"),
+        {"a": "iso", "b": "feed"})
+    assert dict(parsed.dtypes) == {"a": "timestamp_ntz", "b": "timestamp_ntz"}

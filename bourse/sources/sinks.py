@@ -27,9 +27,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def load_path(table: str, load_id: str) -> str:
+    return f"{table.rstrip('/')}/{LOAD_COLUMN}={load_id}"
+
+
 def load_exists(spark: SparkSession, table: str, load_id: str) -> bool:
-    """Whether the table already holds a committed load with this id."""
-    return path_exists(spark, f"{table.rstrip('/')}/{LOAD_COLUMN}={load_id}")
+    """Whether the table already holds a committed load with this id.
+
+    A load counts once its write committed, which leaves a ``_SUCCESS`` marker in its
+    folder. A folder without the marker is an interrupted write and raises, so it is
+    never mistaken for a complete load.
+    """
+    folder = load_path(table, load_id)
+    if path_exists(spark, f"{folder}/_SUCCESS"):
+        return True
+    if path_exists(spark, folder):
+        raise RuntimeError(f"load {load_id!r} of {table} was left incomplete by an "
+                           f"interrupted write; remove {folder} to run it again")
+    return False
 
 
 def with_load(schema: T.StructType) -> T.StructType:
@@ -71,9 +86,8 @@ def append_table(df: DataFrame, table: str, load_id: str) -> bool:
     spark = df.sparkSession
     if load_exists(spark, table, load_id):
         return False
-    (df.withColumn(LOAD_COLUMN, F.lit(load_id))
-       .write.mode("append").partitionBy(LOAD_COLUMN).parquet(table))
-    _ensure_folder(spark, table)
+    # Each load is its own folder and its own committed write.
+    df.write.mode("errorifexists").parquet(load_path(table, load_id))
     return True
 
 

@@ -112,3 +112,17 @@ def test_item_trade_summary_counts_stored_copies_once(spark):
     assert (r.units_bought, r.units_sold, r.value_bought, r.value_sold) == (10, 4, 50.0, 24.0)
     assert abs(r.realised_margin - 0.2) < 1e-12 and abs(r.matched_profit - 4.0) < 1e-12
     assert summary[35].units_bought is None and summary[35].realised_margin is None
+
+
+def test_interrupted_load_is_not_taken_for_a_complete_one(spark, tmp_folder):
+    import os
+
+    import pytest
+
+    table = f"{tmp_folder}/ledger"
+    sinks.overwrite_table(ledger_rows(spark, [100]), table, "earlier")
+    # A load folder without its commit marker, as an interrupted write leaves it.
+    ledger_rows(spark, [101]).write.parquet(f"{table}/load=run-1")
+    os.remove(f"{table}/load=run-1/_SUCCESS")
+    with pytest.raises(RuntimeError, match="incomplete"):
+        jobs.sync_transactions(feed_rows(spark, [101]), table, "run-1")

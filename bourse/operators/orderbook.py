@@ -333,6 +333,19 @@ def order_book_for_item(orders: DataFrame, type_id: int) -> DataFrame:
         "position", "id", "buy", "price", "location_id", "volume", "issued")
 
 
+def store_sorted_books(books: DataFrame, table: str, load_id: str) -> None:
+    """Store positioned books clustered by item, each item's rows in position order.
+
+    Range partitioning on (item, position) keeps an item's rows together in few files and
+    still spreads one very large item over several writers.
+    """
+    from bourse.sources.sinks import overwrite_table
+
+    ordered = (books.repartitionByRange("type_id", "position")
+               .sortWithinPartitions("type_id", "position"))
+    overwrite_table(ordered, table, load_id)
+
+
 def sort_order_book(orders: DataFrame) -> DataFrame:
     """Cluster the book by item and sort each item's orders by price, for storage."""
     return (orders.repartitionByRange("type_id", "price", "id")

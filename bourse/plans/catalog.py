@@ -248,9 +248,22 @@ def order_book_for_item(spark, tables_dir, type_id: int = 990001) -> DataFrame:
     return ob.order_book_for_item(_pages(spark, tables_dir), type_id)
 
 
-def sorted_order_books(spark, tables_dir) -> DataFrame:
-    """Every item's book in ascending price order with positions."""
-    return ob.sorted_order_books(_pages(spark, tables_dir))
+def sorted_order_books(spark, tables_dir, warehouse: str | None = None) -> DataFrame:
+    """Every item's book in ascending price order with positions, stored grouped by item
+    in that order; returns the stored book."""
+    from pyspark.sql import types as T
+
+    from bourse.sources import sinks
+
+    table = _warehouse(spark, warehouse).table("sorted_books")
+    ob.store_sorted_books(ob.sorted_order_books(_pages(spark, tables_dir)), table, "books")
+    schema = T.StructType([
+        T.StructField("type_id", T.LongType()), T.StructField("position", T.LongType()),
+        T.StructField("id", T.LongType()), T.StructField("buy", T.BooleanType()),
+        T.StructField("price", T.DoubleType()), T.StructField("location_id", T.LongType()),
+        T.StructField("volume", T.LongType()),
+    ])
+    return sinks.read_table(spark, table, schema)
 
 
 def hub_feature_rows(spark, tables_dir, as_of=AS_OF, n: int = 100, fee: float = BROKER_FEE,

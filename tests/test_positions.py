@@ -36,3 +36,19 @@ def test_sorted_books_positions_are_dense(spark):
         pairs.sort()
         assert [p for p, _ in pairs] == list(range(1, len(pairs) + 1))
         assert [x for _, x in pairs] == sorted(x for _, x in pairs)
+
+
+def test_stored_books_keep_item_and_price_order(spark, tmp_folder):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from bourse.operators.orderbook import store_sorted_books
+    from fixtures import orders_df
+
+    table = f"{tmp_folder}/books"
+    store_sorted_books(sorted_order_books(orders_df(spark)), table, "books")
+    for path in glob.glob(f"{table}/load=books/*.parquet"):
+        rows = pq.read_table(path).to_pylist()
+        keys = [(r["type_id"], r["position"]) for r in rows]
+        assert keys == sorted(keys)

@@ -15,7 +15,12 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "bourse", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE and no web UI."""
+    """A session with the settings the jobs assume: UTC, AQE and no web UI.
+
+    Shuffles start wide (``shuffle_partitions``, 4000 by default on a cluster) and AQE
+    coalesces them to ~256 MB partitions, so one setting serves small and very large
+    inputs; skewed partitions of a join are split at run time.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -27,8 +32,15 @@ def build_session(app_name: str = "bourse", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
-    if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = (
+        builder
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
+        .config("spark.sql.files.maxPartitionBytes", "256m")
+    )
+    local = (master or "").startswith("local")
+    if shuffle_partitions or not local:
+        builder = builder.config("spark.sql.shuffle.partitions",
+                                 str(shuffle_partitions or 4000))
     return builder.getOrCreate()
 
 

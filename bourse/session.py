@@ -19,8 +19,12 @@ def build_session(app_name: str = "bourse", master: str | None = None,
 
     Shuffles start wide (``shuffle_partitions``, 4000 by default on a cluster) and AQE
     coalesces them to ~256 MB partitions, so one setting serves small and very large
-    inputs; skewed partitions of a join are split at run time.
+    inputs; skewed partitions of a join are split at run time. A session that is already
+    running is returned as it is, so a caller's settings are never overridden.
     """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bourse import schemas
 from bourse.functions import BROKER_FEE, SALES_TAX
@@ -21,7 +22,12 @@ from bourse.operators import orderbook as ob
 from bourse.operators import universe as uni
 from bourse.operators import validation
 from bourse.plans import features as feat
-from bourse.sources import landed
+from bourse.plans import jobs
+from bourse.plans.jobs import Warehouse, run_id_for, store_features
+from bourse.session import scratch_folder
+from bourse.sources import landed, sinks
+from bourse.streaming.loads import run_to_end
+from bourse.streaming.loads import stream_order_snapshots as stream
 
 # The clock for the landed tables: midnight after the last order snapshot.
 AS_OF = "2026-12-01 00:00:00"
@@ -251,9 +257,7 @@ def order_book_for_item(spark, tables_dir, type_id: int = 990001) -> DataFrame:
 def sorted_order_books(spark, tables_dir, warehouse: str | None = None) -> DataFrame:
     """Every item's book in ascending price order with positions, stored grouped by item
     in that order; returns the stored book."""
-    from pyspark.sql import types as T
 
-    from bourse.sources import sinks
 
     table = _warehouse(spark, warehouse).table("sorted_books")
     ob.store_sorted_books(ob.sorted_order_books(_pages(spark, tables_dir)), table, "books")
@@ -362,17 +366,12 @@ def unseen_transactions(spark, tables_dir) -> DataFrame:
 
 
 def _warehouse(spark, warehouse):
-    from bourse.plans.jobs import Warehouse
-    from bourse.session import scratch_folder
-
     return Warehouse(warehouse or scratch_folder(spark, "warehouse"))
 
 
 def station_feature_table(spark, tables_dir, as_of=AS_OF, station: int = STATION,
                           warehouse: str | None = None) -> DataFrame:
     """Build the station feature table and store it, replacing the previous one."""
-    from bourse.plans.jobs import run_id_for, store_features
-
     wh = _warehouse(spark, warehouse)
     return store_features(station_features(spark, tables_dir, as_of, station), wh.features,
                           run_id_for(as_of))
@@ -381,8 +380,6 @@ def station_feature_table(spark, tables_dir, as_of=AS_OF, station: int = STATION
 def hub_feature_table(spark, tables_dir, as_of=AS_OF, n: int = 100, fee: float = BROKER_FEE,
                       tax: float = SALES_TAX, warehouse: str | None = None) -> DataFrame:
     """Build the hub feature table from the landed tables and store it."""
-    from bourse.plans.jobs import run_id_for, store_features
-
     wh = _warehouse(spark, warehouse)
     return store_features(hub_feature_rows(spark, tables_dir, as_of, n, fee, tax),
                           wh.features, run_id_for(as_of))
@@ -391,8 +388,6 @@ def hub_feature_table(spark, tables_dir, as_of=AS_OF, n: int = 100, fee: float =
 def load_history_table(spark, tables_dir, warehouse: str | None = None,
                        run_id: str = "history") -> DataFrame:
     """Replace the stored history table with the typed landed history."""
-    from bourse.plans import jobs
-
     wh = _warehouse(spark, warehouse)
     return jobs.load_history_table(_history(spark, tables_dir), wh.history, run_id)
 
@@ -400,8 +395,6 @@ def load_history_table(spark, tables_dir, warehouse: str | None = None,
 def append_order_snapshots(spark, tables_dir, warehouse: str | None = None,
                            run_id: str = "snapshot") -> DataFrame:
     """Append the landed order snapshot to the stored orders table."""
-    from bourse.plans import jobs
-
     wh = _warehouse(spark, warehouse)
     return jobs.append_order_snapshots(_orders(spark, tables_dir), wh.orders, run_id)
 
@@ -409,8 +402,6 @@ def append_order_snapshots(spark, tables_dir, warehouse: str | None = None,
 def load_top_order_books(spark, tables_dir, as_of=AS_OF, n: int = 100,
                          warehouse: str | None = None) -> DataFrame:
     """Replace history and the orders table with the books of the 30-day top ``n``."""
-    from bourse.plans import jobs
-
     wh = _warehouse(spark, warehouse)
     return jobs.load_top_order_books(_t(spark, tables_dir, "price_days"),
                                      _t(spark, tables_dir, "book_pages"),
@@ -420,8 +411,6 @@ def load_top_order_books(spark, tables_dir, as_of=AS_OF, n: int = 100,
 def run_hub_features(spark, tables_dir, as_of=AS_OF, n: int = 100, fee: float = BROKER_FEE,
                      tax: float = SALES_TAX, warehouse: str | None = None) -> DataFrame:
     """The whole hub job over the landed tables."""
-    from bourse.plans import jobs
-
     wh = _warehouse(spark, warehouse)
     return jobs.run_hub_features(_t(spark, tables_dir, "price_days"),
                                  _t(spark, tables_dir, "book_pages"),
@@ -430,18 +419,12 @@ def run_hub_features(spark, tables_dir, as_of=AS_OF, n: int = 100, fee: float =
 
 def land_orders_by_item(spark, tables_dir, folder: str | None = None) -> DataFrame:
     """Land the usable order rows as JSON, one folder per item."""
-    from bourse.plans import jobs
-    from bourse.session import scratch_folder
-
     return jobs.land_orders_by_item(_orders(spark, tables_dir),
                                     folder or scratch_folder(spark, "landed-orders"))
 
 
 def export_ledger_csv(spark, tables_dir, folder: str | None = None) -> DataFrame:
     """Stage the stored ledger as CSV and read it back."""
-    from bourse.plans import jobs
-    from bourse.session import scratch_folder
-
     return jobs.export_ledger_csv(_ledger(spark, tables_dir),
                                   folder or scratch_folder(spark, "ledger-csv"))
 
@@ -449,9 +432,6 @@ def export_ledger_csv(spark, tables_dir, folder: str | None = None) -> DataFrame
 def first_transaction_load(spark, tables_dir, ledger: str | None = None,
                            run_id: str = "first") -> DataFrame:
     """Run the transaction sync against a ledger that does not exist yet."""
-    from bourse.plans import jobs
-    from bourse.session import scratch_folder
-
     return jobs.first_transaction_load(_t(spark, tables_dir, "wallet_feed"),
                                        ledger or scratch_folder(spark, "ledger"), run_id)
 
@@ -459,11 +439,6 @@ def first_transaction_load(spark, tables_dir, ledger: str | None = None,
 def stream_order_snapshots(spark, tables_dir, orders_table: str | None = None,
                            checkpoint: str | None = None) -> DataFrame:
     """Stream the landed snapshot rows into a stored orders table and return the table."""
-    from bourse.session import scratch_folder
-    from bourse.sources import sinks
-    from bourse.streaming.loads import run_to_end
-    from bourse.streaming.loads import stream_order_snapshots as stream
-
     table = orders_table or scratch_folder(spark, "stream-orders")
     ckpt = checkpoint or scratch_folder(spark, "stream-orders-progress")
     run_to_end(stream(spark, tables_dir, table, ckpt, pattern="market_snapshots.parquet"))

@@ -22,7 +22,13 @@ from bourse.functions import (
     utc_naive,
     whole_number,
 )
-from bourse.sources.landed import FILE_KEY, flatten_orders, lower_case_columns, unusable_order_row
+from bourse.sources.landed import (
+    FILE_KEY,
+    flatten_orders,
+    lower_case_columns,
+    unusable_order_row,
+    with_volume_split,
+)
 
 # History files laid out as <region>/<item id>.json.
 REGION_FILE_PATTERN = r"^(\d+)\.json$"
@@ -61,8 +67,6 @@ def read_history_json(spark: SparkSession, folder: str,
 
 def read_history_by_region(spark: SparkSession, folder: str, region: int | str) -> DataFrame:
     """Daily history laid out as ``<folder>/<region>/<item id>.json``, with the volume split."""
-    from bourse.sources.landed import with_volume_split
-
     df = read_history_json(spark, f"{folder.rstrip('/')}/{region}", REGION_FILE_PATTERN)
     return with_volume_split(df.drop("recorded"))
 

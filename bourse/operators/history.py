@@ -111,3 +111,16 @@ def volume_split_anomalies(history: DataFrame) -> DataFrame:
         .select("type_id", "date", "lowPrice", "highPrice", "avgPrice", "volume",
                 "lowVol", "highVol")
     )
+
+
+def liquidity_trend(history: DataFrame, as_of, short_days: int = 7, long_days: int = 30
+                    ) -> DataFrame:
+    """Mean daily traded value over a short and a long closed window and their ratio,
+    per item with a row in the long window: above 1 the item is trading more than usual.
+    """
+    means = n_day_averages(history, as_of, sorted({short_days, long_days}))
+    short, long_ = f"volume_isk_{short_days}day", f"volume_isk_{long_days}day"
+    return means.selectExpr(
+        "type_id", f"`{short}` AS volume_isk_short", f"`{long_}` AS volume_isk_long",
+        f"CASE WHEN `{long_}` != 0 THEN `{short}` / `{long_}` END AS trend",
+    )

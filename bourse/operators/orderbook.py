@@ -198,6 +198,19 @@ def station_order_depth(orders: DataFrame, station: int = DEFAULT_STATION,
     )
 
 
+def station_competition(orders: DataFrame) -> DataFrame:
+    """Per item and station in each item's newest snapshot: sell and buy orders and the
+    best prices there, showing where an item's competition sits."""
+    return (
+        latest_snapshot(orders).where("type_id IS NOT NULL")
+        .groupBy("type_id", "location_id")
+        .agg(F.expr("count(CASE WHEN NOT buy THEN 1 END) AS sell_orders"),
+             F.expr("count(CASE WHEN buy THEN 1 END) AS buy_orders"),
+             F.expr("min(CASE WHEN NOT buy THEN price END) AS best_ask"),
+             F.expr("max(CASE WHEN buy THEN price END) AS best_bid"))
+    )
+
+
 # --------------------------------------------------------------------------- the hub
 
 

@@ -125,6 +125,16 @@ def station_order_depth(spark, tables_dir, station: int = STATION, band: float =
     return ob.station_order_depth(_orders(spark, tables_dir), station, band)
 
 
+def station_competition(spark, tables_dir) -> DataFrame:
+    """Sell and buy orders and best prices per item and station, newest snapshot."""
+    return ob.station_competition(_orders(spark, tables_dir))
+
+
+def liquidity_trend(spark, tables_dir, as_of=AS_OF) -> DataFrame:
+    """7-day against 30-day mean traded value per item, and their ratio."""
+    return hist.liquidity_trend(_history(spark, tables_dir, as_of, 30, split=True), as_of)
+
+
 def parse_order_files(spark, tables_dir) -> DataFrame:
     """Flat typed order rows of every usable landed order file."""
     return _orders(spark, tables_dir)

@@ -271,6 +271,29 @@ FROM book b JOIN q ON q.type_id = b.type_id
 GROUP BY b.type_id, q.best_ask, q.best_bid
 """
 
+STATION_COMPETITION_SQL = f"""
+WITH {ORDERS_CTE}, {LATEST_CTE}
+SELECT type_id, location_id,
+       count(CASE WHEN NOT buy THEN 1 END) AS sell_orders,
+       count(CASE WHEN buy THEN 1 END) AS buy_orders,
+       min(CASE WHEN NOT buy THEN price END) AS best_ask,
+       max(CASE WHEN buy THEN price END) AS best_bid
+FROM latest WHERE type_id IS NOT NULL GROUP BY type_id, location_id
+"""
+
+LIQUIDITY_TREND_SQL = f"""
+WITH {HISTORY_CTE},
+m AS (
+  SELECT type_id,
+         avg(CASE WHEN "date" >= {_day(7)} THEN volume_isk END) AS volume_isk_short,
+         avg(volume_isk) AS volume_isk_long
+  FROM h WHERE "date" BETWEEN {_day(30)} AND {D0} GROUP BY type_id
+)
+SELECT type_id, volume_isk_short, volume_isk_long,
+       CASE WHEN volume_isk_long <> 0 THEN volume_isk_short / volume_isk_long END AS trend
+FROM m
+"""
+
 PARSE_ORDER_FILES_SQL = f"""
 WITH {ORDERS_CTE}
 SELECT {ORDER_COLUMNS} FROM o
@@ -709,6 +732,8 @@ REFERENCE_SQL = {
     "transactions_above_mark": TRANSACTIONS_ABOVE_MARK_SQL,
     "unseen_transactions": UNSEEN_TRANSACTIONS_SQL,
     "item_trade_summary": ITEM_TRADE_SUMMARY_SQL,
+    "station_competition": STATION_COMPETITION_SQL,
+    "liquidity_trend": LIQUIDITY_TREND_SQL,
     "late_transactions": LATE_TRANSACTIONS_SQL,
     "first_transaction_load": FIRST_TRANSACTION_LOAD_SQL,
     "land_orders_by_item": LAND_ORDERS_BY_ITEM_SQL,

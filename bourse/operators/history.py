@@ -8,6 +8,7 @@ no more than a small one.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -30,9 +31,20 @@ def closed_window(history: DataFrame, as_of, days: int) -> DataFrame:
 
 
 def in_trailing_window(as_of, days: int = 7, date_col: str = "date") -> Column:
-    """Dates whose midnight is at or after ``as_of - days``; later dates all count."""
+    """Dates whose midnight is at or after ``as_of - days``; later dates all count.
+
+    For a fixed clock the test also carries the plain bound ``date >= <cutoff date>``,
+    which the Parquet reader can use to skip data; the exact test keeps the result.
+    """
     cutoff = as_timestamp(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
-    return F.col(date_col).cast("timestamp_ntz") >= cutoff
+    exact = F.col(date_col).cast("timestamp_ntz") >= cutoff
+    if isinstance(as_of, Column):
+        return exact
+    clock = dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    if clock.tzinfo is not None:
+        clock = clock.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    first_day = (clock - dt.timedelta(days=days)).date()
+    return (F.col(date_col) >= F.lit(first_day)) & exact
 
 
 def trailing_window(history: DataFrame, as_of, days: int = 7) -> DataFrame:

@@ -67,8 +67,9 @@ def _count(df: DataFrame, table_name: str) -> DataFrame:
 
 def load_history_table(history: DataFrame, table: str, run_id: str,
                        schema=schemas.HISTORY) -> DataFrame:
-    """Replace the stored history table; returns the new table."""
-    sinks.overwrite_table(history.select(*[f.name for f in schema.fields]), table, run_id)
+    """Replace the stored history table, clustered by date; returns the new table."""
+    sinks.overwrite_table(history.select(*[f.name for f in schema.fields]), table, run_id,
+                          cluster_by=("date", "type_id"))
     return sinks.read_table(history.sparkSession, table, schema)
 
 

@@ -68,13 +68,23 @@ def read_table(spark: SparkSession, table: str, schema: T.StructType,
         df = df.where(F.col(LOAD_COLUMN) != F.lit(exclude_load))
     if only_load is not None:
         df = df.where(F.col(LOAD_COLUMN) == F.lit(only_load))
-    return df if keep_load else df.drop(LOAD_COLUMN)
+    names = [f.name for f in schema.fields] + ([LOAD_COLUMN] if keep_load else [])
+    return df.select(*names)
 
 
-def overwrite_table(df: DataFrame, table: str, load_id: str) -> None:
-    """Replace the stored table with ``df`` as its only load."""
-    (df.withColumn(LOAD_COLUMN, F.lit(load_id))
-       .write.mode("overwrite").partitionBy(LOAD_COLUMN).parquet(table))
+def overwrite_table(df: DataFrame, table: str, load_id: str,
+                    cluster_by: tuple[str, ...] = ()) -> None:
+    """Replace the stored table with ``df`` as its only load.
+
+    With ``cluster_by`` the rows are range-partitioned and sorted on those columns, so
+    each file covers a narrow range of them and a filter on the first one (history by
+    ``date``) skips whole files and row groups by their statistics, without a folder per
+    value.
+    """
+    out = df.withColumn(LOAD_COLUMN, F.lit(load_id))
+    if cluster_by:
+        out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+    out.write.mode("overwrite").partitionBy(LOAD_COLUMN).parquet(table)
     _ensure_folder(df.sparkSession, table)
 
 

@@ -33,3 +33,19 @@ def test_order_scan_reads_only_needed_columns(spark, data_root):
     df = catalog.competing_order_counts(spark, os.path.join(data_root, "sf0.001"))
     text = plan(df)
     assert "href" not in text and "id_str" not in text
+
+
+def test_stored_history_window_reaches_the_scan(spark, tmp_folder):
+    from bourse import schemas
+    from bourse.operators.history import trailing_window
+    from bourse.plans import jobs
+    from bourse.sources import sinks
+    from fixtures import AS_OF, history_df
+
+    table = f"{tmp_folder}/history"
+    jobs.load_history_table(history_df(spark), table, "run")
+    stored = sinks.read_table(spark, table, schemas.HISTORY)
+    week = trailing_window(stored, AS_OF, 7)
+    assert "GreaterThanOrEqual(date,2016-07-08)" in plan(week)
+    assert sorted(r.date.isoformat() for r in week.collect()) == [
+        "2016-07-10", "2016-07-14", "2016-07-14", "2016-07-15"]

@@ -44,12 +44,8 @@ def stream_order_snapshots(spark: SparkSession, folder: str, orders_table: str,
         load_id = _load_id(epoch_id)
         if sinks.load_exists(batch.sparkSession, orders_table, load_id):
             return
-        rows = batch.persist()
-        try:
-            usable = landed.usable_order_rows(rows).select(*schemas.ORDER_COLUMNS)
-            sinks.append_table(usable, orders_table, load_id)
-        finally:
-            rows.unpersist()
+        usable = landed.usable_order_rows(batch).select(*schemas.ORDER_COLUMNS)
+        sinks.append_table(usable, orders_table, load_id)
 
     writer = (_source(spark, folder, pattern, max_files).writeStream
               .foreachBatch(load).option("checkpointLocation", checkpoint))

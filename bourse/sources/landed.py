@@ -11,6 +11,8 @@ reach the Parquet scan, and no function collects data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +81,8 @@ def hub_history_rows(price_days: DataFrame) -> DataFrame:
     )
 
 
-def date_text_bounds(price_days: DataFrame, first, last) -> DataFrame:
+def date_text_bounds(price_days: DataFrame, first: dt.date | None, last: dt.date | None
+                     ) -> DataFrame:
     """Keep landed history rows whose ISO date text can fall in ``[first, last]``.
 
     The text is ISO, so a range on it is a range on the date, and the Parquet reader can
@@ -87,9 +90,10 @@ def date_text_bounds(price_days: DataFrame, first, last) -> DataFrame:
     """
     cond = F.lit(True)
     if first is not None:
-        cond = cond & (F.col("date") >= F.lit(str(first)))
+        cond = cond & (F.col("date") >= F.lit(first.isoformat()))
     if last is not None:
-        cond = cond & (F.col("date") < F.lit(str(last) + "U"))
+        # Text of any time on ``last`` sorts before the text of the next day.
+        cond = cond & (F.col("date") < F.lit((last + dt.timedelta(days=1)).isoformat()))
     return price_days.where(cond)
 
 

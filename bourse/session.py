@@ -39,6 +39,8 @@ def build_session(app_name: str = "bourse", master: str | None = None,
     builder = (
         builder
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
+        # Spark removes the checkpoint files it wrote once nothing refers to them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.files.maxPartitionBytes", "256m")
     )
     local = (master or "").startswith("local")

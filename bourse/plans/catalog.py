@@ -453,3 +453,12 @@ def stream_order_snapshots(spark, tables_dir, orders_table: str | None = None,
     ckpt = checkpoint or scratch_folder(spark, "stream-orders-progress")
     run_to_end(stream(spark, tables_dir, table, ckpt, pattern="market_snapshots.parquet"))
     return sinks.read_table(spark, table, schemas.ORDERS)
+
+
+def load_landing_folder(spark, tables_dir, warehouse: str | None = None, run_id: str = "landing",
+                        transactions_csv: str | None = None,
+                        transactions_xml: str | None = None) -> DataFrame:
+    """The station load from a folder of raw landed files (``tables_dir`` is the landing
+    folder): history and order JSON files, and a transactions CSV or XML export."""
+    return jobs.load_landing_folder(spark, tables_dir, _warehouse(spark, warehouse), run_id,
+                                    transactions_csv, transactions_xml)

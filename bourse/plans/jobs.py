@@ -23,7 +23,14 @@ from bourse.operators import orderbook as ob
 from bourse.operators import universe as uni
 from bourse.plans import features as feat
 from bourse.sources import landed, sinks
-from bourse.sources.files import project_order_book, read_staged_csv
+from bourse.sources.files import (
+    cast_transaction_numbers,
+    project_order_book,
+    read_history_json,
+    read_orders_json,
+    read_staged_csv,
+    read_transactions_xml,
+)
 
 
 @dataclass(frozen=True)
@@ -125,6 +132,43 @@ def load_market_data(price_days: DataFrame, market_snapshots: DataFrame,
             .unionByName(_count(appended_txns, "transactions")))
 
 
+def typed_transactions(raw: DataFrame) -> DataFrame:
+    """Wallet rows read from XML with the ledger's typed columns; attributes the export
+    lacks are NULL and extra ones are left out."""
+    typed = cast_transaction_numbers(raw)
+    return typed.select(*[
+        (F.col(f.name) if f.name in typed.columns else F.lit(None))
+        .cast(f.dataType).alias(f.name) for f in schemas.LEDGER.fields
+    ])
+
+
+def load_landing_folder(spark: SparkSession, landing: str, warehouse: Warehouse, run_id: str,
+                        transactions_csv: str | None = None,
+                        transactions_xml: str | None = None) -> DataFrame:
+    """The station job's load straight from a landing folder of raw files.
+
+    History comes from the ``history_<id>.json`` files and the order snapshot from the
+    ``orders_<id>.json`` files (unusable files dropped whole); transactions from a staged
+    CSV export or a wallet XML export, appended above the stored high-water mark.
+    Returns rows written per table.
+    """
+    history = read_history_json(spark, landing)
+    stored_history = load_history_table(history, warehouse.history, run_id)
+    appended_orders = append_order_snapshots(read_orders_json(spark, landing),
+                                             warehouse.orders, run_id)
+    counts = (_count(stored_history, "history")
+              .unionByName(_count(appended_orders, "orders")))
+    txns = None
+    if transactions_csv is not None:
+        txns = read_staged_csv(spark, transactions_csv, schemas.LEDGER)
+    elif transactions_xml is not None:
+        txns = typed_transactions(read_transactions_xml(spark, transactions_xml))
+    if txns is not None:
+        appended = append_above_mark(txns, warehouse.transactions, run_id)
+        counts = counts.unionByName(_count(appended, "transactions"))
+    return counts
+
+
 def run_station_features(watch_list: DataFrame, price_days: DataFrame,
                          market_snapshots: DataFrame, wallet_feed: DataFrame,
                          warehouse: Warehouse, as_of, station: int = ob.DEFAULT_STATION,

@@ -153,3 +153,30 @@ def test_landed_listing_sees_empty_order_files(spark, tmp_folder):
     listing = files.landed_listing(spark, tmp_folder)
     lengths = {os.path.basename(r.path): r.length for r in listing.collect()}
     assert lengths["orders_34.json"] == 2
+
+
+def test_station_load_from_a_landing_folder_is_restart_safe(spark, tmp_folder):
+    landing = os.path.join(tmp_folder, "landing")
+    os.makedirs(landing)
+    write(landing, "history_34.json", json.dumps({"items": [HISTORY_DAY]}))
+    write(landing, "orders_34.json", json.dumps([order(1), order(2, " 34 ")]))
+    write(landing, "orders_35.json", json.dumps([order(3, "35"), order(4, None)]))
+    xml_folder = os.path.join(tmp_folder, "wallet")
+    os.makedirs(xml_folder)
+    # Made-up wallet rows for the test.
+    write(xml_folder, "wallet.xml", """<result><rowset>
+  <row transactionID="101" journalTransactionID="9001" clientID="7" clientTypeID="1"
+       stationID="60004588" typeID="34" quantity="10" price="5.25"
+       transactionDateTime="2016-07-15 10:00:00"/>
+</rowset></result>""")
+    wh = jobs.Warehouse(os.path.join(tmp_folder, "wh"))
+    first = {r.table_name: r.rows_written for r in jobs.load_landing_folder(
+        spark, landing, wh, "run-1", transactions_xml=xml_folder).collect()}
+    assert first == {"history": 1, "orders": 2, "transactions": 1}
+    again = {r.table_name: r.rows_written for r in jobs.load_landing_folder(
+        spark, landing, wh, "run-1", transactions_xml=xml_folder).collect()}
+    assert again == first
+    stored = sinks.read_table(spark, wh.orders, schemas.ORDERS).collect()
+    assert sorted(r.id for r in stored) == [1, 2]
+    ledger = sinks.read_table(spark, wh.transactions, schemas.LEDGER).collect()
+    assert [(r.transactionid, r.clientname) for r in ledger] == [(101, None)]

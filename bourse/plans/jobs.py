@@ -26,7 +26,9 @@ from bourse.sources import landed, sinks
 from bourse.sources.files import (
     cast_transaction_numbers,
     project_order_book,
+    read_history_by_region,
     read_history_json,
+    read_order_envelopes,
     read_orders_json,
     read_staged_csv,
     read_transactions_xml,
@@ -216,6 +218,28 @@ def load_top_order_books(price_days: DataFrame, book_pages: DataFrame, names: Da
     return sinks.read_table(spark, warehouse.orders, schemas.HUB_ORDERS)
 
 
+def load_hub_landing(spark: SparkSession, history_folder: str, region: int | str,
+                     buy_folder: str, sell_folder: str, names: DataFrame,
+                     warehouse: Warehouse, as_of, n: int = 100, days: int = 30,
+                     run_id: str | None = None) -> DataFrame:
+    """The hub job's load from raw landed files: history laid out as
+    ``<history_folder>/<region>/<item id>.json`` and order envelopes in separate buy and
+    sell folders. Replaces history and the orders table with the books of the ``days``
+    top ``n``, sorted by item and price; returns the stored orders."""
+    run_id = run_id or run_id_for(as_of)
+    history = read_history_by_region(spark, history_folder, region)
+    stored = load_history_table(history, warehouse.history, run_id, schemas.HUB_HISTORY)
+    top = uni.top_liquid_items(stored, as_of, days, n).select("type_id")
+    book = uni.restrict_to_items(read_order_envelopes(spark, buy_folder, sell_folder), top)
+    named = book.drop("type_name").join(
+        names.select(F.col("typeID").alias("type_id"), F.col("typeName").alias("type_name"))
+        .join(top, "type_id", "left_semi"),
+        "type_id", "left")
+    sinks.overwrite_table(ob.sort_order_book(project_order_book(named)), warehouse.orders,
+                          run_id)
+    return sinks.read_table(spark, warehouse.orders, schemas.HUB_ORDERS)
+
+
 def run_hub_features(price_days: DataFrame, book_pages: DataFrame, names: DataFrame,
                      warehouse: Warehouse, as_of, n: int = 100, fee: float = BROKER_FEE,
                      tax: float = SALES_TAX, run_id: str | None = None) -> DataFrame:

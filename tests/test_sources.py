@@ -180,3 +180,24 @@ def test_station_load_from_a_landing_folder_is_restart_safe(spark, tmp_folder):
     assert sorted(r.id for r in stored) == [1, 2]
     ledger = sinks.read_table(spark, wh.transactions, schemas.LEDGER).collect()
     assert [(r.transactionid, r.clientname) for r in ledger] == [(101, None)]
+
+
+def test_hub_load_from_landed_files(spark, tmp_folder):
+    hist = os.path.join(tmp_folder, "history", "10000030")
+    buys, sells = os.path.join(tmp_folder, "buy"), os.path.join(tmp_folder, "sell")
+    for folder in (hist, buys, sells):
+        os.makedirs(folder)
+    day = dict(HISTORY_DAY, date="2016-07-14T00:00:00")
+    write(hist, "34.json", json.dumps({"items": [day]}))
+    write(hist, "35.json", json.dumps({"items": [dict(day, volume=1)]}))
+    write(buys, "34.json", json.dumps({"items": [order(1, buy=True, price=5.0)]}))
+    write(sells, "34.json", json.dumps({"items": [order(3, price=7.0), order(2)]}))
+    write(sells, "35.json", json.dumps({"items": [order(4, "35")]}))
+    names = spark.createDataFrame([(34, "Item 34")], "typeID long, typeName string")
+    wh = jobs.Warehouse(os.path.join(tmp_folder, "wh"))
+    stored = jobs.load_hub_landing(spark, os.path.join(tmp_folder, "history"), 10000030,
+                                   buys, sells, names, wh, "2016-07-15 12:00:00", n=1)
+    rows = sorted(stored.collect(), key=lambda r: r.price)
+    assert [(r.id, r.type_id, r.type_name, r.station_id) for r in rows] == [
+        (1, 34, "Item 34", 60004588), (2, 34, "Item 34", 60004588),
+        (3, 34, "Item 34", 60004588)]

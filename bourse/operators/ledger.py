@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bourse.operators.orderbook import running_totals_within
+
 
 def high_water_mark(ledger: DataFrame) -> DataFrame:
     """One row: the largest stored transaction id, 0 for an empty ledger."""
@@ -91,3 +93,40 @@ def item_trade_summary(ledger: DataFrame) -> DataFrame:
         "least(units_bought, units_sold) * (mean_sell_price - mean_buy_price)"
         " AS matched_profit",
     )
+
+
+def fifo_trade_profit(ledger: DataFrame) -> DataFrame:
+    """Realised profit per item with each sale matched to the earliest unmatched buys.
+
+    Stored copies of a transaction count once. With ``M`` the units both bought and sold,
+    FIFO matches the first ``M`` units bought with the first ``M`` units sold, so the cost
+    is what the first ``M`` bought units cost and the revenue what the first ``M`` sold
+    units fetched. Each transaction's share follows from its running total of units, so
+    no buy is paired with a sell row by row.
+    """
+    trades = (ledger.dropDuplicates(["transactionid"])
+              .where(F.col("transactiontype").isin("buy", "sell"))
+              .select("typeid", "transactiontype", "transactiondatetime", "transactionid",
+                      "quantity", "price"))
+    running = running_totals_within(trades, ["typeid", "transactiontype"],
+                                    ["transactiondatetime", "transactionid"], ["quantity"])
+    matched = (running.groupBy("typeid")
+               .agg(F.expr("sum(CASE WHEN transactiontype = 'buy' THEN quantity END)"
+                           " AS units_bought"),
+                    F.expr("sum(CASE WHEN transactiontype = 'sell' THEN quantity END)"
+                           " AS units_sold"))
+               .selectExpr("typeid", "units_bought", "units_sold",
+                           "CASE WHEN units_bought IS NOT NULL AND units_sold IS NOT NULL"
+                           " THEN least(units_bought, units_sold) ELSE 0 END AS matched_units")
+               .where("units_bought IS NOT NULL OR units_sold IS NOT NULL"))
+    share = F.expr("greatest(0, least(cum_quantity, matched_units)"
+                   " - (cum_quantity - quantity)) * price")
+    valued = running.join(matched.select("typeid", "matched_units"), "typeid", "inner")
+    totals = valued.groupBy("typeid").agg(
+        F.sum(F.when(F.col("transactiontype") == "buy", share)).alias("fifo_cost"),
+        F.sum(F.when(F.col("transactiontype") == "sell", share)).alias("fifo_revenue"))
+    return (matched.join(totals, "typeid", "inner")
+            .selectExpr("typeid AS type_id", "units_bought", "units_sold", "matched_units",
+                        "coalesce(fifo_cost, 0D) AS fifo_cost",
+                        "coalesce(fifo_revenue, 0D) AS fifo_revenue",
+                        "coalesce(fifo_revenue, 0D) - coalesce(fifo_cost, 0D) AS fifo_profit"))

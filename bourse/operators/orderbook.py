@@ -331,6 +331,37 @@ def positions_within(df: DataFrame, group: str, order: list[str], name: str = "p
     )
 
 
+def running_totals_within(df: DataFrame, groups: list[str], order: list[str],
+                          values: list[str], prefix: str = "cum_") -> DataFrame:
+    """Add inclusive running sums of ``values`` within each group, in ``order``.
+
+    Like :func:`positions_within`, the rows are sorted by range partitioning, so a very
+    large group is spread over many tasks: each task's piece of a group gets its own
+    running sum, and a small table of per-task group totals supplies the offset of the
+    pieces before it. Ties in ``order`` are broken by the remaining columns.
+    """
+    checkpoint_root(df.sparkSession)
+    keys = list(groups) + list(order)
+    tie_break = [c for c in df.columns if c not in keys]
+    numbered = (df.orderBy(*keys, *tie_break)
+                .withColumn("_task", F.spark_partition_id())
+                .checkpoint(eager=True))
+    within = Window.partitionBy("_task", *groups).orderBy(*keys, *tie_break).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = numbered.select("*", *[F.sum(v).over(within).alias(f"_local_{v}") for v in values])
+    per_task = numbered.groupBy("_task", *groups).agg(
+        *[F.sum(v).alias(f"_task_{v}") for v in values])
+    earlier = Window.partitionBy(*groups).orderBy("_task").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_task.select(
+        "_task", *groups,
+        *[F.coalesce(F.sum(f"_task_{v}").over(earlier), F.lit(0)).alias(f"_offset_{v}")
+          for v in values])
+    return local.join(offsets, ["_task", *groups], "inner").select(
+        *df.columns,
+        *[(F.col(f"_offset_{v}") + F.col(f"_local_{v}")).alias(f"{prefix}{v}") for v in values])
+
+
 def sorted_order_books(orders: DataFrame) -> DataFrame:
     """Every item's book in ascending price order, sides interleaved, with positions."""
     book = orders.select("type_id", "id", "buy", "price", "location_id", "volume")

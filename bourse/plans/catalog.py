@@ -364,6 +364,11 @@ def item_trade_summary(spark, tables_dir) -> DataFrame:
     return led.item_trade_summary(_ledger(spark, tables_dir))
 
 
+def fifo_trade_profit(spark, tables_dir) -> DataFrame:
+    """Realised profit per item with sales matched to the earliest unmatched buys."""
+    return led.fifo_trade_profit(_ledger(spark, tables_dir))
+
+
 def unseen_transactions(spark, tables_dir) -> DataFrame:
     """Feed transactions not yet in the ledger, late ones included."""
     return led.unseen_transactions(_feed(spark, tables_dir), _ledger(spark, tables_dir))

@@ -665,6 +665,45 @@ SELECT *, CASE WHEN mean_buy_price <> 0 THEN mean_sell_price / mean_buy_price -
 FROM m
 """
 
+FIFO_TRADE_PROFIT_SQL = """
+WITH once AS (SELECT DISTINCT * FROM wallet_ledger),
+t AS (
+  SELECT typeid, transactiontype, transactiondatetime, transactionid, quantity, price
+  FROM once WHERE transactiontype IN ('buy', 'sell')
+),
+r AS (
+  SELECT *, sum(quantity) OVER (PARTITION BY typeid, transactiontype
+                                ORDER BY transactiondatetime, transactionid
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+  FROM t
+),
+m AS (
+  SELECT typeid,
+         sum(CASE WHEN transactiontype = 'buy' THEN quantity END) AS units_bought,
+         sum(CASE WHEN transactiontype = 'sell' THEN quantity END) AS units_sold
+  FROM t GROUP BY typeid
+),
+mm AS (
+  SELECT *, CASE WHEN units_bought IS NOT NULL AND units_sold IS NOT NULL
+                 THEN least(units_bought, units_sold) ELSE 0 END AS matched_units
+  FROM m
+),
+v AS (
+  SELECT r.typeid, r.transactiontype,
+         greatest(0, least(r.cum, mm.matched_units) - (r.cum - r.quantity)) * r.price AS share
+  FROM r JOIN mm ON mm.typeid = r.typeid
+),
+s AS (
+  SELECT typeid,
+         coalesce(sum(CASE WHEN transactiontype = 'buy' THEN share END), 0) AS fifo_cost,
+         coalesce(sum(CASE WHEN transactiontype = 'sell' THEN share END), 0) AS fifo_revenue
+  FROM v GROUP BY typeid
+)
+SELECT mm.typeid AS type_id, units_bought, units_sold, matched_units, fifo_cost,
+       fifo_revenue, fifo_revenue - fifo_cost AS fifo_profit
+FROM mm JOIN s ON s.typeid = mm.typeid
+"""
+
 FIRST_TRANSACTION_LOAD_SQL = f"""
 WITH {FEED_CTE}
 SELECT {LEDGER_COLUMNS} FROM feed
@@ -732,6 +771,7 @@ REFERENCE_SQL = {
     "transactions_above_mark": TRANSACTIONS_ABOVE_MARK_SQL,
     "unseen_transactions": UNSEEN_TRANSACTIONS_SQL,
     "item_trade_summary": ITEM_TRADE_SUMMARY_SQL,
+    "fifo_trade_profit": FIFO_TRADE_PROFIT_SQL,
     "station_competition": STATION_COMPETITION_SQL,
     "liquidity_trend": LIQUIDITY_TREND_SQL,
     "late_transactions": LATE_TRANSACTIONS_SQL,

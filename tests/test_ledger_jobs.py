@@ -126,3 +126,39 @@ def test_interrupted_load_is_not_taken_for_a_complete_one(spark, tmp_folder):
     os.remove(f"{table}/load=run-1/_SUCCESS")
     with pytest.raises(RuntimeError, match="incomplete"):
         jobs.sync_transactions(feed_rows(spark, [101]), table, "run-1")
+
+
+def test_fifo_profit_matches_sells_to_earliest_buys(spark):
+    t = dt.datetime(2016, 7, 15, 10, 0, 0)
+
+    def row(i, minutes, side, qty, price, item=34):
+        return (i, i, 7, 1, 60004588, item, qty, price, t + dt.timedelta(minutes=minutes),
+                "A", "Home", "Item", side, "personal")
+
+    rows = [row(1, 0, "buy", 10, 5.0), row(1, 0, "buy", 10, 5.0),   # a stored copy
+            row(2, 1, "buy", 10, 7.0), row(3, 2, "sell", 15, 8.0), row(4, 3, "sell", 10, 9.0),
+            row(5, 0, "sell", 3, 2.0, item=35)]
+    got = {r.type_id: r for r in led.fifo_trade_profit(
+        spark.createDataFrame(rows, schemas.LEDGER)).collect()}
+    r = got[34]
+    # 20 units bought, 25 sold: the first 20 sold (15 at 8, 5 at 9) against both buys.
+    assert (r.units_bought, r.units_sold, r.matched_units) == (20, 25, 20)
+    assert (r.fifo_cost, r.fifo_revenue, r.fifo_profit) == (120.0, 165.0, 45.0)
+    assert (got[35].matched_units, got[35].fifo_profit) == (0, 0.0)
+
+
+def test_running_totals_match_brute_force_with_hot_group(spark):
+    import random
+
+    from bourse.operators.orderbook import running_totals_within
+
+    rng = random.Random(3)
+    rows = [(1 if i % 3 else rng.randint(2, 20), rng.randint(0, 500), i, rng.randint(1, 9))
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "g long, t long, i long, q long").repartition(12)
+    got = {r.i: r.cum_q for r in running_totals_within(df, ["g"], ["t", "i"], ["q"]).collect()}
+    expected, totals = {}, {}
+    for g, t_, i, q in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        totals[g] = totals.get(g, 0) + q
+        expected[i] = totals[g]
+    assert got == expected

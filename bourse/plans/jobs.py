@@ -190,7 +190,7 @@ def run_station_features(watch_list: DataFrame, price_days: DataFrame,
 def store_features(table: DataFrame, path: str, run_id: str) -> DataFrame:
     """Replace a stored feature table, keyed by ``type_id``; returns the stored table."""
     sinks.overwrite_table(table, path, run_id)
-    return table.sparkSession.read.parquet(path).drop(sinks.LOAD_COLUMN).select(*table.columns)
+    return table.sparkSession.read.parquet(sinks.load_path(path, run_id)).select(*table.columns)
 
 
 # ------------------------------------------------------------------- the hub job

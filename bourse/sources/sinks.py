@@ -1,13 +1,16 @@
 """Stored tables and file sinks.
 
-A stored table is a Parquet folder with one ``load=<id>`` sub-folder per write. An
-overwrite replaces the whole folder with a single load; an append adds one load. Because
-a load is committed as a unit and is never written twice, a job restarted with the same
-load id skips writes it has already committed instead of appending them again.
+A stored table is a Parquet folder with one ``load=<id>`` sub-folder per write. An append
+adds a load; a replacement adds a load and marks it current, so readers see only that
+one and nothing is deleted. Because a load is committed as a unit and is never written
+twice, a job restarted with the same load id skips writes it has already committed
+instead of appending them again.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,17 +54,49 @@ def with_load(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(LOAD_COLUMN, T.StringType())])
 
 
+WRITE_LOG = "_loads"
+
+
+def _log_entries(spark: SparkSession, table: str) -> list[tuple[str, str]]:
+    """The table's committed writes in order, as (kind, load id)."""
+    fs, p = _fs_path(spark, f"{table.rstrip('/')}/{WRITE_LOG}")
+    if not fs.exists(p):
+        return []
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p))
+    return [tuple(n.split("-", 2)[1:]) for n in names]
+
+
+def _log_write(spark: SparkSession, table: str, kind: str, load_id: str) -> None:
+    fs, p = _fs_path(spark, f"{table.rstrip('/')}/{WRITE_LOG}/"
+                            f"{time.time_ns():020d}-{kind}-{load_id}")
+    fs.create(p, False).close()
+
+
+def visible_loads(spark: SparkSession, table: str) -> list[str] | None:
+    """Loads a reader sees: the last replacement and the appends after it; None when the
+    table was never replaced, so every load counts."""
+    entries = _log_entries(spark, table)
+    last = max((i for i, (kind, _) in enumerate(entries) if kind == "replace"), default=None)
+    if last is None:
+        return None
+    return [entries[last][1]] + [lid for kind, lid in entries[last + 1:] if kind == "append"]
+
+
 def read_table(spark: SparkSession, table: str, schema: T.StructType,
                exclude_load: str | None = None, only_load: str | None = None,
                keep_load: bool = False) -> DataFrame:
     """Scan a stored table with its schema; a missing table reads as empty.
 
+    After a replacement only the replacing load and later appends are read.
     ``exclude_load`` leaves out one load (a job's own, so a restart sees the table as it
-    stood before the job), ``only_load`` keeps just one. Both prune partitions.
+    stood before the job), ``only_load`` keeps just one. All of these prune partitions.
     """
     full = with_load(schema)
     if path_exists(spark, table):
         df = spark.read.schema(full).parquet(table)
+        visible = visible_loads(spark, table) if only_load is None else None
+        if visible is not None:
+            df = df.where(F.col(LOAD_COLUMN).isin(visible))
     else:
         df = spark.createDataFrame([], full)
     if exclude_load is not None:
@@ -74,18 +109,25 @@ def read_table(spark: SparkSession, table: str, schema: T.StructType,
 
 def overwrite_table(df: DataFrame, table: str, load_id: str,
                     cluster_by: tuple[str, ...] = ()) -> None:
-    """Replace the stored table with ``df`` as its only load.
+    """Replace the stored table's content with ``df``, as load ``load_id``.
+
+    The rows are written as their own committed load and the table's write log makes it
+    the base that readers start from; earlier loads are not deleted, just no longer read.
+    A restart with the same load id finds the load committed and writes nothing.
 
     With ``cluster_by`` the rows are range-partitioned and sorted on those columns, so
     each file covers a narrow range of them and a filter on the first one (history by
-    ``date``) skips whole files and row groups by their statistics, without a folder per
-    value.
+    ``date``) skips whole files and row groups by their statistics.
     """
-    out = df.withColumn(LOAD_COLUMN, F.lit(load_id))
-    if cluster_by:
-        out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-    out.write.mode("overwrite").partitionBy(LOAD_COLUMN).parquet(table)
-    _ensure_folder(df.sparkSession, table)
+    spark = df.sparkSession
+    if not load_exists(spark, table, load_id):
+        out = df
+        if cluster_by:
+            out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        out.write.mode("errorifexists").parquet(load_path(table, load_id))
+    replaces = [lid for kind, lid in _log_entries(spark, table) if kind == "replace"]
+    if not replaces or replaces[-1] != load_id:
+        _log_write(spark, table, "replace", load_id)
 
 
 def append_table(df: DataFrame, table: str, load_id: str) -> bool:
@@ -94,29 +136,24 @@ def append_table(df: DataFrame, table: str, load_id: str) -> bool:
     Returns False, writing nothing, when that load is already committed.
     """
     spark = df.sparkSession
-    if load_exists(spark, table, load_id):
-        return False
-    # Each load is its own folder and its own committed write.
-    df.write.mode("errorifexists").parquet(load_path(table, load_id))
-    return True
-
-
-def _ensure_folder(spark: SparkSession, table: str) -> None:
-    # An empty DataFrame writes no load folder; keep the table itself in existence.
-    fs, p = _fs_path(spark, table)
-    if not fs.exists(p):
-        fs.mkdirs(p)
+    done = load_exists(spark, table, load_id)
+    if not done:
+        # Each load is its own folder and its own committed write.
+        df.write.mode("errorifexists").parquet(load_path(table, load_id))
+    if ("append", load_id) not in _log_entries(spark, table):
+        _log_write(spark, table, "append", load_id)
+    return not done
 
 
 def write_json_by_item(df: DataFrame, folder: str, key: str = "type_id",
                        within: str | None = "id") -> None:
-    """Land records as JSON, one sub-folder ``<key>=<id>`` per item.
+    """Land records as JSON in a new folder, one sub-folder ``<key>=<id>`` per item.
 
     Rows are range-partitioned on the item and then ``within``, so each item lands in few
     files while one very large item is still split over several tasks and files.
     """
     cols = [key] + ([within] if within and within in df.columns else [])
-    (df.repartitionByRange(*cols).write.mode("overwrite")
+    (df.repartitionByRange(*cols).write.mode("errorifexists")
        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
        .partitionBy(key).json(folder))
 
@@ -127,7 +164,7 @@ def write_csv(df: DataFrame, folder: str) -> None:
     Blanks around text are kept; NULL is written as an empty field and the empty string
     as ``""``, so :func:`bourse.sources.files.read_staged_csv` can tell them apart.
     """
-    (df.write.mode("overwrite")
+    (df.write.mode("errorifexists")
        .option("header", True).option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
@@ -136,4 +173,4 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
 def write_id_list(ids: DataFrame, folder: str, column: str = "type_id") -> None:
     """Write one id per line in plain decimal, without a header."""
-    ids.select(F.col(column).cast("string")).write.mode("overwrite").text(folder)
+    ids.select(F.col(column).cast("string")).write.mode("errorifexists").text(folder)

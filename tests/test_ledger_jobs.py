@@ -162,3 +162,20 @@ def test_running_totals_match_brute_force_with_hot_group(spark):
         totals[g] = totals.get(g, 0) + q
         expected[i] = totals[g]
     assert got == expected
+
+
+def test_replacing_a_table_keeps_earlier_loads_on_disk_but_out_of_reads(spark, tmp_folder):
+    import os
+
+    from bourse.plans import jobs
+    from fixtures import history_df
+
+    table = f"{tmp_folder}/history"
+    jobs.load_history_table(history_df(spark), table, "run-1")
+    replaced = jobs.load_history_table(history_df(spark).where("type_id = 34"), table, "run-2")
+    assert {r.type_id for r in replaced.collect()} == {34}
+    assert {r.type_id for r in sinks.read_table(spark, table, schemas.HISTORY).collect()} == {34}
+    assert os.path.isdir(f"{table}/load=run-1")
+    # A restart of the latest run reads the same table.
+    again = jobs.load_history_table(history_df(spark).where("type_id = 34"), table, "run-2")
+    assert again.count() == replaced.count()

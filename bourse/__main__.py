@@ -3,7 +3,7 @@
     python -m bourse station_features --tables /data/landed --out /data/out/features
     python -m bourse run_hub_features --tables /data/landed --warehouse /data/wh
 
-Reports are written as Parquet to ``--out``; jobs write their stored tables into
+Reports are written as Parquet to a new folder ``--out``; jobs write their stored tables into
 ``--warehouse`` and need no ``--out``. ``python -m bourse --list`` names them all.
 """
 
@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     result = fn(spark, args.tables, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     elif args.name not in JOBS:
         result.show(50, truncate=False)
     return 0

@@ -24,7 +24,7 @@ from bourse.operators import validation
 from bourse.plans import features as feat
 from bourse.plans import jobs
 from bourse.plans.jobs import Warehouse, run_id_for, store_features
-from bourse.session import scratch_folder
+from bourse.session import materialize, scratch_folder
 from bourse.sources import landed, sinks
 from bourse.streaming.loads import run_to_end
 from bourse.streaming.loads import stream_order_snapshots as stream
@@ -300,11 +300,16 @@ def top_expected_profit(spark, tables_dir, as_of=AS_OF, n: int = 100, k: int = 1
 
 
 def top_items_without_orders(spark, tables_dir, as_of=AS_OF, n: int = 100) -> DataFrame:
-    """Items of the 14-day top ``n`` whose book is not among the loaded ones."""
-    history = _history(spark, tables_dir, as_of, 30)
-    top14 = uni.top_liquid_items(history, as_of, 14, n).select(
+    """Items of the 14-day top ``n`` whose book is not among the loaded ones.
+
+    Both rankings read one per-item aggregate over the 30-day window, written once, so
+    history is scanned once.
+    """
+    means = materialize(hist.n_day_averages(_history(spark, tables_dir, as_of, 30, split=True),
+                                            as_of, (14, 30)))
+    top14 = uni.top_n(means, "volume_isk_14day", n).select(
         "type_id", F.col("rank").alias("rank14"))
-    top30 = uni.top_liquid_items(history, as_of, 30, n).select(
+    top30 = uni.top_n(means, "volume_isk_30day", n).select(
         "type_id", F.lit(True).alias("in_top30"))
     booked = _pages(spark, tables_dir).select(F.col("page_type_id").alias("type_id"))
     loaded = uni.restrict_to_items(top30, booked).select("type_id", F.lit(True).alias("_b"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bourse.session import checkpoint_root
+from bourse.session import checkpoint_root, materialize
 from bourse.sources.sinks import overwrite_table
 from bourse.functions import (
     BROKER_FEE,
@@ -150,10 +150,15 @@ def latest_snapshot(orders: DataFrame) -> DataFrame:
     return orders.join(newest, ["type_id", "recorded"], "left_semi")
 
 
-def crossed_books(orders: DataFrame, station: int = DEFAULT_STATION) -> DataFrame:
-    """Items whose newest snapshot at the station has a bid at or above the ask."""
+def crossed_books(orders: DataFrame, station: int = DEFAULT_STATION,
+                  latest: bool = False) -> DataFrame:
+    """Items whose newest snapshot at the station has a bid at or above the ask.
+
+    ``latest`` says the rows are already each item's newest snapshot.
+    """
+    book = orders if latest else latest_snapshot(orders)
     return (
-        station_summary(latest_snapshot(orders), station)
+        station_summary(book, station)
         .where(F.col("best_bid") >= F.col("best_ask"))
         .select("type_id", "best_ask", "best_bid",
                 spread("best_ask", "best_bid").alias("marginisk"))
@@ -175,14 +180,15 @@ def station_spread_history(orders: DataFrame, station: int = DEFAULT_STATION) ->
 
 
 def station_order_depth(orders: DataFrame, station: int = DEFAULT_STATION,
-                        band: float = 0.05) -> DataFrame:
+                        band: float = 0.05, latest: bool = False) -> DataFrame:
     """Units and orders on offer near the best quotes in each item's newest snapshot.
 
     Ask depth counts competing sells priced at most ``best_ask * (1 + band)``, bid depth
     competing buys priced at least ``best_bid * (1 - band)``: how much can be traded
-    close to the quote before the price moves.
+    close to the quote before the price moves. ``latest`` says the rows are already each
+    item's newest snapshot. The newest station book, read twice, is written once.
     """
-    book = station_book(latest_snapshot(orders), station)
+    book = materialize(station_book(orders if latest else latest_snapshot(orders), station))
     quotes = (book.groupBy("type_id")
               .agg(F.expr("min(CASE WHEN is_sell THEN price END) AS best_ask"),
                    F.expr("max(CASE WHEN is_buy THEN price END) AS best_bid")))
@@ -198,11 +204,13 @@ def station_order_depth(orders: DataFrame, station: int = DEFAULT_STATION,
     )
 
 
-def station_competition(orders: DataFrame) -> DataFrame:
+def station_competition(orders: DataFrame, latest: bool = False) -> DataFrame:
     """Per item and station in each item's newest snapshot: sell and buy orders and the
-    best prices there, showing where an item's competition sits."""
+    best prices there, showing where an item's competition sits. ``latest`` says the
+    rows are already each item's newest snapshot."""
+    book = orders if latest else latest_snapshot(orders)
     return (
-        latest_snapshot(orders).where("type_id IS NOT NULL")
+        book.where("type_id IS NOT NULL")
         .groupBy("type_id", "location_id")
         .agg(F.expr("count(CASE WHEN NOT buy THEN 1 END) AS sell_orders"),
              F.expr("count(CASE WHEN buy THEN 1 END) AS buy_orders"),

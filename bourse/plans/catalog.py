@@ -53,6 +53,10 @@ def _orders(spark, tables_dir) -> DataFrame:
     return landed.usable_order_rows(_t(spark, tables_dir, "market_snapshots"))
 
 
+def _latest_orders(spark, tables_dir) -> DataFrame:
+    return landed.latest_usable_order_rows(_t(spark, tables_dir, "market_snapshots"))
+
+
 def _pages(spark, tables_dir) -> DataFrame:
     return landed.page_orders(_t(spark, tables_dir, "book_pages"))
 
@@ -78,9 +82,8 @@ def station_features(spark: SparkSession, tables_dir: str, as_of=AS_OF,
 def station_features_latest(spark: SparkSession, tables_dir: str, as_of=AS_OF,
                             station: int = STATION) -> DataFrame:
     """The station feature table over each item's newest snapshot only."""
-    return feat.station_features(_orders(spark, tables_dir),
-                                 _history(spark, tables_dir, as_of, 8), as_of, station,
-                                 latest_only=True)
+    return feat.station_features(_latest_orders(spark, tables_dir),
+                                 _history(spark, tables_dir, as_of, 8), as_of, station)
 
 
 def station_spreads(spark, tables_dir, station: int = STATION) -> DataFrame:
@@ -106,12 +109,12 @@ def station_margins_after_fees(spark, tables_dir, station: int = STATION,
 
 def latest_order_snapshot(spark, tables_dir) -> DataFrame:
     """Each item's newest landed snapshot, dropping stale snapshots the appending load kept."""
-    return ob.latest_snapshot(_orders(spark, tables_dir)).select(*schemas.ORDER_COLUMNS)
+    return _latest_orders(spark, tables_dir).select(*schemas.ORDER_COLUMNS)
 
 
 def crossed_books(spark, tables_dir, station: int = STATION) -> DataFrame:
     """Items whose newest snapshot at the station has a bid at or above the ask."""
-    return ob.crossed_books(_orders(spark, tables_dir), station)
+    return ob.crossed_books(_latest_orders(spark, tables_dir), station, latest=True)
 
 
 def station_spread_history(spark, tables_dir, station: int = STATION) -> DataFrame:
@@ -122,12 +125,13 @@ def station_spread_history(spark, tables_dir, station: int = STATION) -> DataFra
 def station_order_depth(spark, tables_dir, station: int = STATION, band: float = 0.05
                         ) -> DataFrame:
     """Units and orders on offer within a band of the best quotes, newest snapshot."""
-    return ob.station_order_depth(_orders(spark, tables_dir), station, band)
+    return ob.station_order_depth(_latest_orders(spark, tables_dir), station, band,
+                                  latest=True)
 
 
 def station_competition(spark, tables_dir) -> DataFrame:
     """Sell and buy orders and best prices per item and station, newest snapshot."""
-    return ob.station_competition(_orders(spark, tables_dir))
+    return ob.station_competition(_latest_orders(spark, tables_dir), latest=True)
 
 
 def liquidity_trend(spark, tables_dir, as_of=AS_OF) -> DataFrame:

@@ -30,6 +30,7 @@ from bourse.functions import (
     whole_number,
 )
 from bourse.functions.columns import decimal_number_sql, feed_time_sql, whole_number_sql
+from bourse.session import materialize
 
 LANDED_TABLES = (
     "type_names", "watch_list", "price_days", "market_snapshots", "book_pages",
@@ -185,6 +186,31 @@ def parse_timestamps(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return out
 
 
+def latest_usable_order_rows(market_snapshots: DataFrame) -> DataFrame:
+    """Usable order rows of each item's newest snapshot, repeats kept.
+
+    One pass reduces the snapshots to one row per (file, item) with a bad flag, a table
+    sized by files and items rather than orders. The usable files, each item's newest
+    snapshot time among them and the (file, item) pairs to keep all come from that small
+    table; a second pass keeps the matching rows. The large table is read twice,
+    however many steps the rule has.
+    """
+    parsed = market_snapshots.select(
+        *FILE_KEY, whole_number("type.id").alias("_item"),
+        unusable_order_row().alias("_bad"))
+    # Written once: the later steps all read this small table, not the snapshots.
+    per_file_item = materialize(parsed.groupBy(*FILE_KEY, "_item").agg(
+        F.max(F.col("_bad").cast("int")).alias("_bad")))
+    bad_files = per_file_item.where("_bad = 1").select(*FILE_KEY).distinct()
+    good = (per_file_item.join(bad_files, FILE_KEY, "left_anti")
+            .select(*FILE_KEY, "_item", snapshot_time("file_modified").alias("_recorded")))
+    newest = good.groupBy("_item").agg(F.max("_recorded").alias("_recorded"))
+    keep = good.join(newest, ["_item", "_recorded"], "left_semi").select(*FILE_KEY, "_item")
+    rows = market_snapshots.withColumn("_item", whole_number("type.id"))
+    return flatten_orders(rows.join(keep, [*FILE_KEY, "_item"], "left_semi"),
+                          with_recorded=True)
+
+
 # ------------------------------------------------------------------------ order pages
 
 

@@ -52,12 +52,13 @@ def test_stored_history_window_reaches_the_scan(spark, tmp_folder):
 
 
 def test_two_pass_newest_rows_equal_the_general_operator(spark, data_root):
+    from bourse import schemas
     from bourse.operators.orderbook import latest_snapshot
     from bourse.sources import landed
 
     raw = landed.read_landed(spark, os.path.join(data_root, "odd"), "market_snapshots")
-    fast = landed.latest_usable_order_rows(raw)
-    general = latest_snapshot(landed.usable_order_rows(raw))
+    fast = landed.latest_usable_order_rows(raw).select(*schemas.ORDER_COLUMNS)
+    general = latest_snapshot(landed.usable_order_rows(raw)).select(*schemas.ORDER_COLUMNS)
     assert sorted(map(tuple, fast.collect()), key=repr) == sorted(
         map(tuple, general.collect()), key=repr)
     assert "market_snapshots" in plan(fast)

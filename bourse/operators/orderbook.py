@@ -400,3 +400,20 @@ def sort_order_book(orders: DataFrame) -> DataFrame:
     """Cluster the book by item and sort each item's orders by price, for storage."""
     return (orders.repartitionByRange("type_id", "price", "id")
             .sortWithinPartitions("type_id", "price", "id"))
+
+
+def hub_vs_station_margin(station_orders: DataFrame, hub_orders: DataFrame,
+                          station: int = DEFAULT_STATION, fee: float = BROKER_FEE,
+                          tax: float = SALES_TAX) -> DataFrame:
+    """Per item, the after-fee margin at the trading station beside the hub's, to choose
+    where to buy and where to sell. Items quoted in only one place keep NULLs for the
+    other."""
+    at_station = station_summary(station_orders, station).select(
+        "type_id", F.col("best_ask").alias("station_best_ask"),
+        F.col("best_bid").alias("station_best_bid"),
+        margin_after_fees("best_ask", "best_bid", fee, tax).alias("station_margin_actual"))
+    at_hub = hub_margins(hub_orders, fee, tax).select(
+        "type_id", "hub", F.col("min_sell").alias("hub_min_sell"),
+        F.col("max_buy").alias("hub_max_buy"),
+        F.col("margin_actual").alias("hub_margin_actual"))
+    return at_station.join(at_hub, "type_id", "full")

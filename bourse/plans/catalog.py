@@ -139,6 +139,12 @@ def liquidity_trend(spark, tables_dir, as_of=AS_OF) -> DataFrame:
     return hist.liquidity_trend(_history(spark, tables_dir, as_of, 30, split=True), as_of)
 
 
+def hub_vs_station_margin(spark, tables_dir, station: int = STATION) -> DataFrame:
+    """After-fee margin at the trading station beside the hub's, per item."""
+    return ob.hub_vs_station_margin(_orders(spark, tables_dir), _pages(spark, tables_dir),
+                                    station)
+
+
 def parse_order_files(spark, tables_dir) -> DataFrame:
     """Flat typed order rows of every usable landed order file."""
     return _orders(spark, tables_dir)

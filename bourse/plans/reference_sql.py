@@ -478,6 +478,21 @@ margins AS (
 )"""
 
 
+HUB_VS_STATION_MARGIN_SQL = f"""
+WITH {ORDERS_CTE}, {_station_book()}, {PAGES_CTE}, {_hub_ctes()},
+st AS (
+  SELECT type_id, best_ask AS station_best_ask, best_bid AS station_best_bid,
+         CASE WHEN best_bid <> 0
+              THEN (best_ask * {SELL_NET} - best_bid * {BUY_COST}) / best_bid * {BUY_COST}
+         END AS station_margin_actual
+  FROM ss
+)
+SELECT COALESCE(st.type_id, m.type_id) AS type_id, st.station_best_ask, st.station_best_bid,
+       st.station_margin_actual, m.hub, m.min_sell AS hub_min_sell, m.max_buy AS hub_max_buy,
+       m.margin_actual AS hub_margin_actual
+FROM st FULL OUTER JOIN margins m ON m.type_id = st.type_id
+"""
+
 TRADE_HUBS_SQL = f"""
 WITH {PAGES_CTE}, {_hub_ctes()}
 SELECT type_id, hub, hub_orders, orders FROM margins
@@ -772,6 +787,7 @@ REFERENCE_SQL = {
     "unseen_transactions": UNSEEN_TRANSACTIONS_SQL,
     "item_trade_summary": ITEM_TRADE_SUMMARY_SQL,
     "fifo_trade_profit": FIFO_TRADE_PROFIT_SQL,
+    "hub_vs_station_margin": HUB_VS_STATION_MARGIN_SQL,
     "station_competition": STATION_COMPETITION_SQL,
     "liquidity_trend": LIQUIDITY_TREND_SQL,
     "late_transactions": LATE_TRANSACTIONS_SQL,

@@ -16,6 +16,7 @@ from bourse.sources.sinks import overwrite_table
 from bourse.functions import (
     BROKER_FEE,
     SALES_TAX,
+    as_timestamp,
     margin_after_fees,
     margin_ratio,
     minutes_since,
@@ -417,3 +418,23 @@ def hub_vs_station_margin(station_orders: DataFrame, hub_orders: DataFrame,
         F.col("max_buy").alias("hub_max_buy"),
         F.col("margin_actual").alias("hub_margin_actual"))
     return at_station.join(at_hub, "type_id", "full")
+
+
+def stale_order_share(orders: DataFrame, as_of, max_age_days: int = 7,
+                      latest: bool = False) -> DataFrame:
+    """Per item and station in each item's newest snapshot: listed units, units whose
+    order was last updated more than ``max_age_days`` before ``as_of``, and their share.
+    An order without an update time is not counted as stale. ``latest`` says the rows are
+    already each item's newest snapshot."""
+    book = orders if latest else latest_snapshot(orders)
+    cutoff = as_timestamp(as_of) - F.expr(f"INTERVAL {int(max_age_days)} DAYS")
+    stale = F.col("issued") < cutoff
+    per_station = (
+        book.where("type_id IS NOT NULL")
+        .groupBy("type_id", "location_id")
+        .agg(F.sum("volume").alias("units"),
+             F.coalesce(F.sum(F.when(stale, F.col("volume"))), F.lit(0)).alias("stale_units"))
+    )
+    return per_station.withColumn(
+        "stale_share",
+        F.when(F.col("units") != 0, F.col("stale_units") / F.col("units")))

@@ -145,6 +145,12 @@ def hub_vs_station_margin(spark, tables_dir, station: int = STATION) -> DataFram
                                     station)
 
 
+def stale_order_share(spark, tables_dir, as_of=AS_OF, max_age_days: int = 7) -> DataFrame:
+    """Share of listed units per item and station not updated for ``max_age_days``."""
+    return ob.stale_order_share(_latest_orders(spark, tables_dir), as_of, max_age_days,
+                                latest=True)
+
+
 def parse_order_files(spark, tables_dir) -> DataFrame:
     """Flat typed order rows of every usable landed order file."""
     return _orders(spark, tables_dir)

@@ -294,6 +294,19 @@ SELECT type_id, volume_isk_short, volume_isk_long,
 FROM m
 """
 
+STALE_ORDER_SHARE_SQL = f"""
+WITH {ORDERS_CTE}, {LATEST_CTE},
+p AS (
+  SELECT type_id, location_id, sum(volume) AS units,
+         coalesce(sum(CASE WHEN issued < {AS_OF_TS} - INTERVAL 7 DAY THEN volume END), 0)
+           AS stale_units
+  FROM latest WHERE type_id IS NOT NULL GROUP BY type_id, location_id
+)
+SELECT type_id, location_id, units, stale_units,
+       CASE WHEN units <> 0 THEN stale_units / units END AS stale_share
+FROM p
+"""
+
 PARSE_ORDER_FILES_SQL = f"""
 WITH {ORDERS_CTE}
 SELECT {ORDER_COLUMNS} FROM o
@@ -788,6 +801,7 @@ REFERENCE_SQL = {
     "item_trade_summary": ITEM_TRADE_SUMMARY_SQL,
     "fifo_trade_profit": FIFO_TRADE_PROFIT_SQL,
     "hub_vs_station_margin": HUB_VS_STATION_MARGIN_SQL,
+    "stale_order_share": STALE_ORDER_SHARE_SQL,
     "station_competition": STATION_COMPETITION_SQL,
     "liquidity_trend": LIQUIDITY_TREND_SQL,
     "late_transactions": LATE_TRANSACTIONS_SQL,

@@ -195,3 +195,13 @@ def test_small_operators(spark):
         spark.createDataFrame([("2016-07-15T11:30:00", "2016-07-15 10:00:00")], "a string, b string"),
         {"a": "iso", "b": "feed"})
     assert dict(parsed.dtypes) == {"a": "timestamp_ntz", "b": "timestamp_ntz"}
+
+
+def test_stale_order_share_counts_units_older_than_the_age(spark):
+    rows = {(r.type_id, r.location_id): r for r in
+            ob.stale_order_share(orders_df(spark), AS_OF, max_age_days=0).collect()}
+    r = rows[(34, H)]
+    assert (r.units, r.stale_units, r.stale_share) == (30, 30, 1.0)
+    fresh = {(r.type_id, r.location_id): r for r in
+             ob.stale_order_share(orders_df(spark), AS_OF, max_age_days=7).collect()}
+    assert fresh[(34, H)].stale_units == 0 and fresh[(34, H)].stale_share == 0.0

@@ -205,3 +205,12 @@ def test_stale_order_share_counts_units_older_than_the_age(spark):
     fresh = {(r.type_id, r.location_id): r for r in
              ob.stale_order_share(orders_df(spark), AS_OF, max_age_days=7).collect()}
     assert fresh[(34, H)].stale_units == 0 and fresh[(34, H)].stale_share == 0.0
+
+
+def test_hub_vs_station_margin_keeps_one_sided_items(spark):
+    orders = orders_df(spark)
+    rows = by_key(ob.hub_vs_station_margin(orders, orders, H))
+    assert close(rows[34]["hub_margin_actual"], 0.044004)
+    assert rows[34]["station_best_ask"] == 6.0 and rows[34]["station_best_bid"] == 5.2
+    # Item 39 has only a buy at another station: no station quote, but a hub.
+    assert rows[39]["station_best_bid"] is None and rows[39]["hub"] == 60004600

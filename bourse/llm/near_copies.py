@@ -191,8 +191,9 @@ def components(links: DataFrame) -> DataFrame:
 def _candidates(sets: DataFrame) -> DataFrame:
     """One document key per set that may have a partner."""
     heads = sets.where("size > 0").select("set_id", "size", F.explode("head").alias("shingle"))
-    shared = (heads.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y"))
-              .where("x <> y").select("shingle"))
+    # Stored first, so that Spark can split a shingle that very many sets share when it joins.
+    shared = stored(heads.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y"))
+                    .where("x <> y").select("shingle"), "shared-shingles")
     needed = F.floor(F.col("size") / 4) + 1 - F.floor(F.col("size") * (100 - PERCENT) / 100)
     enough = (heads.join(shared, "shingle", "left_semi").groupBy("set_id", "size").count()
               .where(F.col("count") >= F.greatest(F.lit(1), needed)))
@@ -216,16 +217,18 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     common = np.array(common, np.int64).view(np.uint64)
     prefixes = stored(whole.mapInArrow(_shingles(_prefix(common), True),
                                        "shingle long, set_id long, size long"), "prefixes")
-    firsts = prefixes.groupBy("shingle").agg(F.min("set_id").alias("a"), F.count("*").alias("n"))
-    pairs = (prefixes.join(firsts.where("n > 1"), "shingle").where("a <> set_id")
+    firsts = stored(prefixes.groupBy("shingle").agg(F.min("set_id").alias("a"), F.count("*").alias("n"))
+                    .where("n > 1"), "first-sets")
+    pairs = (prefixes.join(firsts, "shingle").where("a <> set_id")
              .select("a", F.col("set_id").alias("b")).distinct())
     links = stored(_links(pairs, whole), "first-links")
     groups = components(links)
 
     grouped = prefixes.join(groups, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
-    split = (grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x <> y").select("shingle"))
+    split = stored(grouped.groupBy("shingle")
+                   .agg(F.min("component").alias("x"), F.max("component").alias("y"))
+                   .where("x <> y").select("shingle"), "split-shingles")
     open_rows = stored(grouped.join(split, "shingle", "left_semi"), "open-prefixes")
     a, b = open_rows.alias("a"), open_rows.alias("b")
     apart = (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
@@ -240,7 +243,7 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
             .join(groups, "set_id", "left")
             .withColumn("label", F.coalesce("component", "set_id", "doc")))
     named = F.struct(F.col("id").isNull().alias("unnamed"), "id", "doc")
-    firsts = rows.where("size > 0").groupBy("label").agg(F.min(named).alias("first"))
+    firsts = stored(rows.where("size > 0").groupBy("label").agg(F.min(named).alias("first")), "firsts")
     alone = F.col("size") == 0
     return rows.join(firsts, "label", "left").select(
         "doc", F.col("id").alias(id_column), F.col("size").alias("n_shingles"),

@@ -7,8 +7,8 @@ their sets' Jaccard similarity is at least ``PERCENT`` / 100. Equal sets count a
    the lowest hashes, enough must therefore occur in two sets at least. Few others pass.
 2. Prefixes. The remaining sets are ordered by one global order, common shingles last. Linked sets
    share a shingle in the first fifth of each.
-3. Join. Each set is compared with the first set of every group that shares such a shingle. The
-   sets to compare with one set form a prefix tree: what two of them share at the start is compared
+3. Join. Each set is compared with the first set of every group that shares such shingles, where
+   enough are shared. The sets to compare with one set form a prefix tree: what two of them share at the start is compared
    once, and a branch is left when even all its remaining shingles could not give a link.
 4. What is linked already needs no further comparison, so a large group of copies costs one
    comparison each. Sets that share a shingle but not a group are then compared pair by pair.
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourse.llm.tables import stored
+from bourse.llm.tables import packed, stored, unpacked
 from bourse.llm.words import shingles, sums, word_hashes
 
 WORDS = 5
@@ -111,8 +111,9 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 500):
             rows = batch.slice(at, 500)
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array([shingle_set(t.as_py()).tobytes() for t in rows.column(1)],
-                                          pa.binary())], ["set_id", "items"])
+                [rows.column(0), pa.array([shingle_set(unpacked(t.as_py())).tobytes()
+                                           for t in rows.column(1)], pa.binary())],
+                ["set_id", "items"])
 
 
 def _shingles(chosen, with_set: bool):
@@ -135,7 +136,8 @@ def _shingles(chosen, with_set: bool):
 def _prefix(common: np.ndarray):
     """The start of a set in the global order: rare shingles by hash, then common ones by hash."""
     def pick(items: np.ndarray) -> np.ndarray:
-        often = np.isin(items, common)
+        at = np.searchsorted(common, items)
+        often = np.take(common, at, mode="clip") == items if len(common) else at < 0
         return np.concatenate((items[~often], items[often]))[:may_miss(len(items)) + 1]
     return pick
 
@@ -188,6 +190,23 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _plausible(met: DataFrame) -> DataFrame:
+    """Pairs (a, b) that may link, from one row for each prefix shingle that sets a and b share.
+
+    Up to the end of the shorter prefix, all shared shingles are counted. The rest of that set is
+    the most that can still be shared.
+    """
+    small, large = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+    counted = (met.where(100 * small >= PERCENT * large)
+               .groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+               .agg(F.count("*").alias("shared"), F.first(small).alias("small"),
+                    F.first(large).alias("large")))
+    after_prefix = F.ceil(F.col("large") * PERCENT / 100) - 1
+    most = F.least(F.col("shared") + after_prefix, F.col("small"))
+    return counted.where((100 + PERCENT) * most >= PERCENT * (F.col("small") + F.col("large"))
+                         ).select("a", "b")
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
     """One document key per set that may have a partner."""
     heads = sets.where("size > 0").select("set_id", "size", F.explode("head").alias("shingle"))
@@ -207,20 +226,21 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
                         F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sets = stored(texts.select("doc", "text").mapInArrow(
         _sets, "doc long, set_id long, size long, head array<long>"), "sets")
-    whole = stored(_candidates(sets).join(texts.select("doc", "text"), "doc")
-                   .dropDuplicates(["set_id"]).select("set_id", "text")
+    whole = stored(_candidates(sets).join(texts.select("doc", packed("text").alias("text")), "doc")
+                   .dropDuplicates(["doc"]).select("set_id", "text")
                    .mapInArrow(_whole_sets, "set_id long, items binary"), "whole-sets")
 
     counts = whole.mapInArrow(_shingles(lambda s: s, False), "shingle long").groupBy("shingle").count()
     common = [r["shingle"] for r in counts.where(F.col("count") >= COMMON_FROM)
               .orderBy(F.desc("count"), "shingle").limit(COMMON).select("shingle").collect()]
-    common = np.array(common, np.int64).view(np.uint64)
+    common = np.sort(np.array(common, np.int64).view(np.uint64))
     prefixes = stored(whole.mapInArrow(_shingles(_prefix(common), True),
                                        "shingle long, set_id long, size long"), "prefixes")
-    firsts = stored(prefixes.groupBy("shingle").agg(F.min("set_id").alias("a"), F.count("*").alias("n"))
-                    .where("n > 1"), "first-sets")
-    pairs = (prefixes.join(firsts, "shingle").where("a <> set_id")
-             .select("a", F.col("set_id").alias("b")).distinct())
+    firsts = stored(prefixes.groupBy("shingle")
+                    .agg(F.min(F.struct("set_id", "size")).alias("a"), F.count("*").alias("n"))
+                    .where("n > 1").select("shingle", "a.*"), "first-sets")
+    pairs = _plausible(firsts.alias("a").join(prefixes.alias("b"), "shingle")
+                       .where("a.set_id <> b.set_id"))
     links = stored(_links(pairs, whole), "first-links")
     groups = components(links)
 
@@ -231,10 +251,8 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
                    .where("x <> y").select("shingle"), "split-shingles")
     open_rows = stored(grouped.join(split, "shingle", "left_semi"), "open-prefixes")
     a, b = open_rows.alias("a"), open_rows.alias("b")
-    apart = (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
-             .where("a.component < b.component AND 100 * least(a.size, b.size) >= "
-                    f"{PERCENT} * greatest(a.size, b.size)")
-             .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct())
+    apart = _plausible(a.join(b, F.col("a.shingle") == F.col("b.shingle"))
+                       .where("a.component < b.component"))
     more = stored(_links(apart, whole), "further-links")
     if not more.isEmpty():
         groups = components(links.unionByName(more))

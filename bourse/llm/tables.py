@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from bourse.session import scratch_folder
 
@@ -24,3 +27,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@F.pandas_udf(BinaryType())
+def packed(texts: pd.Series) -> pd.Series:
+    """Compressed texts, for joins that send every text to another task. Nulls stay null."""
+    import zstandard
+
+    compress = zstandard.ZstdCompressor(level=3).compress
+    return texts.map(lambda t: compress(t.encode()) if isinstance(t, str) else None)
+
+
+def unpacked(text: bytes | None) -> str | None:
+    """The text that ``packed`` compressed."""
+    import zstandard
+
+    return None if text is None else zstandard.ZstdDecompressor().decompress(text).decode()

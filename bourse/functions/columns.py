@@ -101,12 +101,12 @@ def _parse(kind: str, pattern: str, c: str | Column) -> Column:
 
 def whole_number(c: str | Column) -> Column:
     """Text parsed as a long after trimming; NULL when it is not a whole number."""
-    return _parse("bigint", WHOLE_NUMBER_PATTERN, c)
+    return F.expr(whole_number_sql(c)) if isinstance(c, str) else c.try_cast("bigint")
 
 
 def whole_number_sql(name: str) -> str:
     """SQL text of :func:`whole_number` for a column name."""
-    return _parsed("bigint", WHOLE_NUMBER_PATTERN)[0](sql_name(name))
+    return f"try_cast({sql_name(name)} AS bigint)"
 
 
 def decimal_number(c: str | Column) -> Column:

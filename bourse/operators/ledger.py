@@ -84,8 +84,8 @@ def item_trade_summary(ledger: DataFrame) -> DataFrame:
     )
     return per_item.selectExpr(
         "typeid AS type_id", "units_bought", "units_sold", "value_bought", "value_sold",
-        "value_bought / units_bought AS mean_buy_price",
-        "value_sold / units_sold AS mean_sell_price",
+        "try_divide(value_bought, units_bought) AS mean_buy_price",
+        "try_divide(value_sold, units_sold) AS mean_sell_price",
     ).selectExpr(
         "*",
         "CASE WHEN mean_buy_price != 0 THEN mean_sell_price / mean_buy_price - 1 END"

@@ -23,7 +23,7 @@ from bourse.operators import universe as uni
 from bourse.operators import validation
 from bourse.plans import features as feat
 from bourse.plans import jobs
-from bourse.plans.jobs import Warehouse, run_id_for, store_features
+from bourse.plans.jobs import Warehouse, new_run_id, store_features
 from bourse.session import materialize, scratch_folder
 from bourse.sources import landed, sinks
 from bourse.streaming.loads import run_to_end
@@ -43,7 +43,8 @@ def _history(spark, tables_dir, as_of=None, days=None, split=False) -> DataFrame
     """Typed history rows; with a window, the date text is bounded at the scan."""
     raw = _t(spark, tables_dir, "price_days")
     if as_of is not None and days is not None:
-        day = dt.datetime.fromisoformat(str(as_of)).date()
+        clock = dt.datetime.fromisoformat(str(as_of))
+        day = (clock.astimezone(dt.timezone.utc) if clock.tzinfo else clock).date()
         raw = landed.date_text_bounds(raw, day - dt.timedelta(days=days), None)
     rows = landed.history_rows(raw)
     return landed.with_volume_split(rows) if split else rows
@@ -327,7 +328,8 @@ def top_items_without_orders(spark, tables_dir, as_of=AS_OF, n: int = 100) -> Da
         "type_id", F.col("rank").alias("rank14"))
     top30 = uni.top_n(means, "volume_isk_30day", n).select(
         "type_id", F.lit(True).alias("in_top30"))
-    booked = _pages(spark, tables_dir).select(F.col("page_type_id").alias("type_id"))
+    booked = (_t(spark, tables_dir, "book_pages").where(F.size("items") > 0)
+              .select("type_id").distinct())
     loaded = uni.restrict_to_items(top30, booked).select("type_id", F.lit(True).alias("_b"))
     return (top14.join(top30, "type_id", "left").join(loaded, "type_id", "left")
             .where(F.col("_b").isNull())
@@ -410,7 +412,7 @@ def station_feature_table(spark, tables_dir, as_of=AS_OF, station: int = STATION
     """Build the station feature table and store it, replacing the previous one."""
     wh = _warehouse(spark, warehouse)
     return store_features(station_features(spark, tables_dir, as_of, station), wh.features,
-                          run_id_for(as_of))
+                          new_run_id())
 
 
 def hub_feature_table(spark, tables_dir, as_of=AS_OF, n: int = 100, fee: float = BROKER_FEE,
@@ -418,21 +420,23 @@ def hub_feature_table(spark, tables_dir, as_of=AS_OF, n: int = 100, fee: float =
     """Build the hub feature table from the landed tables and store it."""
     wh = _warehouse(spark, warehouse)
     return store_features(hub_feature_rows(spark, tables_dir, as_of, n, fee, tax),
-                          wh.features, run_id_for(as_of))
+                          wh.hub_features, new_run_id())
 
 
 def load_history_table(spark, tables_dir, warehouse: str | None = None,
-                       run_id: str = "history") -> DataFrame:
+                       run_id: str | None = None) -> DataFrame:
     """Replace the stored history table with the typed landed history."""
     wh = _warehouse(spark, warehouse)
-    return jobs.load_history_table(_history(spark, tables_dir), wh.history, run_id)
+    return jobs.load_history_table(_history(spark, tables_dir), wh.history,
+                                   run_id or new_run_id())
 
 
 def append_order_snapshots(spark, tables_dir, warehouse: str | None = None,
-                           run_id: str = "snapshot") -> DataFrame:
+                           run_id: str | None = None) -> DataFrame:
     """Append the landed order snapshot to the stored orders table."""
     wh = _warehouse(spark, warehouse)
-    return jobs.append_order_snapshots(_orders(spark, tables_dir), wh.orders, run_id)
+    return jobs.append_order_snapshots(_orders(spark, tables_dir), wh.orders,
+                                       run_id or new_run_id())
 
 
 def load_top_order_books(spark, tables_dir, as_of=AS_OF, n: int = 100,
@@ -466,10 +470,11 @@ def export_ledger_csv(spark, tables_dir, folder: str | None = None) -> DataFrame
 
 
 def first_transaction_load(spark, tables_dir, ledger: str | None = None,
-                           run_id: str = "first") -> DataFrame:
+                           run_id: str | None = None) -> DataFrame:
     """Run the transaction sync against a ledger that does not exist yet."""
     return jobs.first_transaction_load(_t(spark, tables_dir, "wallet_feed"),
-                                       ledger or scratch_folder(spark, "ledger"), run_id)
+                                       ledger or scratch_folder(spark, "ledger"),
+                                       run_id or new_run_id())
 
 
 def stream_order_snapshots(spark, tables_dir, orders_table: str | None = None,
@@ -481,10 +486,11 @@ def stream_order_snapshots(spark, tables_dir, orders_table: str | None = None,
     return sinks.read_table(spark, table, schemas.ORDERS)
 
 
-def load_landing_folder(spark, tables_dir, warehouse: str | None = None, run_id: str = "landing",
+def load_landing_folder(spark, tables_dir, warehouse: str | None = None, run_id: str | None = None,
                         transactions_csv: str | None = None,
                         transactions_xml: str | None = None) -> DataFrame:
     """The station load from a folder of raw landed files (``tables_dir`` is the landing
     folder): history and order JSON files, and a transactions CSV or XML export."""
-    return jobs.load_landing_folder(spark, tables_dir, _warehouse(spark, warehouse), run_id,
+    return jobs.load_landing_folder(spark, tables_dir, _warehouse(spark, warehouse),
+                                    run_id or new_run_id(),
                                     transactions_csv, transactions_xml)

@@ -9,7 +9,7 @@ appends nothing twice.
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,12 +58,22 @@ class Warehouse:
     def features(self) -> str:
         return self.table("features")
 
+    @property
+    def hub_history(self) -> str:
+        return self.table("hub_history")
+
+    @property
+    def hub_orders(self) -> str:
+        return self.table("hub_orders")
 
-def run_id_for(as_of) -> str:
-    """The default run id: the run's clock, so a rerun for the same clock is a restart."""
-    if isinstance(as_of, str):
-        as_of = dt.datetime.fromisoformat(as_of)
-    return "asof-" + as_of.strftime("%Y%m%dT%H%M%S")
+    @property
+    def hub_features(self) -> str:
+        return self.table("hub_features")
+
+
+def new_run_id() -> str:
+    """A run id no earlier run has. Pass a run's own id again to restart that run."""
+    return f"run-{uuid.uuid4().hex}"
 
 
 def _count(df: DataFrame, table_name: str) -> DataFrame:
@@ -178,7 +188,7 @@ def run_station_features(watch_list: DataFrame, price_days: DataFrame,
     """The station job: load the watch-list items' landed data, then build and store the
     station feature table from the freshly loaded tables; returns the stored table."""
     spark = price_days.sparkSession
-    run_id = run_id or run_id_for(as_of)
+    run_id = run_id or new_run_id()
     load_market_data(price_days, market_snapshots, wallet_feed, warehouse, run_id,
                      items=watch_list.select("type_id"))
     history = sinks.read_table(spark, warehouse.history, schemas.HISTORY)
@@ -189,8 +199,8 @@ def run_station_features(watch_list: DataFrame, price_days: DataFrame,
 
 def store_features(table: DataFrame, path: str, run_id: str) -> DataFrame:
     """Replace a stored feature table, keyed by ``type_id``; returns the stored table."""
-    sinks.overwrite_table(table, path, run_id)
-    return table.sparkSession.read.parquet(sinks.load_path(path, run_id)).select(*table.columns)
+    version = sinks.overwrite_table(table, path, run_id)
+    return table.sparkSession.read.parquet(sinks.load_path(path, version)).select(*table.columns)
 
 
 # ------------------------------------------------------------------- the hub job
@@ -203,9 +213,9 @@ def load_top_order_books(price_days: DataFrame, book_pages: DataFrame, names: Da
     ``days``, and replace the orders table with the fetched books of the top ``n``,
     sorted by item and price. Returns the stored orders."""
     spark = price_days.sparkSession
-    run_id = run_id or run_id_for(as_of)
+    run_id = run_id or new_run_id()
     history = landed.hub_history_rows(price_days)
-    stored = load_history_table(history, warehouse.history, run_id, schemas.HUB_HISTORY)
+    stored = load_history_table(history, warehouse.hub_history, run_id, schemas.HUB_HISTORY)
     top = uni.top_liquid_items(stored, as_of, days, n).select("type_id")
     pages = landed.page_orders(book_pages).withColumn("type_id", F.col("page_type_id"))
     book = uni.restrict_to_items(pages, top)
@@ -213,9 +223,9 @@ def load_top_order_books(price_days: DataFrame, book_pages: DataFrame, names: Da
         names.select(F.col("typeID").alias("type_id"), F.col("typeName").alias("type_name"))
         .join(top, "type_id", "left_semi"),
         "type_id", "left")
-    sinks.overwrite_table(ob.sort_order_book(project_order_book(named)), warehouse.orders,
+    sinks.overwrite_table(ob.sort_order_book(project_order_book(named)), warehouse.hub_orders,
                           run_id)
-    return sinks.read_table(spark, warehouse.orders, schemas.HUB_ORDERS)
+    return sinks.read_table(spark, warehouse.hub_orders, schemas.HUB_ORDERS)
 
 
 def load_hub_landing(spark: SparkSession, history_folder: str, region: int | str,
@@ -226,18 +236,18 @@ def load_hub_landing(spark: SparkSession, history_folder: str, region: int | str
     ``<history_folder>/<region>/<item id>.json`` and order envelopes in separate buy and
     sell folders. Replaces history and the orders table with the books of the ``days``
     top ``n``, sorted by item and price; returns the stored orders."""
-    run_id = run_id or run_id_for(as_of)
+    run_id = run_id or new_run_id()
     history = read_history_by_region(spark, history_folder, region)
-    stored = load_history_table(history, warehouse.history, run_id, schemas.HUB_HISTORY)
+    stored = load_history_table(history, warehouse.hub_history, run_id, schemas.HUB_HISTORY)
     top = uni.top_liquid_items(stored, as_of, days, n).select("type_id")
     book = uni.restrict_to_items(read_order_envelopes(spark, buy_folder, sell_folder), top)
     named = book.drop("type_name").join(
         names.select(F.col("typeID").alias("type_id"), F.col("typeName").alias("type_name"))
         .join(top, "type_id", "left_semi"),
         "type_id", "left")
-    sinks.overwrite_table(ob.sort_order_book(project_order_book(named)), warehouse.orders,
+    sinks.overwrite_table(ob.sort_order_book(project_order_book(named)), warehouse.hub_orders,
                           run_id)
-    return sinks.read_table(spark, warehouse.orders, schemas.HUB_ORDERS)
+    return sinks.read_table(spark, warehouse.hub_orders, schemas.HUB_ORDERS)
 
 
 def run_hub_features(price_days: DataFrame, book_pages: DataFrame, names: DataFrame,
@@ -246,13 +256,13 @@ def run_hub_features(price_days: DataFrame, book_pages: DataFrame, names: DataFr
     """The hub job: load history and the top-``n`` books, then build and store the hub
     feature table over the stored tables; returns the stored feature table."""
     spark = price_days.sparkSession
-    run_id = run_id or run_id_for(as_of)
+    run_id = run_id or new_run_id()
     load_top_order_books(price_days, book_pages, names, warehouse, as_of, n, 30, run_id)
-    history = sinks.read_table(spark, warehouse.history, schemas.HUB_HISTORY)
-    orders = sinks.read_table(spark, warehouse.orders, schemas.HUB_ORDERS).withColumnRenamed(
+    history = sinks.read_table(spark, warehouse.hub_history, schemas.HUB_HISTORY)
+    orders = sinks.read_table(spark, warehouse.hub_orders, schemas.HUB_ORDERS).withColumnRenamed(
         "station_id", "location_id")
     table = feat.hub_features(history, orders, names, as_of, n, fee, tax, rank_days=14)
-    return store_features(table, warehouse.features, run_id)
+    return store_features(table, warehouse.hub_features, run_id)
 
 
 # ------------------------------------------------------------- landing and staging

@@ -173,11 +173,10 @@ def read_staged_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def read_item_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read an item list CSV whose header may have blanks after the commas.
 
-    Header names are trimmed, then the columns are cast to ``schema`` by name.
+    Header names are trimmed and values are not; the columns are cast to ``schema`` by name.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
-           .option("ignoreLeadingWhiteSpace", True).option("multiLine", True)
-           .csv(path))
+           .option("multiLine", True).csv(path))
     df = raw.toDF(*[c.strip() for c in raw.columns])
     if schema is None:
         return df

@@ -289,15 +289,3 @@ def parsed_feed(wallet_feed: DataFrame, keep_batch: bool = True) -> DataFrame:
     accepted = checked.join(bad_batches, "batch_id", "left_anti")
     cols = schemas.LEDGER_COLUMNS + (["batch_id", "fetched_at"] if keep_batch else [])
     return accepted.select(*cols)
-
-
-# ---------------------------------------------------------------------- landing folder
-
-
-def landed_file_names(landing_files: DataFrame, folder: str = "landing") -> DataFrame:
-    """File names directly inside the landing folder, with their size and time."""
-    prefix = folder.rstrip("/") + "/"
-    return landing_files.where(F.col("path").startswith(prefix)).select(
-        F.substring(F.col("path"), len(prefix) + 1, 1 << 20).alias("name"),
-        F.col("length"), F.col("modification_time"),
-    ).where(~F.col("name").contains("/"))

@@ -2,14 +2,15 @@
 
 A stored table is a Parquet folder with one ``load=<id>`` sub-folder per write. An append
 adds a load; a replacement adds a load and marks it current, so readers see only that
-one and nothing is deleted. Because a load is committed as a unit and is never written
-twice, a job restarted with the same load id skips writes it has already committed
-instead of appending them again.
+one and nothing is deleted. A replacement is always written, as a new version. An append
+is committed as a unit and never written twice: a job restarted with the same load id
+skips appends it has already committed instead of repeating them.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,26 +109,25 @@ def read_table(spark: SparkSession, table: str, schema: T.StructType,
 
 
 def overwrite_table(df: DataFrame, table: str, load_id: str,
-                    cluster_by: tuple[str, ...] = ()) -> None:
-    """Replace the stored table's content with ``df``, as load ``load_id``.
+                    cluster_by: tuple[str, ...] = ()) -> str:
+    """Replace the stored table's content with ``df``; returns the id of the new version.
 
-    The rows are written as their own committed load and the table's write log makes it
-    the base that readers start from; earlier loads are not deleted, just no longer read.
-    A restart with the same load id finds the load committed and writes nothing.
+    The rows are always written, as a load named ``load_id`` and a unique ending, and the
+    table's write log makes it the base that readers start from. Earlier loads are not
+    deleted, just no longer read, so repeating a replacement is safe.
 
     With ``cluster_by`` the rows are range-partitioned and sorted on those columns, so
     each file covers a narrow range of them and a filter on the first one (history by
     ``date``) skips whole files and row groups by their statistics.
     """
     spark = df.sparkSession
-    if not load_exists(spark, table, load_id):
-        out = df
-        if cluster_by:
-            out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-        out.write.mode("errorifexists").parquet(load_path(table, load_id))
-    replaces = [lid for kind, lid in _log_entries(spark, table) if kind == "replace"]
-    if not replaces or replaces[-1] != load_id:
-        _log_write(spark, table, "replace", load_id)
+    version = f"{load_id}.{uuid.uuid4().hex[:12]}"
+    out = df
+    if cluster_by:
+        out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+    out.write.mode("errorifexists").parquet(load_path(table, version))
+    _log_write(spark, table, "replace", version)
+    return version
 
 
 def append_table(df: DataFrame, table: str, load_id: str) -> bool:

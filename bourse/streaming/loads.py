@@ -1,7 +1,7 @@
 """Streaming forms of the two appending loads.
 
 Both read landed files as a file stream and append each micro-batch as its own load of
-the stored table (see :mod:`bourse.sources.sinks`), named by the batch id. The stream's
+the stored table (see :mod:`bourse.sources.sinks`), named by the stream and the batch id. The stream's
 checkpoint records which files were taken and which batches committed, and a batch that
 is run again after a failure finds its load already committed and writes nothing, so a
 restart never appends a row twice.
@@ -9,6 +9,8 @@ restart never appends a row twice.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,8 +19,10 @@ from bourse.operators import ledger as led
 from bourse.sources import landed, sinks
 
 
-def _load_id(epoch_id: int) -> str:
-    return f"stream-{epoch_id:010d}"
+def _load_id(checkpoint: str, epoch_id: int) -> str:
+    """Named by the stream's progress folder too: another folder counts from 0 again."""
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+    return f"stream-{stream}-{epoch_id:010d}"
 
 
 def _source(spark: SparkSession, folder: str, pattern: str, max_files: int | None
@@ -41,7 +45,7 @@ def stream_order_snapshots(spark: SparkSession, folder: str, orders_table: str,
     with any unusable row is skipped, the others are flattened and appended.
     """
     def load(batch: DataFrame, epoch_id: int) -> None:
-        load_id = _load_id(epoch_id)
+        load_id = _load_id(checkpoint, epoch_id)
         if sinks.load_exists(batch.sparkSession, orders_table, load_id):
             return
         usable = landed.usable_order_rows(batch).select(*schemas.ORDER_COLUMNS)
@@ -65,7 +69,7 @@ def stream_transaction_sync(spark: SparkSession, folder: str, ledger_table: str,
     micro-batches, are dropped.
     """
     def load(batch: DataFrame, epoch_id: int) -> None:
-        load_id = _load_id(epoch_id)
+        load_id = _load_id(checkpoint, epoch_id)
         session = batch.sparkSession
         if sinks.load_exists(session, ledger_table, load_id):
             return

@@ -175,7 +175,7 @@ def test_replacing_a_table_keeps_earlier_loads_on_disk_but_out_of_reads(spark, t
     replaced = jobs.load_history_table(history_df(spark).where("type_id = 34"), table, "run-2")
     assert {r.type_id for r in replaced.collect()} == {34}
     assert {r.type_id for r in sinks.read_table(spark, table, schemas.HISTORY).collect()} == {34}
-    assert os.path.isdir(f"{table}/load=run-1")
+    assert any(name.startswith("load=run-1") for name in os.listdir(table))
     # A restart of the latest run reads the same table.
     again = jobs.load_history_table(history_df(spark).where("type_id = 34"), table, "run-2")
     assert again.count() == replaced.count()

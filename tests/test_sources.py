@@ -122,11 +122,13 @@ def test_ledger_csv_round_trip_keeps_nulls_blanks_and_repeats(spark, tmp_folder)
 
 
 def test_item_csv_with_blank_header_and_id_list(spark, tmp_folder):
-    wl = spark.createDataFrame([(34, 1234567.123456789, "Item, 34"), (35, 2.5e9, None)],
+    wl = spark.createDataFrame([(34, 1234567.123456789, "Item, 34"), (35, 2.5e9, " padded ")],
                                schemas.WATCHLIST)
     folder = os.path.join(tmp_folder, "list")
-    wl.select("type_id", F.col("volume_isk").alias(" volume_isk"),
-              F.col("typeName").alias(" typeName")).write.option("header", True).csv(folder)
+    (wl.select("type_id", F.col("volume_isk").alias(" volume_isk"),
+              F.col("typeName").alias(" typeName")).write.option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder))
+    assert spark.read.text(folder).where("value = 'type_id, volume_isk, typeName'").count() >= 1
     back = files.read_item_csv(spark, folder, schemas.WATCHLIST)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, wl.collect()),
                                                                    key=repr)
@@ -201,3 +203,20 @@ def test_hub_load_from_landed_files(spark, tmp_folder):
     assert [(r.id, r.type_id, r.type_name, r.station_id) for r in rows] == [
         (1, 34, "Item 34", 60004588), (2, 34, "Item 34", 60004588),
         (3, 34, "Item 34", 60004588)]
+
+
+def test_replacement_always_takes_the_new_rows(spark, tmp_folder):
+    table = os.path.join(tmp_folder, "numbers")
+    for top in (3, 5):
+        sinks.overwrite_table(spark.range(top), table, "same-name")
+        assert sinks.read_table(spark, table, spark.range(1).schema).count() == top
+    assert sinks.append_table(spark.range(2), table, "run")
+    assert not sinks.append_table(spark.range(2), table, "run")
+    assert sinks.read_table(spark, table, spark.range(1).schema).count() == 7
+
+
+def test_ids_parse_only_as_whole_numbers(spark):
+    from bourse.functions.columns import whole_number
+    texts = [" 42 ", "12.5", "3 4", "1e3", "", "7"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(whole_number("t"))
+    assert [r[0] for r in rows.collect()] == [42, None, None, None, None, 7]

@@ -46,12 +46,12 @@ def test_order_stream_skips_bad_files_and_restarts_cleanly(spark, tmp_folder):
 def test_feed_stream_appends_unseen_once(spark, tmp_folder):
     landing = os.path.join(tmp_folder, "feed")
     table, progress = os.path.join(tmp_folder, "ledger"), os.path.join(tmp_folder, "progress")
-    sinks.overwrite_table(ledger_rows(spark, [100, 102]), table, "earlier")
+    earlier = sinks.overwrite_table(ledger_rows(spark, [100, 102]), table, "earlier")
     feed_rows(spark, [101, 102, 103, 103], batch=1).coalesce(1).write.parquet(landing)
     run_to_end(stream_transaction_sync(spark, landing, table, progress))
     later = feed_rows(spark, [103, 104], batch=2, fetched="2016-07-15 12:00:00")
     later.coalesce(1).write.mode("append").parquet(landing)
     run_to_end(stream_transaction_sync(spark, landing, table, progress))
     run_to_end(stream_transaction_sync(spark, landing, table, progress))
-    appended = sinks.read_table(spark, table, schemas.LEDGER, exclude_load="earlier")
+    appended = sinks.read_table(spark, table, schemas.LEDGER, exclude_load=earlier)
     assert ids(appended) == [101, 103, 103, 104]

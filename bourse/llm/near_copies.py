@@ -7,7 +7,7 @@ their sets' Jaccard similarity is at least ``PERCENT`` / 100. Equal sets count a
    the lowest hashes, enough must therefore occur in two sets at least. Few others pass.
 2. Prefixes. The remaining sets are ordered by one global order, common shingles last. Linked sets
    share a shingle in the first fifth of each.
-3. Join. Each set is compared with the first set of every group that shares such shingles, where
+3. Join. Each set is compared with the most central set of every group that shares such shingles, where
    enough are shared. The sets to compare with one set form a prefix tree: what two of them share at the start is compared
    once, and a branch is left when even all its remaining shingles could not give a link.
 4. What is linked already needs no further comparison, so a large group of copies costs one
@@ -35,7 +35,7 @@ WORDS = 5
 PERCENT = 80
 #: At most this many shingles are told apart as common ones, the most frequent.
 COMMON = 100_000
-COMMON_FROM = 30
+COMMON_FROM = 10
 #: Sets compared with one other in a task at a time.
 BRANCH = 500
 
@@ -134,11 +134,15 @@ def _shingles(chosen, with_set: bool):
 
 
 def _prefix(common: np.ndarray):
-    """The start of a set in the global order: rare shingles by hash, then common ones by hash."""
+    """The start of a set in the global order: rare shingles by hash, then ``common`` in its order."""
+    rank = np.argsort(common)
+    known = common[rank]
+
     def pick(items: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(common, items)
-        often = np.take(common, at, mode="clip") == items if len(common) else at < 0
-        return np.concatenate((items[~often], items[often]))[:may_miss(len(items)) + 1]
+        at = np.searchsorted(known, items)
+        often = np.take(known, at, mode="clip") == items if len(known) else at < 0
+        last = common[np.sort(rank[at[often]])]
+        return np.concatenate((items[~often], last))[:may_miss(len(items)) + 1]
     return pick
 
 
@@ -207,6 +211,23 @@ def _plausible(met: DataFrame) -> DataFrame:
                          ).select("a", "b")
 
 
+def _first_links(prefixes: DataFrame, whole: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links to one set of each group that shares a shingle, and the components they form.
+
+    That set is one with few shingles of its own, as the text that others were copied from has.
+    """
+    met = stored(prefixes.groupBy("shingle").count().where("count > 1").select("shingle"), "met")
+    rows = stored(prefixes.join(met, "shingle"), "met-prefixes")
+    own = stored(rows.groupBy("set_id").agg((F.count("*") / F.first("size")).alias("part")), "parts")
+    rows = stored(rows.join(own, "set_id"), "central")
+    order = F.struct(F.round("part", 2), F.xxhash64("set_id"), "set_id", "size")
+    firsts = stored(rows.groupBy("shingle").agg(F.max(order).alias("a")).select("shingle", "a.*"), "firsts")
+    found = _links(_plausible(firsts.alias("a").join(rows.alias("b"), "shingle")
+                              .where("a.set_id <> b.set_id")), whole)
+    links = stored(found, "links")
+    return links, components(links)
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
     """One document key per set that may have a partner."""
     heads = sets.where("size > 0").select("set_id", "size", F.explode("head").alias("shingle"))
@@ -231,18 +252,12 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
                    .mapInArrow(_whole_sets, "set_id long, items binary"), "whole-sets")
 
     counts = whole.mapInArrow(_shingles(lambda s: s, False), "shingle long").groupBy("shingle").count()
-    common = [r["shingle"] for r in counts.where(F.col("count") >= COMMON_FROM)
-              .orderBy(F.desc("count"), "shingle").limit(COMMON).select("shingle").collect()]
-    common = np.sort(np.array(common, np.int64).view(np.uint64))
+    often = (counts.where(F.col("count") >= COMMON_FROM).orderBy(F.desc("count"), "shingle")
+             .limit(COMMON).select("shingle").collect())
+    common = np.array([r["shingle"] for r in reversed(often)], np.int64).view(np.uint64)
     prefixes = stored(whole.mapInArrow(_shingles(_prefix(common), True),
                                        "shingle long, set_id long, size long"), "prefixes")
-    firsts = stored(prefixes.groupBy("shingle")
-                    .agg(F.min(F.struct("set_id", "size")).alias("a"), F.count("*").alias("n"))
-                    .where("n > 1").select("shingle", "a.*"), "first-sets")
-    pairs = _plausible(firsts.alias("a").join(prefixes.alias("b"), "shingle")
-                       .where("a.set_id <> b.set_id"))
-    links = stored(_links(pairs, whole), "first-links")
-    groups = components(links)
+    links, groups = _first_links(prefixes, whole)
 
     grouped = prefixes.join(groups, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))

@@ -11,7 +11,8 @@ their sets' Jaccard similarity is at least ``PERCENT`` / 100. Equal sets count a
    enough are shared. The sets to compare with one set form a prefix tree: what two of them share at the start is compared
    once, and a branch is left when even all its remaining shingles could not give a link.
 4. What is linked already needs no further comparison, so a large group of copies costs one
-   comparison each. Sets that share a shingle but not a group are then compared pair by pair.
+   comparison each. Sets that share a shingle but not a group are then compared pair by pair, if
+   their sketches differ in few enough bits.
 
 A null text, or one without words, has an empty set and links with nothing. A text of fewer words has
 its whole sequence as one shingle. Repeated ids are separate rows; null ids never name a group
@@ -38,6 +39,9 @@ COMMON = 100_000
 COMMON_FROM = 10
 #: Sets compared with one other in a task at a time.
 BRANCH = 500
+#: 64-bit words in the sketch of a set.
+SKETCH = 8
+SKETCH_COLUMNS = [f"sketch{i}" for i in range(SKETCH)]
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -46,6 +50,17 @@ def shingle_set(text: str | None) -> np.ndarray:
     return found[np.diff(found, prepend=~found[:1]) != 0]
 
 
+def sketch(items: np.ndarray) -> np.ndarray:
+    """One bit for each range of hashes: whether the set holds an odd number from it.
+
+    A shingle that only one of two sets holds changes one bit, so sketches never differ in more bits
+    than the sets differ in shingles.
+    """
+    in_range = np.bincount((items >> np.uint64(32)).astype(np.int64) % (64 * SKETCH),
+                           minlength=64 * SKETCH)
+    return np.packbits(in_range % 2 == 1).view(np.int64)
+
+
 def may_miss(size: int) -> int:
     """How many of its shingles a set may lack in a partner."""
     return size - -(-PERCENT * size // 100)
@@ -110,10 +125,11 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             rows = batch.slice(at, 500)
+            sets = [shingle_set(unpacked(t.as_py())) for t in rows.column(1)]
+            sketches = np.array([sketch(s) for s in sets]).reshape(-1, SKETCH)
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array([shingle_set(unpacked(t.as_py())).tobytes()
-                                           for t in rows.column(1)], pa.binary())],
-                ["set_id", "items"])
+                [rows.column(0), pa.array([s.tobytes() for s in sets], pa.binary()),
+                 *map(pa.array, sketches.T.copy())], ["set_id", "items", *SKETCH_COLUMNS])
 
 
 def _shingles(chosen, with_set: bool):
@@ -211,6 +227,12 @@ def _plausible(met: DataFrame) -> DataFrame:
                          ).select("a", "b")
 
 
+def _sketches_allow_link():
+    """Whether sets a and b may be similar enough, as far as their sketches tell."""
+    bits = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in SKETCH_COLUMNS)
+    return (100 + PERCENT) * bits <= (100 - PERCENT) * (F.col("a.size") + F.col("b.size"))
+
+
 def _first_links(prefixes: DataFrame, whole: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links to one set of each group that shares a shingle, and the components they form.
 
@@ -249,7 +271,9 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
         _sets, "doc long, set_id long, size long, head array<long>"), "sets")
     whole = stored(_candidates(sets).join(texts.select("doc", packed("text").alias("text")), "doc")
                    .dropDuplicates(["doc"]).select("set_id", "text")
-                   .mapInArrow(_whole_sets, "set_id long, items binary"), "whole-sets")
+                   .mapInArrow(_whole_sets, ", ".join(["set_id long", "items binary",
+                                                     *(f"{c} long" for c in SKETCH_COLUMNS)])),
+                   "whole-sets")
 
     counts = whole.mapInArrow(_shingles(lambda s: s, False), "shingle long").groupBy("shingle").count()
     often = (counts.where(F.col("count") >= COMMON_FROM).orderBy(F.desc("count"), "shingle")
@@ -264,10 +288,11 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     split = stored(grouped.groupBy("shingle")
                    .agg(F.min("component").alias("x"), F.max("component").alias("y"))
                    .where("x <> y").select("shingle"), "split-shingles")
-    open_rows = stored(grouped.join(split, "shingle", "left_semi"), "open-prefixes")
+    open_rows = stored(grouped.join(split, "shingle", "left_semi")
+                       .join(whole.select("set_id", *SKETCH_COLUMNS), "set_id"), "open-prefixes")
     a, b = open_rows.alias("a"), open_rows.alias("b")
     apart = _plausible(a.join(b, F.col("a.shingle") == F.col("b.shingle"))
-                       .where("a.component < b.component"))
+                       .where("a.component < b.component").where(_sketches_allow_link()))
     more = stored(_links(apart, whole), "further-links")
     if not more.isEmpty():
         groups = components(links.unionByName(more))

@@ -1,7 +1,9 @@
 """Run a job or report over a folder of landed tables.
 
-    python -m bourse station_features --tables /data/landed --out /data/out/features
-    python -m bourse run_hub_features --tables /data/landed --warehouse /data/wh
+    python -m bourse station_features --tables /data/landed --out /data/out/features \\
+        --as-of '2026-12-01 00:00:00' --station 60004588
+    python -m bourse run_hub_features --tables /data/landed --warehouse /data/wh \\
+        --as-of '2026-12-01 00:00:00'
 
 Reports are written as Parquet to a new folder ``--out``; jobs write their stored tables into
 ``--warehouse`` and need no ``--out``. ``python -m bourse --list`` names them all.
@@ -49,6 +51,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("name a known report or job and give --tables")
     fn = points[args.name]
     params = inspect.signature(fn).parameters
+    if "as_of" in params and args.as_of is None:
+        parser.error(f"{args.name} needs --as-of, the clock of the run")
     kwargs = {}
     for flag, param in (("as_of", "as_of"), ("station", "station"),
                         ("warehouse", "warehouse")):

@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Landed history files are named history_<item id>.json; the id is only in the name.
-HISTORY_FILE_PATTERN = r"^history_(\d+)\.json$"
+HISTORY_FILE_PATTERN = r"^history_(\d+)\.json\z"
 # Landed order files are named orders_<item id>.json.
-ORDER_FILE_PATTERN = r"^orders_(\d+)\.json$"
+ORDER_FILE_PATTERN = r"^orders_(\d+)\.json\z"
 # A whole number, optionally signed, as the feed and the payload ids carry them.
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
 # A plain decimal number: digits with an optional fraction, optionally signed.
@@ -155,8 +155,9 @@ def item_id_from_filename(file_name: str | Column, pattern: str = HISTORY_FILE_P
 
 def snapshot_time(modified: str | Column) -> Column:
     """A landed file's snapshot time: its modification time truncated to the minute."""
-    return _built("CAST(date_trunc('minute', {0}) AS timestamp_ntz)",
-                  lambda x: F.date_trunc("minute", x).cast("timestamp_ntz"), modified)
+    naive = col_of(modified).cast("timestamp_ntz")
+    # date_trunc would pass through the session's time zone and move times that it skips.
+    return naive - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), naive))
 
 
 def utc_naive(ts: str | Column) -> Column:
@@ -243,7 +244,12 @@ def margin_after_fees(
 
 def minutes_since(ts: str | Column, as_of) -> Column:
     """Fractional minutes from ``ts`` to ``as_of``; negative when ``ts`` is later."""
-    return F.timestamp_diff("MICROSECOND", col_of(ts), as_timestamp(as_of)) / MICROS_PER_MINUTE
+    # timestamp_diff would count the clock changes of the session's time zone.
+    apart = as_timestamp(as_of).cast("timestamp_ntz") - col_of(ts).cast("timestamp_ntz")
+    days, hours, minutes, seconds = (F.extract(F.lit(unit), apart)
+                                     for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    micros = (((days.cast("long") * 24 + hours) * 60 + minutes) * 60 + seconds) * 1_000_000
+    return micros.cast("double") / MICROS_PER_MINUTE
 
 
 def expected_daily_profit(margin_actual="margin_actual", limit_vol="limitVol_7day",

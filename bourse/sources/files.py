@@ -8,12 +8,13 @@ parallel without listing them on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bourse import schemas
 from bourse.functions import (
+    HISTORY_FILE_PATTERN,
     ORDER_FILE_PATTERN,
     calendar_date,
     item_id_from_filename,
@@ -31,26 +32,47 @@ from bourse.sources.landed import (
 )
 
 # History files laid out as <region>/<item id>.json.
-REGION_FILE_PATTERN = r"^(\d+)\.json$"
+REGION_FILE_PATTERN = r"^(\d+)\.json\z"
+
+
+def _envelopes(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """One row per ``{"items": [...]}`` file, with ``damaged`` true if it cannot be read as one."""
+    checked = T.StructType([*schema.fields, T.StructField("_corrupt_record", T.StringType())])
+    return (spark.read.schema(checked).option("multiLine", True)
+            .option("columnNameOfCorruptRecord", "_corrupt_record")
+            .option("pathGlobFilter", "*.json").json(folder)
+            .select("items", F.col("_metadata.file_name").alias("file_name"),
+                    utc_naive("_metadata.file_modification_time").alias("file_modified"),
+                    (F.col("_corrupt_record").isNotNull() | F.col("items").isNull())
+                    .alias("damaged")))
+
+
+def _each_item() -> Column:
+    """The elements of an envelope; a damaged file stops the job with an error that names it."""
+    error = F.raise_error(F.concat(F.lit("damaged file: "), F.col("file_name")))
+    return F.explode(F.when(F.col("damaged"), error).otherwise(F.col("items")))
+
+
+def damaged_envelope_paths(spark: SparkSession, folder: str,
+                           schema: T.StructType = schemas.HISTORY_ENVELOPE) -> DataFrame:
+    """Landed history files (or order envelopes, with their ``schema``) that are cut off or hold
+    no list of items. Reading any of them stops a load before it replaces a stored table."""
+    return _envelopes(spark, folder, schema).where("damaged").select(*FILE_KEY)
 
 
 def read_history_json(spark: SparkSession, folder: str,
-                      pattern: str = r"^history_(\d+)\.json$") -> DataFrame:
+                      pattern: str = HISTORY_FILE_PATTERN) -> DataFrame:
     """Daily history from ``history_<id>.json`` envelopes, one row per ``items`` element.
 
     The item id is taken from the file name; names outside the pattern and empty
     ``items`` lists give no rows. ``recorded`` is the file's modification time truncated
-    to the minute.
+    to the minute. A damaged file raises; ``damaged_envelope_paths`` lists such files.
     """
-    raw = (spark.read.schema(schemas.HISTORY_ENVELOPE)
-           .option("multiLine", True).option("pathGlobFilter", "*.json")
-           .json(folder)
-           .select("items", F.col("_metadata.file_name").alias("file_name"),
-                   utc_naive("_metadata.file_modification_time").alias("file_modified")))
+    raw = _envelopes(spark, folder, schemas.HISTORY_ENVELOPE)
     rows = raw.where(F.col("file_name").rlike(pattern)).select(
         item_id_from_filename("file_name", pattern).alias("type_id"),
         snapshot_time("file_modified").alias("recorded"),
-        F.explode("items").alias("h"),
+        _each_item().alias("h"),
     )
     return rows.select(
         "type_id",
@@ -105,11 +127,12 @@ def read_orders_json(spark: SparkSession, folder: str) -> DataFrame:
 def read_order_envelopes(spark: SparkSession, buy_folder: str, sell_folder: str) -> DataFrame:
     """The hub order book from separate buy and sell ``{"items": [...]}`` envelopes.
 
-    Both sides are stacked by name; each keeps its own flattened item and station ids.
+    Both sides are stacked by name; each keeps its own flattened item and station ids. A
+    damaged file raises.
     """
     def side(folder: str) -> DataFrame:
-        env = (spark.read.schema(schemas.ORDER_ENVELOPE).option("multiLine", True)
-               .json(folder).select(F.explode("items").alias("o")).select("o.*"))
+        env = (_envelopes(spark, folder, schemas.ORDER_ENVELOPE)
+               .select(_each_item().alias("o")).select("o.*"))
         return flatten_orders(env)
 
     return side(buy_folder).unionByName(side(sell_folder))

@@ -204,10 +204,12 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     the key ``doc`` also starts elsewhere. ``texts`` has the columns doc (long) and text."""
     segments = texts.mapInArrow(
         _find_segments(window), "doc long, first int, windows int, anchor long, content long")
-    shared = (segments.groupBy("anchor")
-              .agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
-              .where("n > 1").select("anchor", (F.col("a") == F.col("b")).alias("equal"),
-                                     (F.col("n") > HOT).alias("hot")))
+    # Stored first, so that Spark can split an anchor that very many segments share when it joins.
+    shared = stored(segments.groupBy("anchor")
+                    .agg(F.count("*").alias("n"), F.min("content").alias("a"),
+                         F.max("content").alias("b"))
+                    .where("n > 1").select("anchor", (F.col("a") == F.col("b")).alias("equal"),
+                                           (F.col("n") > HOT).alias("hot")), "shared-anchors")
     candidates = stored(segments.drop("content").join(shared, "anchor"), "segments")
     questions = candidates.where("NOT equal").groupBy("doc").agg(
         F.collect_set(F.struct("first", "windows", "anchor", "hot")).alias("found"))

@@ -51,51 +51,49 @@ class ByteBPE:
 
     def _merged(self, text: str) -> list[str]:
         """Tokens of a short text by merging the lowest-ranked neighbours first."""
-        parts = list(text)
+        parts, rank_of, none = list(text), self.ranks.get, 1 << 60
         while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, 1 << 60), i)
-                           for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 60:
+            ranks = [rank_of(a + b, none) for a, b in zip(parts, parts[1:])]
+            lowest = min(ranks)
+            if lowest == none:
                 break
+            at = ranks.index(lowest)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _fits(self, left: str, right: str) -> bool:
-        known = self.compatible.get((left, right))
+    def _fits(self, pair: tuple[str, str]) -> bool:
+        known = self.compatible.get(pair)
         if known is None:
             if len(self.compatible) >= REMEMBERED:
                 self.compatible.clear()
-            known = self.compatible[left, right] = self._merged(left + right) == [left, right]
+            known = self.compatible[pair] = self._merged(pair[0] + pair[1]) == [*pair]
         return known
 
     def encode_piece(self, piece: str) -> list[int]:
         """Ranks of one piece, given as Latin-1 characters."""
-        whole = self.ranks.get(piece)
-        if whole is not None:
-            return [whole]
-        longest = [1] * len(piece)
-        for end, length in self.automaton.iter(piece):
-            start = end - length + 1
-            if length > longest[start]:
-                longest[start] = length
-        open_at = [True] * (len(piece) + 1)  # positions that may still start a token
+        ranks, size = self.ranks, len(piece)
+        if piece in ranks:
+            return [ranks[piece]]
+        # Matches come in the order of their ends, so the last one of each start is the longest.
+        longest = {end - length + 1: length for end, length in self.automaton.iter(piece)}
+        given_up: set[int] = set()  # positions where no token can start
         found: list[str] = []
         at, length = 0, longest[0]
-        while at < len(piece):
+        while at < size:
             token = piece[at:at + length]
             if length == 0:  # nothing fits here: give the position up, shorten the token before
-                open_at[at] = False
+                given_up.add(at)
                 last = found.pop()
                 at -= len(last)
                 length = len(last) - 1
-            elif (open_at[at + length] and token in self.ranks
-                  and (not found or self._fits(found[-1], token))):
+            elif (token in ranks and at + length not in given_up
+                  and (not found or self._fits((found[-1], token)))):
                 found.append(token)
                 at += length
-                length = longest[at] if at < len(piece) else 0
+                length = longest.get(at, 0)
             else:
                 length -= 1
-        return [self.ranks[t] for t in found]
+        return [ranks[t] for t in found]
 
     def _encode_all(self, chunks: list[str]) -> list[bytes]:
         return [to_bytes([i for piece in self.find_pieces(chunk)

@@ -2,7 +2,9 @@
 
 Tokenizers split a text before they merge, and a split always falls before a blank or line end
 that another kind of character follows. Text between such places is therefore encoded on its own,
-once, and looked up from then on. Each Python worker keeps at most ``CACHED`` of these chunks.
+once, and looked up from then on. A chunk that is a word with punctuation after it is put together
+from these two, which are shared by many chunks. Each Python worker keeps at most ``CACHED`` chunks
+and as many parts.
 
 Ids are held as bytes: little-endian unsigned 32-bit numbers, one after the other.
 """
@@ -20,6 +22,10 @@ CACHED = 1_000_000
 _BEFORE_WORD = re.compile(r" (?=\S)")
 #: Finds chunks that are not one word after a blank or line end: white space is next to it.
 _LONE_SPACE = re.compile(r"\n?(?:\s|$)").match
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: A word of Latin-1 letters, with its blank, and the ASCII digits and punctuation after it.
+_WORD_AND_REST = re.compile(rf"( ?[{_LETTERS}]+)([!-@\[-`{{-~]+)").fullmatch
+_WORD = re.compile(rf" ?[{_LETTERS}]+").fullmatch
 
 
 def to_bytes(ids) -> bytes:
@@ -36,6 +42,7 @@ class ChunkEncoder:
     def __init__(self, encode_all: Callable[[list[str]], list[bytes]], blanks: bool = True):
         self.encode_all, self.blanks = encode_all, blanks
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _learn(self, chunks: list[str]) -> None:
         new = [c for c in set(chunks) if c not in self.known]
@@ -43,7 +50,14 @@ class ChunkEncoder:
             self.known.clear()
             new = list(set(chunks))
         texts = [" " + c if c[:1] != "\n" else c for c in new] if self.blanks else new
-        self.known.update(zip(new, self.encode_all(texts)))
+        split = [m.groups() if (m := _WORD_AND_REST(t)) else (t,) for t in texts]
+        parts = {p for of_chunk in split for p in of_chunk}
+        if len(self.parts) + len(parts) > CACHED:
+            self.parts.clear()
+        unseen = [p for p in parts if p not in self.parts]
+        self.parts.update(zip(unseen, self.encode_all(unseen)))
+        ids_of = self.parts.__getitem__
+        self.known.update((c, b"".join(map(ids_of, of_chunk))) for c, of_chunk in zip(new, split))
 
     def _joined(self, chunks: list[str]) -> bytes:
         try:
@@ -70,22 +84,37 @@ _LOADED: dict[int, ChunkEncoder] = {}
 def library_encoder(vocabulary: str, blanks: bool) -> ChunkEncoder:
     """An encoder over the tokenizers library; one per vocabulary and Python worker.
 
-    ``vocabulary`` is the content of the tokenizer's JSON file. Special tokens written in a text
+    ``vocabulary`` is the content of the JSON file of a tokenizer that works on bytes. Special tokens written in a text
     are ordinary text, and none are added.
     """
     key = hash((vocabulary, blanks))
     if key not in _LOADED:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.encode_special_tokens = True
 
+        merge = tokenizer.model.tokenize
+        id_bytes = [to_bytes([i]) for i in range(tokenizer.get_vocab_size())]
+        alphabet = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        blank, letters = alphabet(" ")[0][0], {i: alphabet(chr(i))[0][0] for i in range(0xC0, 0x100)}
+        lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+
+        def encode_word(word: str) -> bytes:
+            """A word of Latin-1 letters needs no splitting, only the characters that stand for its bytes."""
+            word = word.lower() if lower else word
+            word = word if word.isascii() else word.translate(letters)
+            return b"".join([id_bytes[t.id] for t in merge(word.replace(" ", blank))])
+
         def encode_all(chunks: list[str]) -> list[bytes]:
-            found = tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+            others = [c for c in chunks if not _WORD(c)]
+            found = tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
             ids = to_bytes(found.ids)
-            ends = (4 * np.searchsorted(found.word_ids, np.arange(len(chunks) + 1))).tolist()
-            return [ids[a:b] for a, b in zip(ends, ends[1:])]
+            ends = (4 * np.searchsorted(found.word_ids, np.arange(len(others) + 1))).tolist()
+            known = {c: ids[a:b] for c, a, b in zip(others, ends, ends[1:])}
+            return [known[c] if c in known else encode_word(c) for c in chunks]
 
         _LOADED[key] = ChunkEncoder(encode_all, blanks)
     return _LOADED[key]

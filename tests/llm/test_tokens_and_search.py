@@ -11,7 +11,8 @@ from bourse.llm import byte_bpe, language, packing, token_counts, token_files, t
 from bourse.llm.tables import tokenizer_file
 
 TEXTS = [None, "", " ", "a  b", "The cat's 12 hats.\n\n Été  déjà!", "\n \n  x", "ab" * 900, " " * 50,
-         "<|endoftext|> ok", "漢字 😀 word", "tab\tand\nlines \n", "the end " * 1500]
+         "<|endoftext|> ok", "漢字 😀 word", "tab\tand\nlines \n", "Don't 'quote' Straße, ÀÉ! e\u0301a (x2)3x x\u0301, cats'",
+         "the end " * 1500]
 
 
 @pytest.fixture(scope="module")

@@ -142,3 +142,19 @@ def test_runner_asks_for_the_clock(capsys):
     with pytest.raises(SystemExit):
         main(["station_features", "--tables", "/data/landed"])
     assert "--as-of" in capsys.readouterr().err
+
+
+def test_top_items_without_orders_needs_a_filled_book_of_a_ranked_item(spark, tmp_folder):
+    # Item 37 is loaded. The book of 34 is empty, and 35 has one but is not among the 30-day top.
+    days = [(37, "07-14", 2000), (34, "07-14", 1000), (35, "07-14", 500), (36, "07-14", 10),
+            (36, "06-20", 100_000)]
+    spark.createDataFrame(
+        [(f"history_{item}.json", dt.datetime(2016, 7, 15), f"2016-{day}T00:00:00", 1.0, 1.0, 1.0, n, 1)
+         for item, day, n in days],
+        "file_name string, file_modified timestamp_ntz, date string, lowPrice double, highPrice double, "
+        "avgPrice double, volume long, orderCount long").write.parquet(f"{tmp_folder}/price_days.parquet")
+    spark.createDataFrame([(37, [(1,)]), (37, []), (34, []), (35, [(2,)])],
+                          "type_id long, items array<struct<id: long>>"
+                          ).write.parquet(f"{tmp_folder}/book_pages.parquet")
+    found = catalog.top_items_without_orders(spark, tmp_folder, "2016-07-15 12:00:00", n=3)
+    assert rows(found) == [(34, 2, True), (35, 3, False)]

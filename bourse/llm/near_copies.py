@@ -3,8 +3,8 @@
 A text's set holds its distinct shingles of ``WORDS`` words, A-Z in lower case. Two texts link when
 their sets' Jaccard similarity is at least ``PERCENT`` / 100. Equal sets count as one from the start.
 
-1. Filter. Four fifths of a set's shingles must occur in any partner. Among the quarter with
-   the lowest hashes, enough must therefore occur in two sets at least. Few others pass.
+1. Filter. Four fifths of a set's shingles must occur in any partner. The lowest hashes that two
+   linked sets share therefore stand among the lowest quarter of both. Few others share enough there.
 2. Prefixes. The remaining sets are ordered by one global order, common shingles last. Linked sets
    share a shingle in the first fifth of each.
 3. Join. Each set is compared with the most central set of every group that shares such shingles, where
@@ -26,7 +26,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourse.llm.tables import packed, stored, unpacked
@@ -250,15 +250,24 @@ def _first_links(prefixes: DataFrame, whole: DataFrame) -> tuple[DataFrame, Data
     return links, components(links)
 
 
+def shared_in_heads(size: Column) -> Column:
+    """The fewest shingles that the heads of a set of this size and of a partner have in common.
+
+    Of the n // 4 + 1 shingles in a head, the partner may lack ``may_miss(n)``. The others, at least
+    n * (PERCENT - 75) / 100 + 1 / 4, are the lowest that both share. The smaller set's head decides,
+    and a partner may have as few as PERCENT / 100 of the set's shingles.
+    """
+    return F.ceil((PERCENT * (PERCENT - 75) * size + 2500) / 10_000)
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
     """One document key per set that may have a partner."""
     heads = sets.where("size > 0").select("set_id", "size", F.explode("head").alias("shingle"))
     # Stored first, so that Spark can split a shingle that very many sets share when it joins.
     shared = stored(heads.groupBy("shingle").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y"))
                     .where("x <> y").select("shingle"), "shared-shingles")
-    needed = F.floor(F.col("size") / 4) + 1 - F.floor(F.col("size") * (100 - PERCENT) / 100)
     enough = (heads.join(shared, "shingle", "left_semi").groupBy("set_id", "size").count()
-              .where(F.col("count") >= F.greatest(F.lit(1), needed)))
+              .where(F.col("count") >= shared_in_heads(F.col("size"))))
     return sets.groupBy("set_id").agg(F.min("doc").alias("doc")).join(enough, "set_id", "left_semi")
 
 

@@ -73,6 +73,22 @@ def test_near_copies(docs, rows):
     assert in_order(found) == in_order((r[0], len(s), smallest[g]) for r, s, g in zip(rows, sets, group))
 
 
+def test_short_texts_with_words_added_at_an_end_link(spark):
+    rnd = random.Random(11)
+    rows, expected = [], {}
+    for length in [*range(8, 61)] * 12:
+        words = [str(rnd.randrange(10**9)) for _ in range(length)]
+        n = length - 4
+        k = rnd.randint(1, n // 4 + 1)
+        added = [str(rnd.randrange(10**9)) for _ in range(k)]
+        first = len(rows)
+        rows += [(first, " ".join(words)),
+                 (first + 1, " ".join(rnd.choice((words + added, added + words))))]
+        expected |= {first: first, first + 1: first if 100 * n >= 80 * (n + k) else first + 1}
+    found = near_copies.label_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
+
+
 def test_repeated_passages(docs, rows):
     window = 35
     texts = [words_of(text) for _, text, *_ in rows]

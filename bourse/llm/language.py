@@ -2,8 +2,9 @@
 
 A text becomes a TF-IDF vector of hashed letter n-grams with unit length. Each language is
 described by a few centroids, found by spherical k-means over a sample of labelled texts, and
-a text takes the language of the centroid with the highest cosine. A text that is farther
-from that centroid than its members ever are is rejected.
+a text takes the language of the centroid with the highest cosine. A text that is much farther
+from that centroid than the language's own texts of its length is rejected. The length is the number
+of different n-grams, so that a repeated line counts once.
 
 The sample holds about ``per_language`` texts of each label; everything else reads all rows.
 A null text, or one without letters, is ``und`` with score 0 and rejected.
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 PER_LANGUAGE = 1000
 CENTROIDS = 3
-#: A text is rejected below this part of the lowest cosine among a centroid's own members. Texts of
-#: one or two words are far from every centroid, so the limit is low.
-REJECT_BELOW = 0.12
+#: The sampled texts of a language are dealt by length into bands of at least so many.
+BAND = 50
+#: A text is rejected below this part of the cosine that all but ``LOWEST`` of its band's texts reach.
+REJECT_BELOW = 0.3
+LOWEST = 0.02
 DIMENSIONS = 1 << 12
 SLICE = 1 << 20
 
@@ -56,8 +59,8 @@ def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return (weighted / np.where(norms == 0, 1, norms)).astype(np.float32)
 
 
-def _cluster(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unit centroids by spherical k-means, and each one's lowest cosine to a member."""
+def _cluster(vectors: np.ndarray, k: int) -> np.ndarray:
+    """Unit centroids by spherical k-means."""
     centres = [vectors.mean(axis=0)]
     while len(centres) < min(k, len(vectors)):
         nearest = np.max(vectors @ np.stack([c / max(np.linalg.norm(c), 1e-9) for c in centres]).T,
@@ -70,11 +73,18 @@ def _cluster(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         for c in range(len(centroids)):
             if (member == c).any():
                 centroids[c] = vectors[member == c].mean(axis=0)
-    centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-9)
-    similar = vectors @ centroids.T
-    member = np.argmax(similar, axis=1)
-    lowest = np.array([similar[member == c, c].min(initial=1.0) for c in range(len(centroids))])
-    return centroids, lowest
+    return centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-9)
+
+
+def _bands(lengths: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest length of each band and the longest of all; each band's limit for length 1.
+
+    A short text's cosine grows with the root of its length, so limits do too.
+    """
+    bands = np.array_split(np.argsort(lengths, kind="stable"), max(1, len(lengths) // BAND))
+    return (np.array([*(lengths[band[0]] for band in bands), lengths.max()]),
+            np.array([REJECT_BELOW * np.quantile(cosines[band] / lengths[band] ** 0.5, LOWEST)
+                      for band in bands]))
 
 
 def _fit(k: int):
@@ -86,18 +96,29 @@ def _fit(k: int):
         idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
         langs = sample["lang"].to_numpy()
         for lang in sorted(set(langs)):
-            centroids, lowest = _cluster(_vectors(counts[langs == lang], idf), k)
-            yield pd.DataFrame({"lang": lang, "centroid": list(centroids), "lowest": lowest})
-        yield pd.DataFrame({"lang": [None], "centroid": [idf], "lowest": [0.0]})
+            own = counts[langs == lang]
+            vectors = _vectors(own, idf)
+            centroids = _cluster(vectors, k)
+            lengths, limits = _bands((own > 0).sum(axis=1), (vectors @ centroids.T).max(axis=1))
+            yield pd.DataFrame({"lang": lang, "centroid": list(centroids),
+                                "lengths": [lengths] * len(centroids),
+                                "limits": [limits] * len(centroids)})
+        yield pd.DataFrame({"lang": [None], "centroid": [idf], "lengths": [[]], "limits": [[]]})
     return fit
 
 
 class Centroids:
-    """A fitted model: labels, unit centroids, their rejection limits and the IDF weights."""
+    """A fitted model: labels, unit centroids, their bands (lengths, limits) and the IDF weights."""
+
+    def __init__(self, labels: list[str], centroids: np.ndarray,
+                 bands: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray):
+        self.labels, self.centroids, self.bands, self.idf = labels, centroids, bands, idf
 
-    def __init__(self, labels: list[str], centroids: np.ndarray, limits: np.ndarray,
-                 idf: np.ndarray):
-        self.labels, self.centroids, self.limits, self.idf = labels, centroids, limits, idf
+    def limit(self, centroid: int, length: int) -> float:
+        """The cosine that a text of this length must reach."""
+        lengths, limits = self.bands[centroid]
+        band = np.searchsorted(lengths[1:-1], length, "right")
+        return float(limits[band]) * min(length, int(lengths[-1])) ** 0.5
 
     def classify(self, texts: list[str | None]) -> list[tuple[str, float, bool]]:
         """(language, cosine, rejected) of each text."""
@@ -108,8 +129,9 @@ class Centroids:
             counts = np.stack([ngram_counts(texts[i]) for i in rows])
             similar = _vectors(counts, self.idf) @ self.centroids.T
             best = np.argmax(similar, axis=1)
-            for i, c, s in zip(rows, best, similar[np.arange(len(rows)), best]):
-                out[i] = (self.labels[c], float(min(max(s, 0.0), 1.0)), bool(s < self.limits[c]))
+            lengths = (counts > 0).sum(axis=1)
+            for i, c, s, n in zip(rows, best, similar[np.arange(len(rows)), best], lengths):
+                out[i] = (self.labels[c], float(min(max(s, 0.0), 1.0)), bool(s < self.limit(c, n)))
         return out
 
 
@@ -121,12 +143,13 @@ def fit(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     sample = rows.sampleBy("lang", {k: min(1.0, per_language / n) for k, n in sizes.items()}, seed)
     model = sample.repartition(1).mapInPandas(
-        _fit(centroids), "lang string, centroid array<float>, lowest double").collect()
+        _fit(centroids), "lang string, centroid array<float>, lengths array<long>, limits array<double>"
+    ).collect()
     learnt = [r for r in model if r["lang"] is not None]
     idf = next((r["centroid"] for r in model if r["lang"] is None), np.ones(DIMENSIONS))
     return Centroids([r["lang"] for r in learnt],
                      np.array([r["centroid"] for r in learnt], np.float32).reshape(-1, DIMENSIONS),
-                     np.array([r["lowest"] * REJECT_BELOW for r in learnt]),
+                     [(np.array(r["lengths"]), np.array(r["limits"])) for r in learnt],
                      np.array(idf, np.float32))
 
 

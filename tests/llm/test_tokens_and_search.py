@@ -87,6 +87,22 @@ def test_languages_of_held_out_documents(spark):
     assert found.where("lang_pred = lang").count() >= 0.97 * found.count()
 
 
+def test_texts_far_from_all_learnt_languages_are_rejected(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.fit(docs.where(~held_out))
+    rnd = random.Random(3)
+    letters = " ".join("".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=rnd.randint(2, 9)))
+                       for _ in range(400))
+    foreign = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+               "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+               "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+               "人人生而自由,在尊严和权利上一律平等。", letters[:80], letters]
+    assert [rejected for *_, rejected in model.classify(foreign)] == [True] * len(foreign)
+    clean = [r["text"] for r in docs.where(held_out & F.col("text").rlike("\\p{L}")).collect()]
+    assert sum(rejected for *_, rejected in model.classify(clean)) <= 0.005 * len(clean)
+
+
 def test_context_totals_and_audit(spark, docs):
     lengths = [len(encoder("byte_bpe_50k.json")(t)) for _, t in docs.collect()]
     for row in token_counts.totals_by_context(docs, tokenizer_file("byte_bpe_50k.json")).collect():

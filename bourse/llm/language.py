@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 PER_LANGUAGE = 1000
 CENTROIDS = 3
+ROUNDS = 20
+#: A centroid stands for at least this part of an equal share of its language's sampled texts.
+SMALLEST = 0.2
 #: The sampled texts of a language are dealt by length into bands of at least so many.
-BAND = 50
+BAND = 20
 #: A text is rejected below this part of the cosine that all but ``LOWEST`` of its band's texts reach.
 REJECT_BELOW = 0.3
-LOWEST = 0.02
+LOWEST = 0.05
 DIMENSIONS = 1 << 12
 SLICE = 1 << 20
 
@@ -59,21 +62,29 @@ def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return (weighted / np.where(norms == 0, 1, norms)).astype(np.float32)
 
 
+def _unit(centres: np.ndarray) -> np.ndarray:
+    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+
+
 def _cluster(vectors: np.ndarray, k: int) -> np.ndarray:
-    """Unit centroids by spherical k-means."""
-    centres = [vectors.mean(axis=0)]
-    while len(centres) < min(k, len(vectors)):
-        nearest = np.max(vectors @ np.stack([c / max(np.linalg.norm(c), 1e-9) for c in centres]).T,
-                         axis=1)
-        centres.append(vectors[int(np.argmin(nearest))])
-    centroids = np.stack(centres)
-    for _ in range(10):
-        centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-9)
+    """Unit centroids by spherical k-means, started from means of small random samples.
+
+    A cluster with too few members starts again; if that does not help, it is left out.
+    """
+    rnd = np.random.default_rng(17)
+    k = min(k, len(vectors))
+    least = max(1, int(SMALLEST * len(vectors) / k))
+
+    def start() -> np.ndarray:
+        return vectors[rnd.choice(len(vectors), least, replace=False)].mean(axis=0)
+
+    centroids = _unit(np.stack([start() for _ in range(k)]))
+    for step in range(ROUNDS):
         member = np.argmax(vectors @ centroids.T, axis=1)
-        for c in range(len(centroids)):
-            if (member == c).any():
-                centroids[c] = vectors[member == c].mean(axis=0)
-    return centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-9)
+        large = np.bincount(member, minlength=len(centroids)) >= least
+        centroids = _unit(np.stack([vectors[member == c].mean(axis=0) if large[c] else start()
+                                    for c in range(len(centroids)) if large[c] or step < ROUNDS // 2]))
+    return centroids
 
 
 def _bands(lengths: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -103,6 +103,17 @@ def test_texts_far_from_all_learnt_languages_are_rejected(spark):
     assert sum(rejected for *_, rejected in model.classify(clean)) <= 0.005 * len(clean)
 
 
+def test_every_centroid_stands_for_many_texts(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    english = docs.where("lang = 'en' AND text rlike '\\\\p{L}'")
+    model = language.fit(english, centroids=3)
+    counts = np.stack([language.ngram_counts(r["text"]) for r in english.select("text").collect()])
+    weighted = np.log1p(counts) * model.idf
+    nearest = np.argmax(weighted @ model.centroids.T, axis=1)
+    sizes = np.bincount(nearest, minlength=3)
+    assert len(sizes) == 3 and sizes.min() >= 0.05 * len(counts)
+
+
 def test_context_totals_and_audit(spark, docs):
     lengths = [len(encoder("byte_bpe_50k.json")(t)) for _, t in docs.collect()]
     for row in token_counts.totals_by_context(docs, tokenizer_file("byte_bpe_50k.json")).collect():

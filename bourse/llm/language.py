@@ -7,7 +7,8 @@ from that centroid than the language's own texts of its length is rejected. The
 of different n-grams, so that a repeated line counts once.
 
 The sample holds about ``per_language`` texts of each label; everything else reads all rows.
-A null text, or one without letters, is ``und`` with score 0 and rejected.
+A null text, or one without letters, is ``und`` with score 0 and rejected. If no text has a label,
+nothing can be told apart: every text with letters is ``und`` with score 0 and not rejected.
 """
 
 from __future__ import annotations
@@ -135,7 +136,11 @@ class Centroids:
         """(language, cosine, rejected) of each text."""
         out: list[tuple[str, float, bool]] = [(UNKNOWN, 0.0, True)] * len(texts)
         known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
-        for at in range(0, len(known) if self.labels else 0, 256):
+        if not self.labels:
+            for i in known:
+                out[i] = (UNKNOWN, 0.0, False)
+            return out
+        for at in range(0, len(known), 256):
             rows = known[at:at + 256]
             counts = np.stack([ngram_counts(texts[i]) for i in rows])
             similar = _vectors(counts, self.idf) @ self.centroids.T

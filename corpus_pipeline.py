@@ -15,7 +15,10 @@ from bourse.llm.tables import read, stored, tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drops documents without letters or far from every language that the labels describe."""
+    """Drops documents without letters or far from every language that the labels describe.
+
+    If there are no labels, only documents without letters go.
+    """
     found = language.identify(docs, language.fit(docs))
     return found.where("NOT lang_rejected").select(*docs.columns)
 

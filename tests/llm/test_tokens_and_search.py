@@ -114,6 +114,13 @@ def test_every_centroid_stands_for_many_texts(spark):
     assert len(sizes) == 3 and sizes.min() >= 0.05 * len(counts)
 
 
+def test_without_labels_texts_with_letters_stay(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    found = language.identify(unlabelled, language.fit(unlabelled)).where("NOT lang_rejected")
+    assert found.count() == docs.where(F.col("text").rlike("\\p{L}")).count() > 0
+    assert {tuple(r) for r in found.select("lang_pred", "lang_score").collect()} == {("und", 0.0)}
+
+
 def test_context_totals_and_audit(spark, docs):
     lengths = [len(encoder("byte_bpe_50k.json")(t)) for _, t in docs.collect()]
     for row in token_counts.totals_by_context(docs, tokenizer_file("byte_bpe_50k.json")).collect():

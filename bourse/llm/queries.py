@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm import (byte_bpe, exact_copies, language, near_copies, packing, repeated_passages,
-                        token_counts, token_files, top_k)
+from bourse.llm import (byte_bpe, centroid_clusters, exact_copies, language, near_copies, packing,
+                        quality_rules, repeated_passages, token_counts, token_files, top_k, vector_codes)
 from bourse.llm.tables import read, tokenizer_file
 
 END_OF_TEXT = 0
@@ -65,3 +65,18 @@ def groups_of_near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's group of texts that share four fifths of their five-word shingles."""
     return near_copies.label_near_copies(read(spark, tables, "documents")).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely every document is of good quality, with a fifth of them held out of training."""
+    return quality_rules.quality_by_fold(read(spark, tables, "documents"), read(spark, tables, "labels"))
+
+
+def clusters_of_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's cluster of 8, its distance and how tight the clusters are."""
+    return centroid_clusters.cluster(read(spark, tables, "embeddings"))
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector in four bytes, and what the compression loses."""
+    return vector_codes.coded_vectors(read(spark, tables, "embeddings"))

@@ -16,9 +16,11 @@ from pyspark.sql import types as T
 
 from bourse import schemas
 from bourse.functions import BROKER_FEE, SALES_TAX
+from bourse.operators import arbitrage
 from bourse.operators import history as hist
 from bourse.operators import ledger as led
 from bourse.operators import orderbook as ob
+from bourse.operators import outlook, snapshots
 from bourse.operators import universe as uni
 from bourse.operators import validation
 from bourse.plans import features as feat
@@ -198,9 +200,31 @@ def custom_feature_table(spark, tables_dir, as_of=AS_OF, station: int = STATION)
                                  features=fs)
 
 
+def order_fills(spark, tables_dir) -> DataFrame:
+    """Units filled between order snapshots, per item, station, side and snapshot time."""
+    return snapshots.order_fills(_t(spark, tables_dir, "market_snapshots"))
+
+
+def station_arbitrage(spark, tables_dir, tax: float = SALES_TAX) -> DataFrame:
+    """Goods to haul: units bought at one station and sold at another at a profit after tax."""
+    return arbitrage.station_arbitrage(
+        snapshots.newest_orders(_t(spark, tables_dir, "market_snapshots")), tax)
+
+
 # ------------------------------------------------------------------------- history
 
 
+def backtest_expected_profit(spark, tables_dir, k: int = 10, fee: float = BROKER_FEE,
+                             tax: float = SALES_TAX) -> DataFrame:
+    """What the items with the highest expected daily profit went on to earn, for every past date."""
+    return outlook.backtest_expected_profit(_history(spark, tables_dir), k, fee=fee, tax=tax)
+
+
+def forecast_traded_value(spark, tables_dir, as_of=AS_OF) -> DataFrame:
+    """Every item's traded value in the coming week, with a check on the past week."""
+    return outlook.forecast_traded_value(_history(spark, tables_dir), as_of)
+
+
 def parse_history_files(spark, tables_dir) -> DataFrame:
     """Typed daily history keyed by the item id in the file name."""
     return _history(spark, tables_dir)
@@ -457,6 +481,14 @@ def run_hub_features(spark, tables_dir, as_of=AS_OF, n: int = 100, fee: float =
                                  _t(spark, tables_dir, "type_names"), wh, as_of, n, fee, tax)
 
 
+def order_versions(spark, tables_dir, warehouse: str | None = None,
+                   run_id: str | None = None) -> DataFrame:
+    """Compact the appended order snapshots into one stored row per order version."""
+    wh = _warehouse(spark, warehouse)
+    return jobs.store_order_versions(_t(spark, tables_dir, "market_snapshots"), wh.order_versions,
+                                     run_id or new_run_id())
+
+
 def land_orders_by_item(spark, tables_dir, folder: str | None = None) -> DataFrame:
     """Land the usable order rows as JSON, one folder per item."""
     return jobs.land_orders_by_item(_orders(spark, tables_dir),

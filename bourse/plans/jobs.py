@@ -20,6 +20,7 @@ from bourse import schemas
 from bourse.functions import BROKER_FEE, SALES_TAX
 from bourse.operators import ledger as led
 from bourse.operators import orderbook as ob
+from bourse.operators import snapshots
 from bourse.operators import universe as uni
 from bourse.plans import features as feat
 from bourse.sources import landed, sinks
@@ -50,6 +51,10 @@ class Warehouse:
     def orders(self) -> str:
         return self.table("orders")
 
+    @property
+    def order_versions(self) -> str:
+        return self.table("order_versions")
+
     @property
     def transactions(self) -> str:
         return self.table("transactions")
@@ -99,6 +104,14 @@ def append_order_snapshots(orders: DataFrame, table: str, run_id: str) -> DataFr
     return sinks.read_table(orders.sparkSession, table, schemas.ORDERS, only_load=run_id)
 
 
+def store_order_versions(market_snapshots: DataFrame, table: str, run_id: str) -> DataFrame:
+    """Replace the table of order versions by those of the given snapshots, clustered by file
+    and time, so that reading one snapshot skips most files; returns the stored table."""
+    versions = snapshots.order_versions(market_snapshots)
+    sinks.overwrite_table(versions, table, run_id, cluster_by=("file_name", "valid_from"))
+    return sinks.read_table(market_snapshots.sparkSession, table, versions.schema)
+
+
 def append_above_mark(feed: DataFrame, table: str, run_id: str) -> DataFrame:
     """Append parsed feed rows whose id is above the stored maximum (0 if none)."""
     spark = feed.sparkSession

@@ -746,8 +746,101 @@ EXPORT_LEDGER_CSV_SQL = f"""
 SELECT {LEDGER_COLUMNS} FROM wallet_ledger
 """
 
+# Usable order rows with their file; repeated rows once.
+FILE_ORDERS_CTE = f"""
+bad_files AS (
+  SELECT DISTINCT file_name, file_modified FROM market_snapshots
+  WHERE "type" IS NULL OR {whole('"type".id')} IS NULL
+),
+fo AS (
+  SELECT DISTINCT m.file_name, m.file_modified, m.id, m.buy, m.price, m."range",
+         TRY_CAST(m.issued AS TIMESTAMP) AS issued, m.duration, m.minVolume, m.volume,
+         m.volumeEntered, {whole('m."type".id')} AS type_id, m."type".name AS type_name,
+         {whole('m.location.id')} AS location_id, m.location.name AS location_name
+  FROM market_snapshots m
+  WHERE NOT EXISTS (SELECT 1 FROM bad_files b
+                    WHERE b.file_name = m.file_name AND b.file_modified = m.file_modified)
+)"""
+
+ORDER_VALUES = ("buy, price, \"range\", issued, duration, minVolume, volume, volumeEntered, "
+                "type_id, type_name, location_id, location_name")
+
+# Equal rows in successive snapshots differ by as much in the snapshot's number as in their own.
+ORDER_VERSIONS_SQL = f"""
+WITH {FILE_ORDERS_CTE},
+files AS (SELECT file_name, file_modified,
+                 row_number() OVER (PARTITION BY file_name ORDER BY file_modified) AS n,
+                 lead(file_modified) OVER (PARTITION BY file_name ORDER BY file_modified) AS after
+          FROM (SELECT DISTINCT file_name, file_modified FROM fo)),
+runs AS (SELECT fo.*, after, n, n - row_number() OVER (
+             PARTITION BY file_name, id, {ORDER_VALUES} ORDER BY n) AS run
+         FROM fo JOIN files USING (file_name, file_modified))
+SELECT file_name, id, min(file_modified) AS valid_from, arg_max(struct_pack(a := after), n).a AS valid_to,
+       {ORDER_VALUES}
+FROM runs GROUP BY file_name, id, run, {ORDER_VALUES}
+"""
+
+ORDER_FILLS_SQL = f"""
+WITH {FILE_ORDERS_CTE},
+f AS (SELECT *, (SELECT min(e.volume) FROM fo e WHERE e.file_name = fo.file_name AND e.id = fo.id
+                 AND e.file_modified < fo.file_modified) - volume AS filled FROM fo)
+SELECT type_id, location_id, buy, date_trunc('minute', file_modified) AS recorded,
+       CAST(sum(filled) AS BIGINT) AS units, sum(filled * price) AS value,
+       count(DISTINCT (file_name, id)) AS orders
+FROM f WHERE filled > 0 GROUP BY ALL
+"""
+
+# Orders as ranges of units, in the order in which they trade; overlapping ranges are traded.
+STATION_ARBITRAGE_SQL = f"""
+WITH {FILE_ORDERS_CTE},
+book AS (
+  SELECT type_id, location_id, buy, volume, CASE WHEN buy THEN price * {1 - SALES_TAX!r} ELSE price END AS p,
+         sum(volume) OVER (PARTITION BY type_id, location_id, buy
+                           ORDER BY CASE WHEN buy THEN -price ELSE price END, file_name, id) AS upto
+  FROM fo WHERE location_id IS NOT NULL AND file_modified =
+       (SELECT max(file_modified) FROM fo e WHERE e.file_name = fo.file_name)
+),
+pairs AS (
+  SELECT s.type_id, s.location_id AS from_station, b.location_id AS to_station, s.p AS ask, b.p AS bid,
+         least(s.upto, b.upto) - greatest(s.upto - s.volume, b.upto - b.volume) AS n
+  FROM book s JOIN book b ON s.type_id = b.type_id AND s.location_id <> b.location_id
+   AND NOT s.buy AND b.buy AND b.p > s.p AND s.upto > b.upto - b.volume AND b.upto > s.upto - s.volume
+)
+SELECT type_id, from_station, to_station, CAST(sum(n) AS BIGINT) AS units, sum(n * ask) AS cost,
+       sum(n * (bid - ask)) AS profit
+FROM pairs GROUP BY ALL
+"""
+
+BACKTEST_EXPECTED_PROFIT_SQL = f"""
+WITH {HISTORY_CTE},
+dates AS (SELECT DISTINCT "date" AS day FROM h
+          WHERE "date" BETWEEN (SELECT min("date") FROM h) + 7 AND (SELECT max("date") FROM h) - 7),
+spans AS (
+  SELECT day, type_id, "date" > day AS later, avg(lowPrice) AS low, avg(highPrice) AS high,
+         avg(avgPrice) AS mean, least(avg(lowVol), avg(highVol)) AS units
+  FROM dates JOIN h ON "date" BETWEEN day - 7 AND day + 7 GROUP BY ALL
+),
+profits AS (
+  SELECT day, type_id, later, (high * {SELL_NET} - low * {BUY_COST}) / nullif(low, 0) * {BUY_COST}
+                              * units * mean AS profit FROM spans
+),
+ranked AS (
+  SELECT p.day, p.profit AS expected, coalesce(q.profit, 0) AS earned,
+         row_number() OVER (PARTITION BY p.day ORDER BY p.profit DESC, p.type_id) <= 10 AS picked
+  FROM profits p LEFT JOIN profits q ON q.day = p.day AND q.type_id = p.type_id AND q.later
+  WHERE NOT p.later AND p.profit IS NOT NULL
+)
+SELECT day AS "date", count(*) FILTER (picked) AS picks, avg(expected) FILTER (picked) AS expected,
+       avg(earned) FILTER (picked) AS earned, avg(earned) AS earned_all
+FROM ranked GROUP BY day
+"""
+
 # Results each entry point must reproduce, by entry-point name.
 REFERENCE_SQL = {
+    "order_versions": ORDER_VERSIONS_SQL,
+    "order_fills": ORDER_FILLS_SQL,
+    "station_arbitrage": STATION_ARBITRAGE_SQL,
+    "backtest_expected_profit": BACKTEST_EXPECTED_PROFIT_SQL,
     "station_features": STATION_FEATURES_SQL,
     "station_feature_table": STATION_FEATURES_SQL,
     "station_features_latest": STATION_FEATURES_LATEST_SQL,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bourse import schemas
@@ -126,13 +126,16 @@ def _bad_file_keys(market_snapshots: DataFrame) -> DataFrame:
     return market_snapshots.where(unusable_order_row()).select(*FILE_KEY).distinct()
 
 
-def flatten_orders(df: DataFrame, with_recorded: bool = False) -> DataFrame:
+def flatten_orders(df: DataFrame, with_recorded: bool = False, keep: tuple[str, ...] = ()
+                   ) -> DataFrame:
     """Lift the nested item and station structs into typed columns.
 
     Ids inside the structs are text and may carry blanks; they are trimmed and cast.
-    With ``with_recorded`` the snapshot time of the landed file is added.
+    With ``with_recorded`` the snapshot time of the landed file is added; columns named
+    in ``keep`` stay as they are.
     """
     extra = [snapshot_time("file_modified").alias("recorded")] if with_recorded else []
+    extra += [F.col(c) for c in keep]
     return df.select(
         "id", "buy", "price", "range",
         iso_timestamp("issued").alias("issued"),
@@ -155,6 +158,17 @@ def usable_order_rows(market_snapshots: DataFrame) -> DataFrame:
     return flatten_orders(good, with_recorded=True)
 
 
+def usable_order_files(market_snapshots: DataFrame) -> DataFrame:
+    """The landed order files without an unusable row, in their order: ``snapshot`` counts
+    the usable files of one name from 1 by time, ``next_snapshot`` is the time of the one
+    after, NULL for the newest. Reads only the file columns and the item ids."""
+    files = (market_snapshots.groupBy(*FILE_KEY)
+             .agg(F.max(unusable_order_row().cast("int")).alias("_bad")).where("_bad = 0"))
+    in_time = Window.partitionBy("file_name").orderBy("file_modified")
+    return files.select(*FILE_KEY, F.row_number().over(in_time).alias("snapshot"),
+                        F.lead("file_modified").over(in_time).alias("next_snapshot"))
+
+
 def drop_helper_columns(df: DataFrame, extra: tuple[str, ...] = ("href", "location", "type")
                         ) -> DataFrame:
     """Drop payload helper columns: every column whose name contains ``_str`` (text

@@ -20,7 +20,8 @@ from bourse.plans import catalog
 JOBS = {"station_feature_table", "hub_feature_table", "load_history_table",
         "append_order_snapshots", "load_top_order_books", "run_hub_features",
         "land_orders_by_item", "export_ledger_csv", "first_transaction_load",
-        "stream_order_snapshots", "order_versions", "load_landing_folder", "sorted_order_books"}
+        "stream_order_snapshots", "order_versions", "load_hub_files",
+        "repair_ledger", "nightly_run", "load_landing_folder", "sorted_order_books"}
 
 
 def _entry_points() -> dict:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bourse import schemas
 from bourse.operators.orderbook import running_totals_within
 
 
@@ -65,6 +66,42 @@ def first_seen_batches(feed: DataFrame, order: tuple[str, ...] = ("fetched_at",
     return keyed.where(same).drop("_first")
 
 
+def merged_transactions(rows: DataFrame) -> DataFrame:
+    """One row per transaction id from rows that may each lack some values.
+
+    A value beats NULL. ``conflicts`` names the columns in which the rows of an id hold
+    different values, NULL if they agree; then the values of those columns mean nothing.
+    """
+    others = [c for c in schemas.LEDGER_COLUMNS if c != "transactionid"]
+    ends = rows.groupBy("transactionid").agg(
+        *[F.min(c).alias(f"_min_{c}") for c in others], *[F.max(c).alias(c) for c in others])
+    conflicts = F.concat_ws(", ", *[F.when(F.col(f"_min_{c}") != F.col(c), F.lit(c)) for c in others])
+    return ends.select(*schemas.LEDGER_COLUMNS, F.nullif(conflicts, F.lit("")).alias("conflicts"))
+
+
+def repaired_ledger(judged: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ledger with every transaction once, and the feed rows that cannot be used.
+
+    ``judged`` comes from :func:`bourse.sources.landed.judged_feed_rows`. Stored transactions keep
+    their values. Good rows of ids not stored yet are merged, late ids too. Left out, with the
+    reason, are rows with a value that does not parse, rows without an id, and all rows of a new id
+    that contradict each other.
+    """
+    good = judged.where("faults IS NULL AND transactionid IS NOT NULL")
+    unseen = unseen_transactions(good, ledger)
+    merged = merged_transactions(unseen)
+    repaired = ledger.select(*schemas.LEDGER_COLUMNS).dropDuplicates(["transactionid"]).unionByName(
+        merged.where("conflicts IS NULL").drop("conflicts"))
+    bad = judged.where("faults IS NOT NULL OR transactionid IS NULL").select(
+        "transactionid", "batch_id", F.coalesce(F.concat(F.lit("does not parse: "), "faults"),
+                                                F.lit("no transaction id")).alias("reason"), "received")
+    torn = unseen.join(merged.where("conflicts IS NOT NULL").select("transactionid", "conflicts"),
+                       "transactionid").select(
+        "transactionid", "batch_id", F.concat(F.lit("rows contradict each other: "), "conflicts")
+        .alias("reason"), "received")
+    return repaired, bad.unionByName(torn)
+
+
 def item_trade_summary(ledger: DataFrame) -> DataFrame:
     """Per item: units and value bought and sold, mean buy and sell prices and the
     realised margin, from the stored transactions.

@@ -489,6 +489,31 @@ def order_versions(spark, tables_dir, warehouse: str | None = None,
                                      run_id or new_run_id())
 
 
+def load_hub_files(spark, tables_dir, as_of=AS_OF, n: int = 100, warehouse: str | None = None
+                   ) -> DataFrame:
+    """The hub load from raw files, with damaged ones listed and set aside. ``tables_dir`` holds the
+    folders ``history`` and ``orders``, each with a folder ``type_id=<id>`` per item, and the table
+    of item names."""
+    return jobs.load_hub_files(spark, f"{tables_dir}/history", f"{tables_dir}/orders",
+                               _t(spark, tables_dir, "type_names"), _warehouse(spark, warehouse), as_of, n)
+
+
+def repair_ledger(spark, tables_dir, warehouse: str | None = None, run_id: str | None = None
+                  ) -> DataFrame:
+    """Rebuild the stored ledger from itself and the feed, with every transaction once."""
+    wh = _warehouse(spark, warehouse)
+    return jobs.repair_ledger(_t(spark, tables_dir, "wallet_feed"), wh.transactions,
+                              wh.rejected_transactions, run_id or new_run_id())
+
+
+def nightly_run(spark, tables_dir, as_of=AS_OF, station: int = STATION, warehouse: str | None = None,
+                run_id: str | None = None) -> DataFrame:
+    """The station job and the hub job in one warehouse, each with its own tables."""
+    return jobs.nightly_run(*[_t(spark, tables_dir, name) for name in (
+        "watch_list", "price_days", "market_snapshots", "book_pages", "wallet_feed", "type_names")],
+        _warehouse(spark, warehouse), as_of, station, run_id=run_id)
+
+
 def land_orders_by_item(spark, tables_dir, folder: str | None = None) -> DataFrame:
     """Land the usable order rows as JSON, one folder per item."""
     return jobs.land_orders_by_item(_orders(spark, tables_dir),

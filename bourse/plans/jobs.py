@@ -23,12 +23,14 @@ from bourse.operators import orderbook as ob
 from bourse.operators import snapshots
 from bourse.operators import universe as uni
 from bourse.plans import features as feat
+from bourse.session import materialize
 from bourse.sources import landed, sinks
 from bourse.sources.files import (
     cast_transaction_numbers,
     project_order_book,
     read_history_by_region,
     read_history_json,
+    read_item_documents,
     read_order_envelopes,
     read_orders_json,
     read_staged_csv,
@@ -71,10 +73,22 @@ class Warehouse:
     def hub_orders(self) -> str:
         return self.table("hub_orders")
 
+    @property
+    def hub_transactions(self) -> str:
+        return self.table("hub_transactions")
+
     @property
     def hub_features(self) -> str:
         return self.table("hub_features")
 
+    @property
+    def landed_files(self) -> str:
+        return self.table("landed_files")
+
+    @property
+    def rejected_transactions(self) -> str:
+        return self.table("rejected_transactions")
+
 
 def new_run_id() -> str:
     """A run id no earlier run has. Pass a run's own id again to restart that run."""
@@ -133,6 +147,21 @@ def sync_transactions(wallet_feed: DataFrame, table: str, run_id: str) -> DataFr
     return sinks.read_table(spark, table, schemas.LEDGER, only_load=run_id)
 
 
+def repair_ledger(wallet_feed: DataFrame, table: str, quarantine: str, run_id: str) -> DataFrame:
+    """Rebuild the stored ledger so that it holds every transaction once, with those that earlier
+    loads lost to rejected batches or late ids; returns the stored ledger.
+
+    The rows that cannot be used replace the table ``quarantine``, each with its reason. A second
+    run over the same feed changes nothing.
+    """
+    spark = wallet_feed.sparkSession
+    judged = materialize(landed.judged_feed_rows(wallet_feed))
+    repaired, unusable = led.repaired_ledger(judged, sinks.read_table(spark, table, schemas.LEDGER))
+    sinks.overwrite_table(unusable, quarantine, run_id)
+    sinks.overwrite_table(repaired, table, run_id, cluster_by=("transactionid",))
+    return sinks.read_table(spark, table, schemas.LEDGER)
+
+
 # --------------------------------------------------------------- the station job
 
 
@@ -219,18 +248,13 @@ def store_features(table: DataFrame, path: str, run_id: str) -> DataFrame:
 # ------------------------------------------------------------------- the hub job
 
 
-def load_top_order_books(price_days: DataFrame, book_pages: DataFrame, names: DataFrame,
-                         warehouse: Warehouse, as_of, n: int = 100, days: int = 30,
-                         run_id: str | None = None) -> DataFrame:
-    """The hub job's load: replace history, rank items by mean traded value over
-    ``days``, and replace the orders table with the fetched books of the top ``n``,
-    sorted by item and price. Returns the stored orders."""
-    spark = price_days.sparkSession
-    run_id = run_id or new_run_id()
-    history = landed.hub_history_rows(price_days)
+def store_hub_tables(history: DataFrame, pages: DataFrame, names: DataFrame, warehouse: Warehouse,
+                     as_of, n: int, days: int, run_id: str) -> DataFrame:
+    """Replace the hub's history, rank its items by mean traded value over ``days`` and replace the
+    orders by the books of the top ``n``, sorted by item and price. Returns the stored orders."""
+    spark = history.sparkSession
     stored = load_history_table(history, warehouse.hub_history, run_id, schemas.HUB_HISTORY)
     top = uni.top_liquid_items(stored, as_of, days, n).select("type_id")
-    pages = landed.page_orders(book_pages).withColumn("type_id", F.col("page_type_id"))
     book = uni.restrict_to_items(pages, top)
     named = book.drop("type_name").join(
         names.select(F.col("typeID").alias("type_id"), F.col("typeName").alias("type_name"))
@@ -241,6 +265,17 @@ def load_top_order_books(price_days: DataFrame, book_pages: DataFrame, names: Da
     return sinks.read_table(spark, warehouse.hub_orders, schemas.HUB_ORDERS)
 
 
+def load_top_order_books(price_days: DataFrame, book_pages: DataFrame, names: DataFrame,
+                         warehouse: Warehouse, as_of, n: int = 100, days: int = 30,
+                         run_id: str | None = None) -> DataFrame:
+    """The hub job's load: replace history, rank items by mean traded value over
+    ``days``, and replace the orders table with the fetched books of the top ``n``,
+    sorted by item and price. Returns the stored orders."""
+    pages = landed.page_orders(book_pages).withColumn("type_id", F.col("page_type_id"))
+    return store_hub_tables(landed.hub_history_rows(price_days), pages, names, warehouse, as_of, n,
+                            days, run_id or new_run_id())
+
+
 def load_hub_landing(spark: SparkSession, history_folder: str, region: int | str,
                      buy_folder: str, sell_folder: str, names: DataFrame,
                      warehouse: Warehouse, as_of, n: int = 100, days: int = 30,
@@ -248,19 +283,43 @@ def load_hub_landing(spark: SparkSession, history_folder: str, region: int | str
     """The hub job's load from raw landed files: history laid out as
     ``<history_folder>/<region>/<item id>.json`` and order envelopes in separate buy and
     sell folders. Replaces history and the orders table with the books of the ``days``
-    top ``n``, sorted by item and price; returns the stored orders."""
+    top ``n``, sorted by item and price; returns the stored orders. A damaged file stops it."""
+    return store_hub_tables(read_history_by_region(spark, history_folder, region),
+                            read_order_envelopes(spark, buy_folder, sell_folder), names, warehouse,
+                            as_of, n, days, run_id or new_run_id())
+
+
+def load_hub_files(spark: SparkSession, history_folder: str, orders_folder: str, names: DataFrame,
+                   warehouse: Warehouse, as_of, n: int = 100, days: int = 30,
+                   run_id: str | None = None) -> DataFrame:
+    """The hub job's load from raw files, with damaged ones set aside.
+
+    Both folders hold one folder ``type_id=<item id>`` per item, with any number of files. All files
+    are judged and the table ``landed_files`` names the damaged ones before history or orders are
+    replaced. A damaged file gives no rows and holds up no other. Returns, per kind of file and item,
+    the files, the damaged ones and the rows now stored.
+    """
     run_id = run_id or new_run_id()
-    history = read_history_by_region(spark, history_folder, region)
-    stored = load_history_table(history, warehouse.hub_history, run_id, schemas.HUB_HISTORY)
-    top = uni.top_liquid_items(stored, as_of, days, n).select("type_id")
-    book = uni.restrict_to_items(read_order_envelopes(spark, buy_folder, sell_folder), top)
-    named = book.drop("type_name").join(
-        names.select(F.col("typeID").alias("type_id"), F.col("typeName").alias("type_name"))
-        .join(top, "type_id", "left_semi"),
-        "type_id", "left")
-    sinks.overwrite_table(ob.sort_order_book(project_order_book(named)), warehouse.hub_orders,
-                          run_id)
-    return sinks.read_table(spark, warehouse.hub_orders, schemas.HUB_ORDERS)
+    history = read_item_documents(spark, history_folder, schemas.HISTORY_ENVELOPE)
+    orders = read_item_documents(spark, orders_folder, schemas.ORDER_ENVELOPE)
+    listed = (history.select(F.lit("history").alias("kind"), "type_id", "path", "damaged")
+              .unionByName(orders.select(F.lit("orders").alias("kind"), "type_id", "path", "damaged")))
+    sinks.overwrite_table(listed, warehouse.landed_files, run_id)
+    pages = landed.page_orders(orders.select("type_id", F.lit(None).cast("string").alias("side"),
+                                             F.col("file_modified").alias("fetched_at"), "items"))
+    store_hub_tables(landed.document_history_rows(history), pages.withColumn("type_id", F.col("page_type_id")),
+                     names, warehouse, as_of, n, days, run_id)
+
+    def stored(kind: str, table: str, schema: T.StructType) -> DataFrame:
+        rows = sinks.read_table(spark, table, schema).groupBy("type_id").agg(F.count("*").alias("rows_stored"))
+        return rows.withColumn("kind", F.lit(kind))
+
+    rows = stored("history", warehouse.hub_history, schemas.HUB_HISTORY).unionByName(
+        stored("orders", warehouse.hub_orders, schemas.HUB_ORDERS))
+    return (sinks.read_table(spark, warehouse.landed_files, schemas.LANDED_DOCUMENTS)
+            .groupBy("kind", "type_id")
+            .agg(F.count("*").alias("files"), F.count_if("damaged").alias("damaged_files"))
+            .join(rows, ["kind", "type_id"], "left").fillna(0, ["rows_stored"]))
 
 
 def run_hub_features(price_days: DataFrame, book_pages: DataFrame, names: DataFrame,
@@ -278,6 +337,44 @@ def run_hub_features(price_days: DataFrame, book_pages: DataFrame, names: DataFr
     return store_features(table, warehouse.hub_features, run_id)
 
 
+# -------------------------------------------------------------------- both jobs
+
+
+def nightly_run(watch_list: DataFrame, price_days: DataFrame, market_snapshots: DataFrame,
+                book_pages: DataFrame, wallet_feed: DataFrame, names: DataFrame, warehouse: Warehouse,
+                as_of, station: int = ob.DEFAULT_STATION, n: int = 100, fee: float = BROKER_FEE,
+                tax: float = SALES_TAX, run_id: str | None = None) -> DataFrame:
+    """The station job and the hub job in one warehouse, each with its own four tables.
+
+    The station job appends the transactions above its ledger's highest id, the hub job all that its
+    own ledger lacks. Returns the rows and items that each table holds afterwards.
+    """
+    run_id = run_id or new_run_id()
+    station_table = run_station_features(watch_list, price_days, market_snapshots, wallet_feed,
+                                         warehouse, as_of, station, run_id)
+    hub_table = run_hub_features(price_days, book_pages, names, warehouse, as_of, n, fee, tax, run_id)
+    sync_transactions(wallet_feed, warehouse.hub_transactions, run_id)
+
+    def held(job: str, name: str, table: DataFrame, item: str = "type_id") -> DataFrame:
+        return table.agg(F.count("*").alias("rows_stored"), F.countDistinct(item).alias("items")).select(
+            F.lit(job).alias("job"), F.lit(name).alias("table_name"), "rows_stored", "items")
+
+    def stored(path: str, schema: T.StructType) -> DataFrame:
+        return sinks.read_table(names.sparkSession, path, schema)
+
+    tables = [
+        held("station", "history", stored(warehouse.history, schemas.HISTORY)),
+        held("station", "orders", stored(warehouse.orders, schemas.ORDERS)),
+        held("station", "transactions", stored(warehouse.transactions, schemas.LEDGER), "typeid"),
+        held("station", "features", station_table),
+        held("hub", "history", stored(warehouse.hub_history, schemas.HUB_HISTORY)),
+        held("hub", "orders", stored(warehouse.hub_orders, schemas.HUB_ORDERS)),
+        held("hub", "transactions", stored(warehouse.hub_transactions, schemas.LEDGER), "typeid"),
+        held("hub", "features", hub_table),
+    ]
+    return landed.union_batches(tables)
+
+
 # ------------------------------------------------------------- landing and staging
 
 

@@ -126,6 +126,22 @@ LEDGER = T.StructType([
     T.StructField("transactionfor", T.StringType()),
 ])
 
+# Feed rows that a repair of the ledger could not use, as received, with the reason.
+FEED_QUARANTINE = T.StructType([
+    T.StructField("transactionid", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("received", T.StringType()),
+])
+
+# Landed files of the hub job and whether they could be read.
+LANDED_DOCUMENTS = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("type_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("damaged", T.BooleanType()),
+])
+
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
 ORDER_COLUMNS = [f.name for f in ORDERS.fields]
 HUB_ORDER_COLUMNS = [f.name for f in HUB_ORDERS.fields]

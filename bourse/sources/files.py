@@ -138,6 +138,24 @@ def read_order_envelopes(spark: SparkSession, buy_folder: str, sell_folder: str)
     return side(buy_folder).unionByName(side(sell_folder))
 
 
+def read_item_documents(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """One row per ``{"items": [...]}`` file in ``<folder>/type_id=<item id>/``.
+
+    Each file is judged whole. ``damaged`` marks one that is empty, cut off or without a list of
+    items; its ``items`` are NULL, and no other file is held up.
+    """
+    files = (spark.read.schema("value string, type_id long").option("wholetext", True)
+             .text(folder))
+    checked = T.StructType([*schema.fields, T.StructField("_corrupt_record", T.StringType())])
+    read = F.from_json("value", checked, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    parsed = files.select("type_id", F.col("_metadata.file_path").alias("path"),
+                          utc_naive("_metadata.file_modification_time").alias("file_modified"),
+                          read.alias("doc"))
+    whole = F.col("doc._corrupt_record").isNull() & F.col("doc.items").isNotNull()
+    return parsed.select("type_id", "path", "file_modified", (~whole).alias("damaged"),
+                         F.when(whole, F.col("doc.items")).alias("items"))
+
+
 def project_order_book(orders: DataFrame) -> DataFrame:
     """The hub order book's fixed twelve columns, with ``station_id`` for the station."""
     return orders.withColumnRenamed("location_id", "station_id").select(

@@ -82,6 +82,13 @@ def hub_history_rows(price_days: DataFrame) -> DataFrame:
     )
 
 
+def document_history_rows(documents: DataFrame) -> DataFrame:
+    """Typed daily history in the hub layout from ``type_id`` and the ``items`` of its files."""
+    days = documents.select("type_id", F.explode("items").alias("h")).select("type_id", "h.*")
+    typed = days.withColumns({"date": calendar_date("date"), "volume_isk": traded_value()})
+    return with_volume_split(typed).select(*[f.name for f in schemas.HUB_HISTORY.fields])
+
+
 def date_text_bounds(price_days: DataFrame, first: dt.date | None, last: dt.date | None
                      ) -> DataFrame:
     """Keep landed history rows whose ISO date text can fall in ``[first, last]``.
@@ -264,25 +271,46 @@ def lower_case_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
 
 
-def feed_with_checks(wallet_feed: DataFrame) -> DataFrame:
-    """The feed with typed columns and a ``bad`` flag per row.
+def _feed_casts() -> dict[str, str]:
+    """SQL of every typed feed column: whole numbers, plain decimals and times, after trimming."""
+    parsed = {c: whole_number_sql(c) for c in schemas.LEDGER_WHOLE_NUMBERS}
+    parsed.update({c: decimal_number_sql(c) for c in schemas.LEDGER_DECIMALS})
+    parsed.update({c: feed_time_sql(c) for c in schemas.LEDGER_TIMES})
+    return parsed
+
+
+def feed_with_checks(wallet_feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The feed with typed columns and a ``bad`` flag per row; columns in ``keep`` stay too.
 
     A value is bad when it is present but, after trimming, is not a whole number, not a
     plain decimal (``price``) or not a ``YYYY-MM-DD HH:MM:SS`` time.
     """
     feed = lower_case_columns(wallet_feed)
-    parsed = {c: whole_number_sql(c) for c in schemas.LEDGER_WHOLE_NUMBERS}
-    parsed.update({c: decimal_number_sql(c) for c in schemas.LEDGER_DECIMALS})
-    parsed.update({c: feed_time_sql(c) for c in schemas.LEDGER_TIMES})
+    parsed = _feed_casts()
     bad = " OR ".join(f"(`{c}` IS NOT NULL AND ({sql}) IS NULL)" for c, sql in parsed.items())
     return feed.selectExpr(
         *[f"{sql} AS `{c}`" for c, sql in parsed.items()],
         *[f"CAST(`{c}` AS string) AS `{c}`" for c in schemas.LEDGER_TEXT],
-        "batch_id", "fetched_at",
+        "batch_id", "fetched_at", *keep,
         f"{bad} AS bad",
     )
 
 
+def judged_feed_rows(wallet_feed: DataFrame) -> DataFrame:
+    """The feed row by row: typed columns, ``faults`` (names of the columns that do not parse,
+    NULL for a good row) and ``received``, the row as it came, as JSON."""
+    feed = lower_case_columns(wallet_feed)
+    parsed = _feed_casts()
+    faults = ", ".join(f"CASE WHEN `{c}` IS NOT NULL AND ({sql}) IS NULL THEN '{c}' END"
+                       for c, sql in parsed.items())
+    return feed.selectExpr(
+        *[f"{sql} AS `{c}`" for c, sql in parsed.items()],
+        *[f"CAST(`{c}` AS string) AS `{c}`" for c in schemas.LEDGER_TEXT],
+        "batch_id", f"nullif(concat_ws(', ', {faults}), '') AS faults",
+        "to_json(struct(*)) AS received",
+    )
+
+
 def rejected_feed_batches(wallet_feed: DataFrame) -> DataFrame:
     """Feed batches holding a value that does not parse: all rows and the bad ones."""
     checked = feed_with_checks(wallet_feed)

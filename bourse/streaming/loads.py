@@ -1,10 +1,13 @@
 """Streaming forms of the two appending loads.
 
-Both read landed files as a file stream and append each micro-batch as its own load of
-the stored table (see :mod:`bourse.sources.sinks`), named by the stream and the batch id. The stream's
-checkpoint records which files were taken and which batches committed, and a batch that
-is run again after a failure finds its load already committed and writes nothing, so a
-restart never appends a row twice.
+Both read landed files as a file stream and bring a stored table up to date with every micro-batch.
+What a micro-batch changes follows from the tables, not from the stream's own progress: every row is
+stored with the input file that brought it. A restart, a replay with a new progress folder and input
+that arrives again therefore add nothing.
+
+A landed order file, or a batch of the feed, is judged whole even if its rows arrive in several input
+files. If a late part shows that stored rows must go, the table is replaced by one without them. That
+writes the whole table, but only then.
 """
 
 from __future__ import annotations
@@ -12,12 +15,19 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bourse import schemas
 from bourse.operators import ledger as led
 from bourse.sources import landed, sinks
 
+#: The input file that brought a row.
+SOURCE = ["source_file", "source_modified"]
+_SOURCE_FIELDS = [T.StructField("source_file", T.StringType()),
+                  T.StructField("source_modified", T.TimestampType())]
+
 
 def _load_id(checkpoint: str, epoch_id: int) -> str:
     """Named by the stream's progress folder too: another folder counts from 0 again."""
@@ -27,12 +37,35 @@ def _load_id(checkpoint: str, epoch_id: int) -> str:
 
 def _source(spark: SparkSession, folder: str, pattern: str, max_files: int | None
             ) -> DataFrame:
-    """Parquet files landing in ``folder`` whose names match the glob ``pattern``."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Rows of the Parquet files in ``folder`` that match the glob ``pattern``, with their file. A
+    match can also be a folder of files."""
+    path = f"{folder.rstrip('/')}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path).select("*", F.col("_metadata.file_path").alias(SOURCE[0]),
+                                       F.col("_metadata.file_modification_time").alias(SOURCE[1]))
+
+
+def _not_taken(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of input files that brought no stored row yet."""
+    # The bounds let the Parquet reader skip what other files brought.
+    first, last = rows.agg(F.min(SOURCE[1]), F.max(SOURCE[1])).first()
+    taken = stored.where(F.col(SOURCE[1]).between(F.lit(first), F.lit(last))).select(*SOURCE).distinct()
+    return rows.join(taken, SOURCE, "left_anti")
+
+
+def _start(stream: DataFrame, load, checkpoint: str, available_now: bool) -> StreamingQuery:
+    def kept(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            if not rows.isEmpty():
+                load(rows, _load_id(checkpoint, epoch_id))
+        finally:
+            rows.unpersist()
+
+    writer = stream.writeStream.foreachBatch(kept).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def stream_order_snapshots(spark: SparkSession, folder: str, orders_table: str,
@@ -41,20 +74,29 @@ def stream_order_snapshots(spark: SparkSession, folder: str, orders_table: str,
                            available_now: bool = True) -> StreamingQuery:
     """Stream landed order snapshot rows into the stored orders table.
 
-    Each landed file's rows arrive in one micro-batch, so a file is judged whole: a file
-    with any unusable row is skipped, the others are flattened and appended.
+    A landed file with any unusable row gives no rows, also if that row arrives later than the
+    others. Its name and time stand in the table ``<orders_table>_rejected``.
     """
-    def load(batch: DataFrame, epoch_id: int) -> None:
-        load_id = _load_id(checkpoint, epoch_id)
-        if sinks.load_exists(batch.sparkSession, orders_table, load_id):
-            return
-        usable = landed.usable_order_rows(batch).select(*schemas.ORDER_COLUMNS)
-        sinks.append_table(usable, orders_table, load_id)
-
-    writer = (_source(spark, folder, pattern, max_files).writeStream
-              .foreachBatch(load).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    rejected_table = f"{orders_table.rstrip('/')}_rejected"
+
+    def load(rows: DataFrame, load_id: str) -> None:
+        session = rows.sparkSession
+        key = T.StructType([rows.schema[c] for c in landed.FILE_KEY])
+        stored = sinks.read_table(session, orders_table, T.StructType(
+            [*schemas.ORDERS.fields, *key.fields, *_SOURCE_FIELDS]))
+        fresh = _not_taken(rows, stored)
+        unusable = fresh.where(landed.unusable_order_row()).select(*landed.FILE_KEY).distinct()
+        sinks.append_table(unusable, rejected_table, load_id)
+        rejected = sinks.read_table(session, rejected_table, key)
+        usable = landed.flatten_orders(fresh.join(rejected, landed.FILE_KEY, "left_anti"),
+                                       with_recorded=True, keep=(*landed.FILE_KEY, *SOURCE))
+        if stored.join(unusable, landed.FILE_KEY, "left_semi").isEmpty():
+            sinks.append_table(usable, orders_table, load_id)
+        else:
+            remaining = stored.join(unusable, landed.FILE_KEY, "left_anti")
+            sinks.overwrite_table(remaining.unionByName(usable), orders_table, load_id)
+
+    return _start(_source(spark, folder, pattern, max_files), load, checkpoint, available_now)
 
 
 def stream_transaction_sync(spark: SparkSession, folder: str, ledger_table: str,
@@ -63,30 +105,48 @@ def stream_transaction_sync(spark: SparkSession, folder: str, ledger_table: str,
                             available_now: bool = True) -> StreamingQuery:
     """Stream wallet feed batches into the ledger, appending unseen transactions once.
 
-    Within a micro-batch, batches with a bad number are rejected whole and each
-    transaction id is kept only from the earliest feed batch carrying it (by fetch time,
-    then batch id); ids already in the ledger, including those appended by earlier
-    micro-batches, are dropped.
+    A feed batch with a bad number is rejected whole, and a transaction comes from the earliest
+    accepted batch that carries it (by fetch time, then batch id), whatever the order in which their
+    rows arrive. The rows received so far stand in the table ``<ledger_table>_received``; each
+    micro-batch settles the transactions that it touches anew. Transactions that other loads stored
+    are never changed. :func:`streamed_transactions` reads what the stream added.
     """
-    def load(batch: DataFrame, epoch_id: int) -> None:
-        load_id = _load_id(checkpoint, epoch_id)
-        session = batch.sparkSession
-        if sinks.load_exists(session, ledger_table, load_id):
-            return
-        rows = batch.persist()
-        try:
-            feed = led.first_seen_batches(landed.parsed_feed(rows, keep_batch=True))
-            before = sinks.read_table(session, ledger_table, schemas.LEDGER,
-                                      exclude_load=load_id)
-            new = led.unseen_transactions(feed, before).select(*schemas.LEDGER_COLUMNS)
-            sinks.append_table(new, ledger_table, load_id)
-        finally:
-            rows.unpersist()
-
-    writer = (_source(spark, folder, pattern, max_files).writeStream
-              .foreachBatch(load).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    received_table = f"{ledger_table.rstrip('/')}_received"
+
+    def load(rows: DataFrame, load_id: str) -> None:
+        session = rows.sparkSession
+        arrived = landed.feed_with_checks(rows, keep=tuple(SOURCE))
+        before = sinks.read_table(session, received_table, arrived.schema)
+        sinks.append_table(_not_taken(arrived, before), received_table, load_id)
+        received = sinks.read_table(session, received_table, arrived.schema)
+        rejected = received.where("bad").select("batch_id").distinct()
+        # A batch found to be bad also gives up what its earlier parts had brought.
+        lost = received.join(arrived.where("bad").select("batch_id"), "batch_id", "left_semi")
+        touched = arrived.select("transactionid").union(lost.select("transactionid")).distinct()
+        accepted = received.join(touched, "transactionid", "left_semi").join(
+            rejected, "batch_id", "left_anti")
+
+        ledger = sinks.read_table(session, ledger_table, STREAMED_LEDGER)
+        others, streamed = ledger.where("batch_id IS NULL"), ledger.where("batch_id IS NOT NULL")
+        due = led.unseen_transactions(led.first_seen_batches(accepted), others).select(*ledger.columns)
+        held = streamed.join(touched, "transactionid", "left_semi")
+        if held.exceptAll(due).isEmpty():
+            sinks.append_table(due.exceptAll(held), ledger_table, load_id)
+        else:
+            rest = others.unionByName(streamed.join(touched, "transactionid", "left_anti"))
+            sinks.overwrite_table(rest.unionByName(due), ledger_table, load_id)
+
+    return _start(_source(spark, folder, pattern, max_files), load, checkpoint, available_now)
+
+
+#: The ledger with the feed batch of streamed rows; NULL for rows of other loads.
+STREAMED_LEDGER = T.StructType([*schemas.LEDGER.fields, T.StructField("batch_id", T.LongType())])
+
+
+def streamed_transactions(spark: SparkSession, ledger_table: str) -> DataFrame:
+    """The ledger's rows that the transaction stream added."""
+    return (sinks.read_table(spark, ledger_table, STREAMED_LEDGER).where("batch_id IS NOT NULL")
+            .select(*schemas.LEDGER_COLUMNS))
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:

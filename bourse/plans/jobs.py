@@ -241,8 +241,8 @@ def run_station_features(watch_list: DataFrame, price_days: DataFrame,
 
 def store_features(table: DataFrame, path: str, run_id: str) -> DataFrame:
     """Replace a stored feature table, keyed by ``type_id``; returns the stored table."""
-    version = sinks.overwrite_table(table, path, run_id)
-    return table.sparkSession.read.parquet(sinks.load_path(path, version)).select(*table.columns)
+    sinks.overwrite_table(table, path, run_id)
+    return sinks.read_table(table.sparkSession, path, table.schema)
 
 
 # ------------------------------------------------------------------- the hub job
@@ -398,7 +398,9 @@ def read_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
 def export_ledger_csv(ledger: DataFrame, folder: str) -> DataFrame:
     """Stage the ledger as CSV with a header and read it back with the ledger schema."""
     sinks.write_csv(ledger.select(*schemas.LEDGER_COLUMNS), folder)
-    return read_staged_csv(ledger.sparkSession, folder, schemas.LEDGER)
+    line_ends = F.concat_ws("", *schemas.LEDGER_TEXT).rlike("[\r\n]")
+    return read_staged_csv(ledger.sparkSession, folder, schemas.LEDGER,
+                           multi_line=not ledger.where(line_ends).isEmpty())
 
 
 def first_transaction_load(wallet_feed: DataFrame, table: str, run_id: str) -> DataFrame:

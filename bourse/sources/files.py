@@ -191,14 +191,16 @@ def cast_transaction_numbers(df: DataFrame) -> DataFrame:
 _EMPTY_TEXT = "\u0000"
 
 
-def read_staged_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_staged_csv(spark: SparkSession, path: str, schema: T.StructType,
+                    multi_line: bool = True) -> DataFrame:
     """Read a staged CSV export with a header and an explicit schema.
 
     An empty field is NULL and a quoted empty field ``""`` is the empty string; blanks
-    around text are kept.
+    around text are kept. Quoted text may hold line ends; if there are none,
+    ``multi_line=False`` lets Spark split large files over tasks.
     """
     df = (spark.read.schema(schema)
-          .option("header", True).option("escape", '"').option("multiLine", True)
+          .option("header", True).option("escape", '"').option("multiLine", multi_line)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("emptyValue", _EMPTY_TEXT)
           .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
@@ -211,13 +213,15 @@ def read_staged_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     ])
 
 
-def read_item_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read an item list CSV whose header may have blanks after the commas.
+def read_item_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                  multi_line: bool = True) -> DataFrame:
+    """Read an item list CSV whose header may have blanks after the commas. Without line ends in
+    quoted text, ``multi_line=False`` lets Spark split large files over tasks.
 
     Header names are trimmed and values are not; the columns are cast to ``schema`` by name.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", True).csv(path))
+           .option("multiLine", multi_line).csv(path))
     df = raw.toDF(*[c.strip() for c in raw.columns])
     if schema is None:
         return df

@@ -1,17 +1,13 @@
 """Stored tables and file sinks.
 
-A stored table is a Parquet folder with one ``load=<id>`` sub-folder per write. An append
-adds a load; a replacement adds a load and marks it current, so readers see only that
-one and nothing is deleted. A replacement is always written, as a new version. An append
-is committed as a unit and never written twice: a job restarted with the same load id
-skips appends it has already committed instead of repeating them.
+A stored table is a folder of partitioned Parquet, ``version=<n>/load=<id>/``. An append adds a load
+to the newest version; a replacement starts the next version, and readers take the newest one.
+Nothing is deleted. A job restarted with the same load id skips the appends it has already made
+instead of repeating them.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,87 +15,50 @@ from pyspark.sql import types as T
 LOAD_COLUMN = "load"
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, on any file system Spark can reach."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(found.getPath()) for found in fs.globStatus(path) or []]
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
 
+def newest_version(spark: SparkSession, table: str) -> int | None:
+    """The number of the version that readers see; None for a table never written.
 
-def load_path(table: str, load_id: str) -> str:
-    return f"{table.rstrip('/')}/{LOAD_COLUMN}={load_id}"
+    A version counts once its first write committed, which leaves a ``_SUCCESS`` marker.
+    """
+    committed = _matches(spark, f"{table.rstrip('/')}/version=*/{LOAD_COLUMN}=*/_SUCCESS")
+    return max((int(path.split("/version=")[-1].split("/")[0]) for path in committed), default=None)
 
 
 def load_exists(spark: SparkSession, table: str, load_id: str) -> bool:
-    """Whether the table already holds a committed load with this id.
+    """Whether any version of the table already holds a committed load with this id.
 
-    A load counts once its write committed, which leaves a ``_SUCCESS`` marker in its
-    folder. A folder without the marker is an interrupted write and raises, so it is
-    never mistaken for a complete load.
+    A load folder without the marker is an interrupted write and raises, so it is never
+    mistaken for a complete load.
     """
-    folder = load_path(table, load_id)
-    if path_exists(spark, f"{folder}/_SUCCESS"):
-        return True
-    if path_exists(spark, folder):
-        raise RuntimeError(f"load {load_id!r} of {table} was left incomplete by an "
-                           f"interrupted write; remove {folder} to run it again")
-    return False
-
-
-def with_load(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(LOAD_COLUMN, T.StringType())])
-
-
-WRITE_LOG = "_loads"
-
-
-def _log_entries(spark: SparkSession, table: str) -> list[tuple[str, str]]:
-    """The table's committed writes in order, as (kind, load id)."""
-    fs, p = _fs_path(spark, f"{table.rstrip('/')}/{WRITE_LOG}")
-    if not fs.exists(p):
-        return []
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p))
-    return [tuple(n.split("-", 2)[1:]) for n in names]
-
-
-def _log_write(spark: SparkSession, table: str, kind: str, load_id: str) -> None:
-    fs, p = _fs_path(spark, f"{table.rstrip('/')}/{WRITE_LOG}/"
-                            f"{time.time_ns():020d}-{kind}-{load_id}")
-    fs.create(p, False).close()
-
-
-def visible_loads(spark: SparkSession, table: str) -> list[str] | None:
-    """Loads a reader sees: the last replacement and the appends after it; None when the
-    table was never replaced, so every load counts."""
-    entries = _log_entries(spark, table)
-    last = max((i for i, (kind, _) in enumerate(entries) if kind == "replace"), default=None)
-    if last is None:
-        return None
-    return [entries[last][1]] + [lid for kind, lid in entries[last + 1:] if kind == "append"]
+    folders = _matches(spark, f"{table.rstrip('/')}/version=*/{LOAD_COLUMN}={load_id}")
+    for folder in folders:
+        if not _matches(spark, f"{folder}/_SUCCESS"):
+            raise RuntimeError(f"load {load_id!r} of {table} was left incomplete by an "
+                               f"interrupted write; remove {folder} to run it again")
+    return bool(folders)
 
 
 def read_table(spark: SparkSession, table: str, schema: T.StructType,
                exclude_load: str | None = None, only_load: str | None = None,
                keep_load: bool = False) -> DataFrame:
-    """Scan a stored table with its schema; a missing table reads as empty.
+    """Scan the newest version of a stored table with its schema; a missing table reads as empty.
 
-    After a replacement only the replacing load and later appends are read.
     ``exclude_load`` leaves out one load (a job's own, so a restart sees the table as it
-    stood before the job), ``only_load`` keeps just one. All of these prune partitions.
+    stood before the job), ``only_load`` keeps just one. Both prune partitions.
     """
-    full = with_load(schema)
-    if path_exists(spark, table):
-        df = spark.read.schema(full).parquet(table)
-        visible = visible_loads(spark, table) if only_load is None else None
-        if visible is not None:
-            df = df.where(F.col(LOAD_COLUMN).isin(visible))
-    else:
+    full = T.StructType([*schema.fields, T.StructField(LOAD_COLUMN, T.StringType())])
+    version = newest_version(spark, table)
+    if version is None:
         df = spark.createDataFrame([], full)
+    else:
+        df = spark.read.schema(full).parquet(f"{table.rstrip('/')}/version={version}")
     if exclude_load is not None:
         df = df.where(F.col(LOAD_COLUMN) != F.lit(exclude_load))
     if only_load is not None:
@@ -108,26 +67,27 @@ def read_table(spark: SparkSession, table: str, schema: T.StructType,
     return df.select(*names)
 
 
+def _write(df: DataFrame, table: str, version: int, load_id: str) -> None:
+    df.write.mode("errorifexists").parquet(
+        f"{table.rstrip('/')}/version={version}/{LOAD_COLUMN}={load_id}")
+
+
 def overwrite_table(df: DataFrame, table: str, load_id: str,
-                    cluster_by: tuple[str, ...] = ()) -> str:
-    """Replace the stored table's content with ``df``; returns the id of the new version.
+                    cluster_by: tuple[str, ...] = ()) -> None:
+    """Replace the stored table's content with ``df``, as a new version.
 
-    The rows are always written, as a load named ``load_id`` and a unique ending, and the
-    table's write log makes it the base that readers start from. Earlier loads are not
-    deleted, just no longer read, so repeating a replacement is safe.
+    The rows are always written, and earlier versions are just no longer read, so repeating a
+    replacement is safe and ``df`` may read the table it replaces.
 
     With ``cluster_by`` the rows are range-partitioned and sorted on those columns, so
     each file covers a narrow range of them and a filter on the first one (history by
     ``date``) skips whole files and row groups by their statistics.
     """
-    spark = df.sparkSession
-    version = f"{load_id}.{uuid.uuid4().hex[:12]}"
     out = df
     if cluster_by:
         out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-    out.write.mode("errorifexists").parquet(load_path(table, version))
-    _log_write(spark, table, "replace", version)
-    return version
+    newest = newest_version(df.sparkSession, table)
+    _write(out, table, 0 if newest is None else newest + 1, load_id)
 
 
 def append_table(df: DataFrame, table: str, load_id: str) -> bool:
@@ -135,14 +95,10 @@ def append_table(df: DataFrame, table: str, load_id: str) -> bool:
 
     Returns False, writing nothing, when that load is already committed.
     """
-    spark = df.sparkSession
-    done = load_exists(spark, table, load_id)
-    if not done:
-        # Each load is its own folder and its own committed write.
-        df.write.mode("errorifexists").parquet(load_path(table, load_id))
-    if ("append", load_id) not in _log_entries(spark, table):
-        _log_write(spark, table, "append", load_id)
-    return not done
+    if load_exists(df.sparkSession, table, load_id):
+        return False
+    _write(df, table, newest_version(df.sparkSession, table) or 0, load_id)
+    return True
 
 
 def write_json_by_item(df: DataFrame, folder: str, key: str = "type_id",

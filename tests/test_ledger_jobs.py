@@ -122,8 +122,8 @@ def test_interrupted_load_is_not_taken_for_a_complete_one(spark, tmp_folder):
     table = f"{tmp_folder}/ledger"
     sinks.overwrite_table(ledger_rows(spark, [100]), table, "earlier")
     # A load folder without its commit marker, as an interrupted write leaves it.
-    ledger_rows(spark, [101]).write.parquet(f"{table}/load=run-1")
-    os.remove(f"{table}/load=run-1/_SUCCESS")
+    ledger_rows(spark, [101]).write.parquet(f"{table}/version=0/load=run-1")
+    os.remove(f"{table}/version=0/load=run-1/_SUCCESS")
     with pytest.raises(RuntimeError, match="incomplete"):
         jobs.sync_transactions(feed_rows(spark, [101]), table, "run-1")
 
@@ -175,7 +175,7 @@ def test_replacing_a_table_keeps_earlier_loads_on_disk_but_out_of_reads(spark, t
     replaced = jobs.load_history_table(history_df(spark).where("type_id = 34"), table, "run-2")
     assert {r.type_id for r in replaced.collect()} == {34}
     assert {r.type_id for r in sinks.read_table(spark, table, schemas.HISTORY).collect()} == {34}
-    assert any(name.startswith("load=run-1") for name in os.listdir(table))
+    assert os.listdir(f"{table}/version=0") == ["load=run-1"]
     # A restart of the latest run reads the same table.
     again = jobs.load_history_table(history_df(spark).where("type_id = 34"), table, "run-2")
     assert again.count() == replaced.count()

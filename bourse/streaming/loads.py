@@ -39,7 +39,8 @@ def _source(spark: SparkSession, folder: str, pattern: str, max_files: int | Non
             ) -> DataFrame:
     """Rows of the Parquet files in ``folder`` that match the glob ``pattern``, with their file. A
     match can also be a folder of files."""
-    path = f"{folder.rstrip('/')}/{pattern}"
+    # In braces even a plain name is a glob, and Spark streams a single file by a glob only.
+    path = f"{folder.rstrip('/')}/{{{pattern}}}"
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -34,9 +34,8 @@ from bourse.llm.words import shingles, sums, word_hashes
 
 WORDS = 5
 PERCENT = 80
-#: At most this many shingles are told apart as common ones, the most frequent.
-COMMON = 100_000
-COMMON_FROM = 10
+#: Shingles are ordered by how common they are, which is kept for ranges of 2 ** RANGE_BITS hashes.
+RANGE_BITS = 42
 #: Sets compared with one other in a task at a time.
 BRANCH = 500
 #: 64-bit words in the sketch of a set.
@@ -149,16 +148,26 @@ def _shingles(chosen, with_set: bool):
     return find
 
 
-def _prefix(common: np.ndarray):
-    """The start of a set in the global order: rare shingles by hash, then ``common`` in its order."""
-    rank = np.argsort(common)
-    known = common[rank]
+def commonness(counts: DataFrame) -> np.ndarray:
+    """For each range of hashes, how often its most common shingle occurs, as a rounded logarithm.
+
+    ``counts`` has a row (shingle, count) for each shingle. However many there are, the table has
+    2 ** (64 - RANGE_BITS) bytes. A shingle is never taken for a rarer one than it is.
+    """
+    levels = (counts.where("count > 1")
+              .groupBy(F.expr(f"cast(shiftrightunsigned(shingle, {RANGE_BITS}) AS int)").alias("at"))
+              .agg(F.max("count").alias("most"))
+              .select("at", F.round(4 * F.log2("most")).cast("int").alias("level")).toArrow())
+    table = np.zeros(1 << (64 - RANGE_BITS), np.uint8)
+    table[levels["at"].to_numpy()] = levels["level"].to_numpy()
+    return table
 
+
+def _prefix(common: np.ndarray):
+    """The start of a set in the global order: by commonness, then by hash."""
     def pick(items: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(known, items)
-        often = np.take(known, at, mode="clip") == items if len(known) else at < 0
-        last = common[np.sort(rank[at[often]])]
-        return np.concatenate((items[~often], last))[:may_miss(len(items)) + 1]
+        levels = common[items >> np.uint64(RANGE_BITS)]
+        return items[np.argsort(levels, kind="stable")[:may_miss(len(items)) + 1]]
     return pick
 
 
@@ -285,10 +294,7 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
                    "whole-sets")
 
     counts = whole.mapInArrow(_shingles(lambda s: s, False), "shingle long").groupBy("shingle").count()
-    often = (counts.where(F.col("count") >= COMMON_FROM).orderBy(F.desc("count"), "shingle")
-             .limit(COMMON).select("shingle").collect())
-    common = np.array([r["shingle"] for r in reversed(often)], np.int64).view(np.uint64)
-    prefixes = stored(whole.mapInArrow(_shingles(_prefix(common), True),
+    prefixes = stored(whole.mapInArrow(_shingles(_prefix(commonness(counts)), True),
                                        "shingle long, set_id long, size long"), "prefixes")
     links, groups = _first_links(prefixes, whole)
 
@@ -323,4 +329,6 @@ def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     stay = (label_near_copies(docs, id_column, text_column).where("stays")
             .select(F.col("doc").alias("_doc")).distinct())
     keyed = docs.withColumn("_doc", F.xxhash64(F.col(id_column), F.col(text_column)))
-    return keyed.join(stay, "_doc", "left_semi").dropDuplicates(["_doc"]).select(*docs.columns)
+    # Rows are repeats only if their ids are equal too: among very many rows, hashes may meet.
+    return (keyed.join(stay, "_doc", "left_semi").dropDuplicates(["_doc", id_column])
+            .select(*docs.columns))

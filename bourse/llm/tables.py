@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -29,13 +29,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-@F.pandas_udf(BinaryType())
-def packed(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(BinaryType())
+def packed(texts: pa.Array) -> pa.Array:
     """Compressed texts, for joins that send every text to another task. Nulls stay null."""
     import zstandard
 
     compress = zstandard.ZstdCompressor(level=3).compress
-    return texts.map(lambda t: compress(t.encode()) if isinstance(t, str) else None)
+    return pa.array([None if t is None else compress(t) for t in map(_as_bytes, texts)], pa.binary())
+
+
+def _as_bytes(text: pa.StringScalar) -> pa.Buffer | None:
+    return text.as_buffer() if text.is_valid else None
 
 
 def unpacked(text: bytes | None) -> str | None:

@@ -119,8 +119,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, size: int
 
         def pieces() -> Iterator[tuple]:
             for batch in batches:
-                for doc, text in zip(batch.column(0), batch.column(1)):
-                    yield from packer.add(doc.as_py(), encoder.encode(text.as_py()) + end)
+                texts = (text.as_py() for text in batch.column(1))
+                for doc, ids in zip(batch.column(0), encoder.encode_many(texts)):
+                    yield from packer.add(doc.as_py(), ids + end)
             yield from packer.pack()
 
         rows: list[tuple] = []

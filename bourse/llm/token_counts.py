@@ -22,8 +22,8 @@ def length_histogram(docs: DataFrame, tokenizer_path: str, text_column: str = "t
 
     @F.pandas_udf("long")
     def encoded_length(texts: pd.Series) -> pd.Series:
-        encode = library_encoder(vocabulary, blanks=True).encode
-        return pd.Series([len(encode(t)) // 4 for t in texts], dtype="int64")
+        ids = library_encoder(vocabulary, blanks=True).encode_many(texts)
+        return pd.Series([len(i) // 4 for i in ids], dtype="int64")
 
     return (docs.select(encoded_length(text_column).alias("n_tokens")).groupBy("n_tokens")
             .agg(F.count("*").alias("documents")))

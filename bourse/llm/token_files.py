@@ -104,8 +104,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = library_encoder(vocabulary, blanks=True), to_bytes([end_id])
-        rows = ((key.as_py(), encoder.encode(text.as_py()) + end)
-                for batch in batches for key, text in zip(batch.column(0), batch.column(1)))
+        rows = ((key.as_py(), ids + end) for batch in batches for key, ids in zip(
+            batch.column(0), encoder.encode_many(text.as_py() for text in batch.column(1))))
         first = next(rows, None)
         if first is not None:
             path = f"{folder}/{uuid.uuid4().hex}.tokens.zst"

@@ -3,8 +3,7 @@
 Tokenizers split a text before they merge, and a split always falls before a blank or line end
 that another kind of character follows. Text between such places is therefore encoded on its own,
 once, and looked up from then on. A chunk that is a word with punctuation after it is put together
-from these two, which are shared by many chunks. Each Python worker keeps at most ``CACHED`` chunks
-and as many parts.
+from these two, which are shared by many chunks. What a Python worker keeps is bounded by its size.
 
 Ids are held as bytes: little-endian unsigned 32-bit numbers, one after the other.
 """
@@ -13,18 +12,22 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
-from itertools import filterfalse
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 
-CACHED = 1_000_000
+#: What a worker keeps, in characters of chunks; an entry counts as ``ENTRY`` more.
+CACHED = 70_000_000
+ENTRY = 64
+#: Texts whose new chunks are learnt together.
+TOGETHER = 250
 _BEFORE_WORD = re.compile(r" (?=\S)")
 #: Finds chunks that are not one word after a blank or line end: white space is next to it.
 _LONE_SPACE = re.compile(r"\n?(?:\s|$)").match
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-#: A word of Latin-1 letters, with its blank, and the ASCII digits and punctuation after it.
-_WORD_AND_REST = re.compile(rf"( ?[{_LETTERS}]+)([!-@\[-`{{-~]+)").fullmatch
+#: A word of Latin-1 letters and the ASCII digits and punctuation after it.
+_WORD_AND_REST = re.compile(rf"([{_LETTERS}]+)([!-@\[-`{{-~]+)").fullmatch
 _WORD = re.compile(rf" ?[{_LETTERS}]+").fullmatch
 
 
@@ -41,41 +44,53 @@ class ChunkEncoder:
 
     def __init__(self, encode_all: Callable[[list[str]], list[bytes]], blanks: bool = True):
         self.encode_all, self.blanks = encode_all, blanks
-        self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def _learn(self, chunks: list[str]) -> None:
-        new = [c for c in set(chunks) if c not in self.known]
-        if len(self.known) + len(new) > CACHED:
-            self.known.clear()
-            new = list(set(chunks))
-        texts = [" " + c if c[:1] != "\n" else c for c in new] if self.blanks else new
-        split = [m.groups() if (m := _WORD_AND_REST(t)) else (t,) for t in texts]
-        parts = {p for of_chunk in split for p in of_chunk}
-        if len(self.parts) + len(parts) > CACHED:
-            self.parts.clear()
-        unseen = [p for p in parts if p not in self.parts]
-        self.parts.update(zip(unseen, self.encode_all(unseen)))
-        ids_of = self.parts.__getitem__
-        self.known.update((c, b"".join(map(ids_of, of_chunk))) for c, of_chunk in zip(new, split))
-
-    def _joined(self, chunks: list[str]) -> bytes:
-        try:
-            return b"".join(map(self.known.__getitem__, chunks))
-        except KeyError:
-            self._learn(chunks)
-            return b"".join(map(self.known.__getitem__, chunks))
+        self._forget()
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text; none for a null or empty one."""
-        if not text:
-            return b""
+    def _forget(self) -> None:
+        #: The ids of chunks after a blank, of what follows a word, and of what starts a text.
+        self.known: dict[str, bytes] = {}
+        self.rests: dict[str, bytes] = {}
+        self.starts: dict[str, bytes] = {}
+        self.held = 0
+
+    def _add(self, to: dict[str, bytes], chunks: set[str], before: str = "") -> None:
+        new = [c for c in chunks if c not in to]
+        to.update(zip(new, self.encode_all([before + c if c[:1] != "\n" else c for c in new])))
+        self.held += sum(map(len, new)) + ENTRY * len(new)
+
+    def _learn(self, starts: set[str], chunks: set[str]) -> None:
+        if self.held > CACHED:
+            self._forget()
+        blank = " " if self.blanks else ""
+        split = {c: m.groups() for c in chunks if c not in self.known and (m := _WORD_AND_REST(c))}
+        self._add(self.starts, starts)
+        self._add(self.known, (chunks - split.keys()).union(word for word, _ in split.values()), blank)
+        self._add(self.rests, {rest for _, rest in split.values()})
+        self.known.update((c, self.known[word] + self.rests[rest]) for c, (word, rest) in split.items())
+        self.held += sum(map(len, split)) + ENTRY * len(split)
+
+    def _split(self, text: str) -> tuple[str, list[str]]:
+        """The start of a text and the chunks after its blanks."""
         if not self.blanks:
-            return self._joined(text.replace("\n", " ").split(" "))
+            return "", text.replace("\n", " ").split(" ")
         start, *chunks = text.replace("\n", " \n").split(" ")
         if any(map(_LONE_SPACE, filterfalse(self.known.__contains__, chunks))):
             start, *chunks = _BEFORE_WORD.split(text)
-        return (self.encode_all([start])[0] if start else b"") + self._joined(chunks)
+        return start, chunks
+
+    def encode_many(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of whole texts, in their order; none for a null or empty one."""
+        texts = iter(texts)
+        while some := list(islice(texts, TOGETHER)):
+            split = [self._split(t) if t else ("", []) for t in some]
+            self._learn({start for start, _ in split if start}, set(chain.from_iterable(c for _, c in split)))
+            for start, chunks in split:
+                ids = b"".join(map(self.known.__getitem__, chunks))
+                yield self.starts[start] + ids if start else ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of one whole text."""
+        return next(self.encode_many([text]))
 
 
 _LOADED: dict[int, ChunkEncoder] = {}

@@ -130,7 +130,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_column: str = "doc_id"
         bpe = codec(ranks)
         for batch in batches:
             for rows in _slices(batch):
-                ids = [bpe.encode(t) for t in rows.column(1).to_pylist()]
+                ids = [np.frombuffer(i, "<u4") for i in bpe.chunks.encode_many(rows.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([rows.column(0), _lists(ids)],
                                                  [id_column, "token_ids"])
 
@@ -151,7 +151,7 @@ def encoding_digests(docs: DataFrame, ranks_path: str, id_column: str = "doc_id"
         for batch in batches:
             rows = []
             for cell in batch.column(0):
-                ids = cell.values.to_pylist()
+                ids = cell.values.to_numpy().tolist()
                 rows.append((len(ids),
                              hashlib.sha256(" ".join(map(names.__getitem__, ids)).encode()).hexdigest(),
                              hashlib.sha256(bpe.decode(ids)).hexdigest()))

@@ -13,7 +13,6 @@ nothing can be told apart: every text with letters is ``und`` with score 0 and n
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +34,6 @@ LOWEST = 0.05
 DIMENSIONS = 1 << 12
 SLICE = 1 << 20
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
 
@@ -101,9 +99,10 @@ def _bands(lengths: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _fit(k: int):
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sample = pd.concat(list(batches), ignore_index=True)
-        if sample.empty:
+        found = [batch for batch in batches if len(batch)]
+        if not found:
             return
+        sample = pd.concat(found, ignore_index=True)
         counts = np.stack([ngram_counts(t) for t in sample["text"]])
         idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
         langs = sample["lang"].to_numpy()
@@ -135,7 +134,7 @@ class Centroids:
     def classify(self, texts: list[str | None]) -> list[tuple[str, float, bool]]:
         """(language, cosine, rejected) of each text."""
         out: list[tuple[str, float, bool]] = [(UNKNOWN, 0.0, True)] * len(texts)
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))]
         if not self.labels:
             for i in known:
                 out[i] = (UNKNOWN, 0.0, False)

@@ -52,7 +52,7 @@ def restrict_to_items(df: DataFrame, items: DataFrame, key: str = "type_id") ->
 def liquidity_screen(history: DataFrame, names: DataFrame, as_of,
                      min_value: float = 1e9, days: int = 7) -> DataFrame:
     """The watch list: items whose mean traded value from ``as_of - days`` on exceeds
-    ``min_value``, with names, largest first."""
+    ``min_value``, with names."""
     means = (trailing_window(history, as_of, days)
              .groupBy("type_id").agg(F.avg("volume_isk").alias("volume_isk"))
              .where(F.col("volume_isk") > F.lit(min_value)))

@@ -16,11 +16,11 @@ from pyspark.sql import types as T
 
 from bourse import schemas
 from bourse.functions import BROKER_FEE, SALES_TAX
-from bourse.operators import arbitrage
+from bourse.operators import arbitrage, comovement
 from bourse.operators import history as hist
 from bourse.operators import ledger as led
 from bourse.operators import orderbook as ob
-from bourse.operators import outlook, snapshots
+from bourse.operators import market_making, outlook, portfolio, snapshots
 from bourse.operators import universe as uni
 from bourse.operators import validation
 from bourse.plans import features as feat
@@ -28,6 +28,7 @@ from bourse.plans import jobs
 from bourse.plans.jobs import Warehouse, new_run_id, store_features
 from bourse.session import materialize, scratch_folder
 from bourse.sources import landed, sinks
+from bourse.streaming import trade_windows as windows
 from bourse.streaming.loads import run_to_end
 from bourse.streaming.loads import stream_order_snapshots as stream
 
@@ -211,9 +212,20 @@ def station_arbitrage(spark, tables_dir, tax: float = SALES_TAX) -> DataFrame:
         snapshots.newest_orders(_t(spark, tables_dir, "market_snapshots")), tax)
 
 
+def replay_market_making(spark, tables_dir, station: int = STATION, fee: float = BROKER_FEE,
+                         tax: float = SALES_TAX) -> DataFrame:
+    """What a trader quoting the station's best prices would have bought, sold and earned."""
+    return market_making.replay_market_making(_t(spark, tables_dir, "market_snapshots"), station, fee, tax)
+
+
 # ------------------------------------------------------------------------- history
 
 
+def co_moving_items(spark, tables_dir, k: int = 5) -> DataFrame:
+    """For each item, the ``k`` items whose prices move most closely with it."""
+    return comovement.co_moving_items(_history(spark, tables_dir), k)
+
+
 def backtest_expected_profit(spark, tables_dir, k: int = 10, fee: float = BROKER_FEE,
                              tax: float = SALES_TAX) -> DataFrame:
     """What the items with the highest expected daily profit went on to earn, for every past date."""
@@ -331,6 +343,13 @@ def hub_feature_rows(spark, tables_dir, as_of=AS_OF, n: int = 100, fee: float =
                              book_key="page_type_id")
 
 
+def trade_plan(spark, tables_dir, as_of=AS_OF, capital: float = 1e9, fee: float = BROKER_FEE,
+               tax: float = SALES_TAX) -> DataFrame:
+    """How to divide the capital among items for the highest daily profit after fees."""
+    return portfolio.trade_plan(_history(spark, tables_dir, as_of, 7, split=True), _pages(spark, tables_dir),
+                                _t(spark, tables_dir, "type_names"), as_of, capital, fee, tax)
+
+
 def top_expected_profit(spark, tables_dir, as_of=AS_OF, n: int = 100, k: int = 10
                         ) -> DataFrame:
     """Hub feature rows ranked by expected daily profit, top k."""
@@ -416,6 +435,16 @@ def fifo_trade_profit(spark, tables_dir) -> DataFrame:
     return led.fifo_trade_profit(_ledger(spark, tables_dir))
 
 
+def open_positions(spark, tables_dir, station: int = STATION) -> DataFrame:
+    """Unsold units per item, at first-in-first-out cost and at the station's best bid."""
+    return portfolio.open_positions(_ledger(spark, tables_dir), _latest_orders(spark, tables_dir), station)
+
+
+def account_value(spark, tables_dir) -> DataFrame:
+    """Daily worth of the trading account: cash and goods at market price."""
+    return portfolio.account_value(_ledger(spark, tables_dir), _history(spark, tables_dir))
+
+
 def unseen_transactions(spark, tables_dir) -> DataFrame:
     """Feed transactions not yet in the ledger, late ones included."""
     return led.unseen_transactions(_feed(spark, tables_dir), _ledger(spark, tables_dir))
@@ -543,6 +572,23 @@ def stream_order_snapshots(spark, tables_dir, orders_table: str | None = None,
     return sinks.read_table(spark, table, schemas.ORDERS)
 
 
+def stream_trade_windows(spark, tables_dir, station: int = STATION, fee: float = BROKER_FEE,
+                         tax: float = SALES_TAX, table: str | None = None, checkpoint: str | None = None
+                         ) -> DataFrame:
+    """Stream the landed snapshot rows into the stored table of trade windows and return it."""
+    table = table or scratch_folder(spark, "trade-windows")
+    run_to_end(windows.stream_trade_windows(
+        spark, tables_dir, table, checkpoint or scratch_folder(spark, "trade-windows-progress"), station,
+        fee, tax, pattern="market_snapshots.parquet"))
+    return sinks.read_table(spark, table, schemas.TRADE_WINDOWS)
+
+
+def refresh_history(spark, tables_dir, warehouse: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Bring the stored history up to date from raw files; ``tables_dir`` holds the folder ``history``
+    with a folder ``type_id=<id>`` per item."""
+    return jobs.refresh_history(spark, f"{tables_dir}/history", _warehouse(spark, warehouse), run_id)
+
+
 def load_landing_folder(spark, tables_dir, warehouse: str | None = None, run_id: str | None = None,
                         transactions_csv: str | None = None,
                         transactions_xml: str | None = None) -> DataFrame:

@@ -49,6 +49,10 @@ class Warehouse:
     def history(self) -> str:
         return self.table("history")
 
+    @property
+    def history_gaps(self) -> str:
+        return self.table("history_gaps")
+
     @property
     def orders(self) -> str:
         return self.table("orders")
@@ -111,6 +115,29 @@ def load_history_table(history: DataFrame, table: str, run_id: str,
     return sinks.read_table(history.sparkSession, table, schema)
 
 
+def refresh_history(spark: SparkSession, landing: str, warehouse: Warehouse, run_id: str | None = None
+                    ) -> DataFrame:
+    """Bring the stored history up to date from ``<landing>/type_id=<item id>/``, losing nothing.
+
+    A landed day replaces the stored one; every other stored day stays, also when an item's file is
+    missing, empty or damaged. The table ``history_gaps`` names these items before history is
+    replaced. A second run changes nothing. Returns the stored history.
+    """
+    run_id = run_id or new_run_id()
+    documents = read_item_documents(spark, landing, schemas.HISTORY_ENVELOPE)
+    stored = sinks.read_table(spark, warehouse.history, schemas.HISTORY)
+    files = documents.groupBy("type_id").agg(F.max("damaged").alias("damaged"),
+                                             F.sum(F.coalesce(F.size("items"), F.lit(0))).alias("days"))
+    reason = (F.when(F.col("damaged").isNull(), "missing").when(F.col("damaged"), "damaged")
+              .when(F.col("days") <= 0, "empty"))
+    gaps = (stored.select("type_id").distinct().join(files, "type_id", "left")
+            .select("type_id", reason.alias("reason")).where("reason IS NOT NULL"))
+    sinks.overwrite_table(gaps, warehouse.history_gaps, run_id)
+    landed_days = materialize(landed.document_days(documents))
+    kept = stored.join(landed_days, ["type_id", "date"], "left_anti")
+    return load_history_table(kept.unionByName(landed_days), warehouse.history, run_id)
+
+
 def append_order_snapshots(orders: DataFrame, table: str, run_id: str) -> DataFrame:
     """Append usable order rows to the stored orders table; returns the rows this run
     appended. Earlier snapshots stay; nothing is de-duplicated."""

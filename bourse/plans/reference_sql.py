@@ -835,8 +835,120 @@ SELECT day AS "date", count(*) FILTER (picked) AS picks, avg(expected) FILTER (p
 FROM ranked GROUP BY day
 """
 
+TRADES_CTE = """
+trades AS (SELECT DISTINCT * FROM wallet_ledger WHERE transactiontype IN ('buy', 'sell'))"""
+
+OPEN_POSITIONS_SQL = f"""
+WITH {ORDERS_CTE}, {LATEST_CTE}, {_station_book('latest')}, {TRADES_CTE},
+b AS (SELECT *, sum(quantity) OVER (PARTITION BY typeid ORDER BY transactiondatetime, transactionid) AS upto
+      FROM trades WHERE transactiontype = 'buy'),
+s AS (SELECT typeid, sum(quantity) AS sold FROM trades WHERE transactiontype = 'sell' GROUP BY typeid),
+l AS (SELECT b.typeid, b.price, least(quantity, upto - coalesce(sold, 0)) AS n
+      FROM b LEFT JOIN s ON s.typeid = b.typeid),
+p AS (SELECT typeid, CAST(sum(n) AS BIGINT) AS units, sum(n * price) AS cost FROM l WHERE n > 0 GROUP BY typeid)
+SELECT p.typeid AS type_id, units, cost, best_bid, units * best_bid AS value
+FROM p LEFT JOIN ss ON ss.type_id = p.typeid
+"""
+
+# Every item on every date, with the units held and the latest price by then.
+ACCOUNT_VALUE_SQL = f"""
+WITH {HISTORY_CTE}, {TRADES_CTE},
+t AS (SELECT *, CAST(transactiondatetime AS DATE) AS day,
+             CASE transactiontype WHEN 'buy' THEN 1 ELSE -1 END AS sign FROM trades),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM t),
+items AS (SELECT DISTINCT typeid FROM t),
+moves AS (SELECT typeid, day, sum(sign * quantity) AS n, arg_max(price, (transactiondatetime, transactionid)) AS paid
+          FROM t GROUP BY ALL),
+held AS (SELECT typeid, day, paid, sum(n) OVER (PARTITION BY typeid ORDER BY day) AS units FROM moves),
+market AS (SELECT type_id, "date" AS day, max(avgPrice) AS price FROM h GROUP BY ALL),
+grid AS (SELECT days.day, items.typeid FROM days CROSS JOIN items),
+g AS (SELECT grid.*, units, paid FROM grid ASOF JOIN held ON held.typeid = grid.typeid AND held.day <= grid.day),
+v AS (SELECT g.day, sum(units * coalesce(price, paid)) AS stock
+      FROM g ASOF LEFT JOIN market ON market.type_id = g.typeid AND market.day <= g.day GROUP BY g.day),
+c AS (SELECT days.day, sum(-sign * quantity * price) AS cash FROM days JOIN t ON t.day <= days.day GROUP BY ALL)
+SELECT c.day AS "date", cash, stock, cash + stock AS total FROM c JOIN v ON v.day = c.day
+"""
+
+TRADE_PLAN_SQL = f"""
+WITH {HISTORY_CTE}, {NDAY_CTE}, {PAGES_CTE}, {_hub_ctes()},
+u AS (SELECT m.type_id, limitVol_7day AS most, max_buy * {BUY_COST} AS cost,
+             min_sell * {SELL_NET} - max_buy * {BUY_COST} AS profit
+      FROM margins m JOIN avgs ON avgs.type_id = m.type_id WHERE max_buy > 0 AND limitVol_7day > 0),
+r AS (SELECT *, 1e9 - coalesce(sum(most * cost) OVER (ORDER BY profit / cost DESC, type_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS room FROM u WHERE profit > 0),
+p AS (SELECT *, least(most, room / cost) AS n FROM r WHERE room > 0)
+SELECT type_id, typeName, n AS units, n * cost AS cost, n * profit AS profit
+FROM p LEFT JOIN type_names ON typeID = type_id
+"""
+
+STATION_QUOTES_CTE = f"""
+q AS (SELECT type_id, file_modified,
+             min(price) FILTER (NOT buy AND location_id = {STATION}) AS ask,
+             max(price) FILTER (buy AND (location_id = {STATION} OR "range" = 'region')) AS bid
+      FROM fo GROUP BY ALL)"""
+
+TRADE_WINDOWS_SQL = f"""
+WITH {FILE_ORDERS_CTE}, {STATION_QUOTES_CTE},
+m AS (SELECT *, (ask * {SELL_NET} - bid * {BUY_COST}) / nullif(bid, 0) * {BUY_COST} AS margin,
+             row_number() OVER w AS n, lead(file_modified) OVER w AS after
+      FROM q WINDOW w AS (PARTITION BY type_id ORDER BY file_modified)),
+r AS (SELECT *, n - row_number() OVER (PARTITION BY type_id ORDER BY n) AS run FROM m WHERE margin > 0)
+SELECT type_id, min(file_modified) AS opened_at, arg_max_null(after, n) AS closed_at,
+       count(*) AS snapshots, max(margin) AS best_margin
+FROM r GROUP BY type_id, run
+"""
+
+# One snapshot after the other, with the units held carried along.
+REPLAY_MARKET_MAKING_SQL = f"""
+WITH RECURSIVE {FILE_ORDERS_CTE}, {STATION_QUOTES_CTE},
+f AS (SELECT *, greatest(0, coalesce((SELECT min(e.volume) FROM fo e WHERE e.file_name = fo.file_name
+                AND e.id = fo.id AND e.file_modified < fo.file_modified) - volume, 0)) AS filled FROM fo),
+n AS (SELECT type_id, file_modified,
+             coalesce(sum(filled) FILTER (NOT buy AND location_id = {STATION}), 0) AS sells,
+             coalesce(sum(filled) FILTER (buy AND (location_id = {STATION} OR "range" = 'region')), 0) AS buys
+      FROM f GROUP BY ALL),
+s AS (SELECT q.type_id, sells, buys, lag(ask) OVER w AS ask, lag(bid) OVER w AS bid, row_number() OVER w AS i
+      FROM q JOIN n ON n.type_id = q.type_id AND n.file_modified = q.file_modified
+      WINDOW w AS (PARTITION BY q.type_id ORDER BY q.file_modified)),
+steps AS (SELECT *, CASE WHEN bid > 0 AND ask * {SELL_NET} > bid * {BUY_COST} THEN buys ELSE 0 END AS b,
+                 CASE WHEN ask IS NOT NULL THEN sells ELSE 0 END AS wish FROM s),
+run AS (
+  SELECT type_id, i, CAST(0 AS HUGEINT) AS held, CAST(0 AS HUGEINT) AS b, CAST(0 AS HUGEINT) AS sold, ask, bid
+  FROM steps WHERE i = 1
+  UNION ALL
+  SELECT t.type_id, t.i, CAST(r.held + t.b - least(t.wish, r.held) AS HUGEINT), CAST(t.b AS HUGEINT),
+         CAST(least(t.wish, r.held) AS HUGEINT), t.ask, t.bid
+  FROM run r JOIN steps t ON t.type_id = r.type_id AND t.i = r.i + 1
+),
+e AS (SELECT type_id, CAST(sum(b) AS BIGINT) AS bought, CAST(sum(sold) AS BIGINT) AS sold,
+             coalesce(sum(b * bid * {BUY_COST}) FILTER (b > 0), 0) AS spent,
+             coalesce(sum(sold * ask * {SELL_NET}) FILTER (sold > 0), 0) AS earned FROM run GROUP BY type_id)
+SELECT type_id, bought, sold, spent, earned, earned - spent + (bought - sold) *
+       (SELECT arg_max(bid, file_modified) FROM q WHERE q.type_id = e.type_id AND bid IS NOT NULL) AS profit
+FROM e WHERE bought > 0
+"""
+
+CO_MOVING_ITEMS_SQL = f"""
+WITH {HISTORY_CTE},
+d AS (SELECT type_id, "date" AS day, max(avgPrice) AS price FROM h WHERE avgPrice > 0 GROUP BY ALL),
+c AS (SELECT b.type_id, b.day, ln(b.price / a.price) AS x
+      FROM d a JOIN d b ON a.type_id = b.type_id AND b.day = a.day + 1),
+p AS (SELECT a.type_id, b.type_id AS partner_id, corr(a.x, b.x) AS correlation, count(*) AS days
+      FROM c a JOIN c b ON a.day = b.day AND a.type_id <> b.type_id GROUP BY ALL
+      HAVING count(*) >= 30 AND min(a.x) < max(a.x) AND min(b.x) < max(b.x)),
+r AS (SELECT *, row_number() OVER (PARTITION BY type_id ORDER BY round(correlation, 12) DESC, partner_id) AS rank
+      FROM p)
+SELECT type_id, rank, partner_id, correlation, days FROM r WHERE rank <= 5
+"""
+
 # Results each entry point must reproduce, by entry-point name.
 REFERENCE_SQL = {
+    "open_positions": OPEN_POSITIONS_SQL,
+    "account_value": ACCOUNT_VALUE_SQL,
+    "trade_plan": TRADE_PLAN_SQL,
+    "stream_trade_windows": TRADE_WINDOWS_SQL,
+    "replay_market_making": REPLAY_MARKET_MAKING_SQL,
+    "co_moving_items": CO_MOVING_ITEMS_SQL,
     "order_versions": ORDER_VERSIONS_SQL,
     "order_fills": ORDER_FILLS_SQL,
     "station_arbitrage": STATION_ARBITRAGE_SQL,

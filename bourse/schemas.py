@@ -142,6 +142,31 @@ LANDED_DOCUMENTS = T.StructType([
     T.StructField("damaged", T.BooleanType()),
 ])
 
+# Stored items whose history could not be refreshed: file "missing", "empty" or "damaged".
+HISTORY_GAPS = T.StructType([
+    T.StructField("type_id", T.LongType()),
+    T.StructField("reason", T.StringType()),
+])
+
+# Best prices at a station per landed order file and item. A row without an item marks a file that
+# cannot be used.
+FILE_QUOTES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("file_modified", T.TimestampNTZType()),
+    T.StructField("type_id", T.LongType()),
+    T.StructField("min_sell", T.DoubleType()),
+    T.StructField("max_buy", T.DoubleType()),
+])
+
+# From when to when an item could be traded with a profit after fees.
+TRADE_WINDOWS = T.StructType([
+    T.StructField("type_id", T.LongType()),
+    T.StructField("opened_at", T.TimestampNTZType()),
+    T.StructField("closed_at", T.TimestampNTZType()),
+    T.StructField("snapshots", T.LongType()),
+    T.StructField("best_margin", T.DoubleType()),
+])
+
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
 ORDER_COLUMNS = [f.name for f in ORDERS.fields]
 HUB_ORDER_COLUMNS = [f.name for f in HUB_ORDERS.fields]

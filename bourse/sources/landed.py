@@ -89,6 +89,18 @@ def document_history_rows(documents: DataFrame) -> DataFrame:
     return with_volume_split(typed).select(*[f.name for f in schemas.HUB_HISTORY.fields])
 
 
+def document_days(documents: DataFrame) -> DataFrame:
+    """Typed daily history in the station layout from history files read whole: one row per item and
+    date. Of several files that hold a day, the newest counts."""
+    days = documents.select("type_id", snapshot_time("file_modified").alias("recorded"),
+                            F.explode("items").alias("h")).select("type_id", "recorded", "h.*")
+    typed = days.withColumns({"date": calendar_date("date"), "volume_isk": traded_value()}).where(
+        "date IS NOT NULL")
+    values = ["recorded", "lowPrice", "highPrice", "avgPrice", "volume", "orderCount", "volume_isk"]
+    return (typed.groupBy("type_id", "date").agg(F.max(F.struct(*values)).alias("v"))
+            .select("type_id", "date", "v.*").select(*[f.name for f in schemas.HISTORY.fields]))
+
+
 def date_text_bounds(price_days: DataFrame, first: dt.date | None, last: dt.date | None
                      ) -> DataFrame:
     """Keep landed history rows whose ISO date text can fall in ``[first, last]``.

@@ -35,7 +35,7 @@ def _load_id(checkpoint: str, epoch_id: int) -> str:
     return f"stream-{stream}-{epoch_id:010d}"
 
 
-def _source(spark: SparkSession, folder: str, pattern: str, max_files: int | None
+def landed_stream(spark: SparkSession, folder: str, pattern: str, max_files: int | None
             ) -> DataFrame:
     """Rows of the Parquet files in ``folder`` that match the glob ``pattern``, with their file. A
     match can also be a folder of files."""
@@ -56,7 +56,7 @@ def _not_taken(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.join(taken, SOURCE, "left_anti")
 
 
-def _start(stream: DataFrame, load, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_loading(stream: DataFrame, load, checkpoint: str, available_now: bool) -> StreamingQuery:
     def kept(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.persist()
         try:
@@ -97,7 +97,7 @@ def stream_order_snapshots(spark: SparkSession, folder: str, orders_table: str,
             remaining = stored.join(unusable, landed.FILE_KEY, "left_anti")
             sinks.overwrite_table(remaining.unionByName(usable), orders_table, load_id)
 
-    return _start(_source(spark, folder, pattern, max_files), load, checkpoint, available_now)
+    return start_loading(landed_stream(spark, folder, pattern, max_files), load, checkpoint, available_now)
 
 
 def stream_transaction_sync(spark: SparkSession, folder: str, ledger_table: str,
@@ -137,7 +137,7 @@ def stream_transaction_sync(spark: SparkSession, folder: str, ledger_table: str,
             rest = others.unionByName(streamed.join(touched, "transactionid", "left_anti"))
             sinks.overwrite_table(rest.unionByName(due), ledger_table, load_id)
 
-    return _start(_source(spark, folder, pattern, max_files), load, checkpoint, available_now)
+    return start_loading(landed_stream(spark, folder, pattern, max_files), load, checkpoint, available_now)
 
 
 #: The ledger with the feed batch of streamed rows; NULL for rows of other loads.

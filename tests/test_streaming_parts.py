@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from bourse import schemas
 from bourse.operators import ledger as led
+from bourse.operators.market_making import snapshot_quotes, trade_windows
 from bourse.sources import landed, sinks
+from bourse.streaming.trade_windows import stream_trade_windows
 from bourse.streaming.loads import (run_to_end, stream_order_snapshots, stream_transaction_sync,
                                     streamed_transactions)
 from compare import bag_diff
@@ -51,3 +53,16 @@ def test_transactions_in_parts_equal_the_batch_sync(spark, data_root, tmp_folder
                                            f"{tmp_folder}/{progress}", max_files=1))
         assert bag_diff(bag(streamed_transactions(spark, table)), expected) == []
         assert sinks.read_table(spark, table, schemas.LEDGER).count() == ledger.count() + len(expected)
+
+
+def test_windows_do_not_depend_on_how_files_arrive(spark, data_root, tmp_folder):
+    rows = spark.read.parquet(os.path.join(data_root, "odd", "market_snapshots.parquet"))
+    in_parts(rows, f"{tmp_folder}/landed")
+    station = rows.where("NOT buy").groupBy("location.id").count().orderBy(F.desc("count")).first()["id"]
+    good = rows.join(landed.usable_order_files(rows), landed.FILE_KEY, "left_semi")
+    expected = bag(trade_windows(snapshot_quotes(landed.flatten_orders(good, keep=("file_modified",)), int(station))))
+    assert expected
+    for progress in ("first", "first", "replay"):
+        run_to_end(stream_trade_windows(spark, f"{tmp_folder}/landed", f"{tmp_folder}/windows",
+                                        f"{tmp_folder}/{progress}", int(station), max_files=1))
+        assert bag_diff(bag(sinks.read_table(spark, f"{tmp_folder}/windows", schemas.TRADE_WINDOWS)), expected) == []

@@ -4,10 +4,13 @@ Documents are first grouped by length and prefix hash. Only documents of groups
 more than one survive, and only their whole text is hashed. The surviving groups are kept as
 a filter of at most ``FILTER_SLOTS`` numbers, so it can always be broadcast and the texts
 never leave the tasks that read them. When more groups survive than the filter can tell
-apart, further texts are hashed too; the result stays the same.
+apart, further texts are hashed too; the result stays the same. Groups of equal texts are stored
+before documents look up theirs. Spark then knows their size: it sends few groups to every task, and
+splits a group with very many copies otherwise.
 
 A null text counts as empty. Ids may be null or repeated: of several rows with the id that
-stays, one is kept; a null id is smaller than any other. Empty tables give empty results.
+stays, one is kept; a null id is smaller than any other. Empty tables give empty results. Other
+columns may have any names and stay as they are.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bourse.llm.tables import stored, whole_rows
+
 #: Bound of the broadcast filter: 2**20 numbers, about 20 MB as Spark's hash table.
 FILTER_SLOTS = 1 << 20
 PREFIX_CHARS = 256
@@ -47,11 +52,11 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                              _slot(text_column).alias("slot"))
                  .join(F.broadcast(slots), "slot", "left_semi"))
     by_id = survivors.select("id", _digest("text").alias("digest")).groupBy("digest", "id").count()
-    return (by_id.groupBy("digest")
-            .agg(F.max(F.struct("id", "count")).alias("keep"), F.sum("count").alias("group_size"))
-            .where("group_size > 1")
-            .select("digest", F.col("keep.id").alias("keep_id"),
-                    F.col("keep.count").alias("keep_rows"), "group_size"))
+    return stored(by_id.groupBy("digest")
+                  .agg(F.max(F.struct("id", "count")).alias("keep"), F.sum("count").alias("group_size"))
+                  .where("group_size > 1")
+                  .select("digest", F.col("keep.id").alias("keep_id"),
+                          F.col("keep.count").alias("keep_rows"), "group_size"), "copy-groups")
 
 
 def label_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -72,12 +77,10 @@ def label_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, the one with the largest id."""
-    groups = copy_groups(docs, id_column, text_column).select(
-        F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep_id"),
-        F.col("keep_rows").alias("_keep_rows"))
-    joined = docs.withColumn("_digest", _digest(text_column)).join(groups, "_digest", "left")
-    stays = joined.where(F.col("_keep_rows").isNull()
-                         | F.col(id_column).eqNullSafe(F.col("_keep_id")))
-    single = stays.where(F.coalesce("_keep_rows", F.lit(1)) == 1)
-    repeated = stays.where(F.col("_keep_rows") > 1).dropDuplicates(["_digest"])
-    return single.unionByName(repeated).select(*docs.columns)
+    rows = whole_rows(docs).withColumn("digest", _digest(f"row.`{text_column}`"))
+    joined = rows.join(copy_groups(docs, id_column, text_column), "digest", "left")
+    stays = joined.where(F.col("keep_rows").isNull()
+                         | F.col(f"row.`{id_column}`").eqNullSafe(F.col("keep_id")))
+    single = stays.where(F.coalesce("keep_rows", F.lit(1)) == 1)
+    repeated = stays.where(F.col("keep_rows") > 1).dropDuplicates(["digest"])
+    return single.unionByName(repeated).select("row.*")

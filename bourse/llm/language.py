@@ -169,7 +169,8 @@ def fit(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang
 
 
 def identify(docs: DataFrame, model: Centroids, text_column: str = "text") -> DataFrame:
-    """``docs`` with the columns lang_pred, lang_score and lang_rejected."""
+    """``docs`` with the columns lang_pred, lang_score and lang_rejected, in place of any that have
+    these names."""
     schema = "lang_pred string, lang_score double, lang_rejected boolean"
 
     @F.pandas_udf(schema)
@@ -177,8 +178,9 @@ def identify(docs: DataFrame, model: Centroids, text_column: str = "text") -> Da
         found = model.classify([t if isinstance(t, str) else None for t in texts])
         return pd.DataFrame(found, columns=["lang_pred", "lang_score", "lang_rejected"])
 
-    found = docs.withColumn("_language", classify(F.col(text_column)))
-    return found.select(*[F.col(f"`{c}`") for c in docs.columns], "_language.*")
+    names = ("lang_pred", "lang_score", "lang_rejected")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in names]
+    return docs.select(*kept, classify(F.col(text_column)).alias("_language")).select(*kept, "_language.*")
 
 
 def language_by_fold(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:

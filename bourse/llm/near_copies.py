@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bourse.llm.tables import packed, stored, unpacked
+from bourse.llm.tables import packed, stored, unpacked, whole_rows
 from bourse.llm.words import shingles, sums, word_hashes
 
 WORDS = 5
@@ -327,8 +327,8 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near copies, the one with the smallest id."""
     stay = (label_near_copies(docs, id_column, text_column).where("stays")
-            .select(F.col("doc").alias("_doc")).distinct())
-    keyed = docs.withColumn("_doc", F.xxhash64(F.col(id_column), F.col(text_column)))
+            .select("doc").distinct())
+    doc_id, text = F.col(f"row.`{id_column}`"), F.col(f"row.`{text_column}`")
+    keyed = whole_rows(docs).withColumns({"doc": F.xxhash64(doc_id, text), "id": doc_id})
     # Rows are repeats only if their ids are equal too: among very many rows, hashes may meet.
-    return (keyed.join(stay, "_doc", "left_semi").dropDuplicates(["_doc", id_column])
-            .select(*docs.columns))
+    return keyed.join(stay, "doc", "left_semi").dropDuplicates(["doc", "id"]).select("row.*")

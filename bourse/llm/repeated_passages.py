@@ -26,12 +26,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bourse.llm.tables import stored
+from bourse.llm.tables import stored, whole_rows
 from bourse.llm.words import spans, sums, word_hashes
 
 WINDOW = 35
 ANCHOR_WORDS = 8
 HOT = 200
+#: Windows in a segment at most; each is one bit of a 64-bit number.
+SEGMENT_WINDOWS = 62
 #: Words of all anchors that share one automaton.
 SHARD_WORDS = 20_000
 
@@ -108,6 +110,9 @@ def _segments(hashes: np.ndarray, window: int):
     anchor = np.arange(len(low)) + low.argmin(axis=1)
     first = np.flatnonzero(np.diff(anchor, prepend=-1))
     count = np.diff(first, append=len(anchor))
+    if len(count) and count.max() > SEGMENT_WINDOWS:
+        first = np.concatenate([np.arange(f, f + n, SEGMENT_WINDOWS) for f, n in zip(first, count)])
+        count = np.diff(first, append=len(anchor))
     at = anchor[first]
     content = spans(prefix, first, first + count + window - 1) ^ (at - first).astype(np.uint64)
     return first, count, spans(prefix, at, at + groups), content
@@ -251,13 +256,13 @@ def _remaining(window: int):
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id",
                              text_column: str = "text") -> DataFrame:
     """``docs`` with the struct ``passages``: kept (the remaining words, joined by one blank),
-    n_words and n_removed."""
-    keyed = docs.withColumn("_doc", F.xxhash64(F.col(id_column), F.col(text_column)))
-    found = (repeated_windows(keyed.select(F.col("_doc").alias("doc"), F.col(text_column).alias("text")),
-                              window)
-             .groupBy(F.col("doc").alias("_doc"))
-             .agg(F.collect_set(F.struct("first", "repeats")).alias("_found")))
-    rows = keyed.join(found, "_doc", "left")
-    return rows.select(*[F.col(f"`{c}`") for c in docs.columns],
-                       _remaining(window)(F.col(text_column), F.col("_found.first"),
-                                          F.col("_found.repeats")).alias("passages"))
+    n_words and n_removed. A column of that name is replaced; any others stay as they are."""
+    doc, text = (F.xxhash64(F.col(id_column), F.col(text_column)).alias("doc"),
+                 F.col(text_column).alias("text"))
+    found = (repeated_windows(docs.select(doc, text), window).groupBy("doc")
+             .agg(F.collect_set(F.struct("first", "repeats")).alias("found")))
+    others = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "passages"])
+    inside = F.col(f"row.{text_column}")
+    rows = whole_rows(others).withColumn("doc", F.xxhash64(F.col(f"row.{id_column}"), inside))
+    return rows.join(found, "doc", "left").select("row.*", _remaining(window)(
+        inside, F.col("found.first"), F.col("found.repeats")).alias("passages"))

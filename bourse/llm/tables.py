@@ -29,6 +29,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` as the one column ``row``. Selecting ``row.*`` later gives every column back, so that
+    no name in it can clash with a helper column."""
+    return docs.select(F.struct("*").alias("row"))
+
+
 @F.arrow_udf(BinaryType())
 def packed(texts: pa.Array) -> pa.Array:
     """Compressed texts, for joins that send every text to another task. Nulls stay null."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bourse.llm import exact_copies, language, near_copies, packing, repeated_passages
 from bourse.llm.queries import END_OF_PACKED_TEXT
-from bourse.llm.tables import read, stored, tokenizer_file
+from bourse.llm.tables import read, stored, tokenizer_file, whole_rows
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -19,8 +19,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
     If there are no labels, only documents without letters go.
     """
-    found = language.identify(docs, language.fit(docs))
-    return found.where("NOT lang_rejected").select(*docs.columns)
+    found = language.identify(whole_rows(docs), language.fit(docs), "row.text")
+    return found.where("NOT lang_rejected").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -35,11 +35,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Takes passages that occur more than once out of the texts; other texts stay as they are."""
-    found = repeated_passages.remove_repeated_passages(docs)
+    found = repeated_passages.remove_repeated_passages(whole_rows(docs), id_column="row.doc_id",
+                                                       text_column="row.text")
     changed = F.col("passages.n_removed") > 0
-    text = F.when(changed, F.col("passages.kept")).otherwise(F.col("text"))
-    size = F.when(changed, F.length("passages.kept")).otherwise(F.col("n_chars"))
-    return found.withColumns({"text": text, "n_chars": size}).select(*docs.columns)
+    text = F.when(changed, F.col("passages.kept")).otherwise(F.col("row.text"))
+    size = F.when(changed, F.length("passages.kept")).otherwise(F.col("row.n_chars"))
+    return found.select(F.col("row").withField("text", text).withField("n_chars", size).alias("row")
+                        ).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -29,6 +30,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def filesystem(path: str) -> tuple[fs.FileSystem, str]:
+    """The store that holds ``path``, and its name there."""
+    if path.startswith("file:/") and not path.startswith("file://"):
+        path = "file://" + path[5:]
+    return fs.FileSystem.from_uri(path)
+
+
 def whole_rows(docs: DataFrame) -> DataFrame:
     """``docs`` as the one column ``row``. Selecting ``row.*`` later gives every column back, so that
     no name in it can clash with a helper column."""

@@ -19,11 +19,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from bourse.llm.tables import filesystem
 from bourse.llm.tokens import library_encoder, to_bytes
 from bourse.session import scratch_folder
 
@@ -34,18 +34,12 @@ NO_ID = -(1 << 63)
 MANIFEST = "path string, first_id long, documents long, tokens long"
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:/") and not path.startswith("file://"):
-        path = "file://" + path[5:]
-    return fs.FileSystem.from_uri(path)
-
-
 def write_file(path: str, documents: Iterable[tuple[int | None, bytes]]) -> tuple[int, int, int]:
     """Writes (id, ids as bytes) pairs; gives the first id and the numbers of documents and tokens."""
     import xxhash
     import zstandard
 
-    store, place = _open(path)
+    store, place = filesystem(path)
     store.create_dir(place.rpartition("/")[0], recursive=True)
     compress = zstandard.ZstdCompressor(level=3, write_checksum=True, write_content_size=True).compress
     entries, keys, tokens = [], [], 0
@@ -73,7 +67,7 @@ def read_file(path: str, wanted: set[int | None] | None = None) -> Iterator[tupl
     import xxhash
     import zstandard
 
-    store, place = _open(path)
+    store, place = filesystem(path)
     decompress = zstandard.ZstdDecompressor().decompress
     with store.open_input_file(place) as file:
         size = file.size()

@@ -7,14 +7,16 @@ and adds up quantised scores. What a level still leaves open is bounded for ever
 vectors whose bound reaches the k-th best certain score are few, the rest is proven to be out,
 and those few are scored exactly. Ties go to the smaller id.
 
-Blocks are bounded and paired in tasks of their own: every query meets every vector once, and
-only k rows per query and block go on. Vectors that are null, or hold null or non-finite
+Every vector goes to one block, whose index is built once. The queries go to every block and stream past
+its index, so a task holds one block and one batch of queries, and only k rows per query and block go on. Vectors that are null, or hold null or non-finite
 components, take no part. Vectors of different lengths are never compared. Repeated ids are
 separate candidates, but a query skips every row that carries its own id.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -81,6 +83,26 @@ def _whole(vector: Column, scale: int) -> Column:
     return F.transform(vector, lambda x: F.floor(F.lit(float(scale)) * x.cast("double")))
 
 
+def _by_length(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(length, ids, vectors) of the rows whose vectors have the same length."""
+    for length, part in rows.groupby(rows["v"].map(len)):
+        yield length, part["id"].to_numpy(), np.stack(part["v"].to_list()).astype(np.int64)
+
+
+def _indexes(vectors: pd.DataFrame) -> dict[int, tuple[np.ndarray, ImpactIndex]]:
+    return {length: (ids, ImpactIndex(values)) for length, ids, values in _by_length(vectors)}
+
+
+def _answers(indexes: dict[int, tuple[np.ndarray, ImpactIndex]], queries: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k best of one block for each query."""
+    out = []
+    for length, own, asks in _by_length(queries):
+        if length in indexes:
+            ids, index = indexes[length]
+            out += [(own[q], ids[i], s) for q, i, s in index.search(asks, ids, own, k)]
+    return pd.DataFrame(out, columns=["query_id", "id", "score"])
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
           id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """Each query's k best other rows: query_id, rank (from 1), ``id_column`` and score."""
@@ -89,32 +111,28 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
                    | (F.abs(x) == F.lit(float("inf"))))
     rows = vectors.where(F.col(id_column).isNotNull() & vector.isNotNull() & ~bad).select(
         F.col(id_column).alias("id"), _whole(vector, scale).alias("v"), is_query.alias("asks"))
-    n, asked = rows.agg(F.count("*"), F.count_if("asks")).first()
-    vector_blocks, query_blocks = -(-n // VECTORS_IN_BLOCK), -(-asked // QUERIES_IN_BLOCK)
-
-    def spread(side: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        """Puts each row into one block and repeats it for every block of the other side."""
-        block = F.pmod(F.xxhash64("id", "v"), F.lit(max(1, blocks))).cast("int")
-        every = F.sequence(F.lit(0), F.lit(max(1, others) - 1))
-        return side.select("id", "v", block.alias(own), F.explode(every).alias(other))
-
-    stored = spread(rows, "b", vector_blocks, "q", query_blocks)
-    asking = spread(rows.where("asks"), "q", query_blocks, "b", vector_blocks)
-
-    def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        sizes = block["v"].map(len)
-        for size in queries["v"].map(len).unique():
-            found, ask = block[sizes == size], queries[queries["v"].map(len) == size]
-            if len(found) and len(ask):
-                ids, own = found["id"].to_numpy(), ask["id"].to_numpy()
-                index = ImpactIndex(np.stack(found["v"].to_list()).astype(np.int64))
-                asks = np.stack(ask["v"].to_list()).astype(np.int64)
-                out += [(own[q], ids[i], s) for q, i, s in index.search(asks, ids, own, k)]
-        return pd.DataFrame(out, columns=["query_id", "id", "score"])
-
-    best = asking.groupBy("q", "b").cogroup(stored.groupBy("q", "b")).applyInPandas(
-        search, "query_id long, id long, score long")
+    blocks = max(1, -(-rows.count() // VECTORS_IN_BLOCK))
+    vectors_of_block = rows.select(
+        F.pmod(F.xxhash64("id", "v"), F.lit(blocks)).cast("int").alias("b"), F.lit(False).alias("asks"), "id", "v")
+    asking = rows.where("asks").select(
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("b"), "asks", "id", "v")
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, held, indexes = None, [], {}
+        for batch in batches:
+            for (b, asks), part in batch.groupby(["b", "asks"]):
+                if b != block:
+                    block, held, indexes = b, [], {}
+                if not asks:
+                    held.append(part)
+                    continue
+                if held:
+                    indexes, held = _indexes(pd.concat(held)), []
+                for at in range(0, len(part), QUERIES_IN_BLOCK):
+                    yield _answers(indexes, part.iloc[at:at + QUERIES_IN_BLOCK], k)
+
+    best = (vectors_of_block.unionByName(asking).repartition(blocks, "b").sortWithinPartitions("b", "asks")
+            .mapInPandas(search, "query_id long, id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_column), "score"))

@@ -1,99 +1,42 @@
-"""Fixity audit of WARC replicas with Merkle trees.
+"""Fixity audit of two replicas of WARC files with Merkle trees.
 
-The records of each file are hashed, then ordered ranges of file offsets: first ranges of 64 KiB, then
-ranges 64 times as long each, up to the whole file. Two replicas are compared from the roots down.
-Only ranges whose hashes differ are opened, so a sound file costs one comparison, and the work
-below the roots grows with the damage. A range never holds more than its bytes allow, so no task
-gets a whole file.
+The stored bytes of each record are hashed, then ordered ranges of file offsets: first ranges of
+64 KiB, then ranges 64 times as long each, up to the whole file. The replicas are compared from the
+roots down. Only ranges whose hashes differ are opened, so a sound file costs one comparison, and
+the work below the roots grows with the damage. A range never holds more than its bytes allow, so
+no task gets a whole file.
 
-A record that one replica lacks, or that has another offset there, is reported as missing or added.
-Null records hash like empty ones.
+Damage that changes a record's length moves all later records of its file. They are found again by
+their hashes and reported together, so the rows still name the records that are really damaged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from bourse.llm.tables import stored
+from bourse.llm.warc_files import record_hashes
 
 #: Bits of the offset that each level leaves out; a file's root covers all of it.
 LEVELS = (16, 22, 28, 62)
 
 
-def response_record(uri: str | None, content: str | None) -> bytes:
-    """One WARC response record."""
-    body = (content or "").encode()
-    head = (f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: {uri or ''}\r\n"
-            f"Content-Type: text/html\r\nContent-Length: {len(body)}\r\n\r\n")
-    return head.encode() + body + b"\r\n\r\n"
-
-
-def lay_out_pages(pages: DataFrame) -> DataFrame:
-    """Pages as WARC records (file, offset, page_id, record); each task fills one file."""
-    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, offset = f"pages-{TaskContext.get().partitionId():06d}.warc", 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                records = [response_record(u.as_py(), h.as_py()) for u, h in zip(*rows.columns[1:])]
-                offsets = []
-                for record in records:
-                    offsets.append(offset)
-                    offset += len(record)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([file] * len(records)), pa.array(offsets, pa.int64()), rows.column(0),
-                     pa.array(records, pa.binary())], ["file", "offset", "page_id", "record"])
-    return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(
-        lay_out, "file string, offset long, page_id long, record binary")
-
-
-def _leaves(records: DataFrame) -> DataFrame:
-    record = F.coalesce("record", F.lit(b""))
-    return records.select("file", F.col("offset").alias("node"), F.sha2(record, 256).alias("hash"))
-
-
-def merkle_tree(records: DataFrame) -> DataFrame:
-    """(level, file, node, hash) of every range; level 0 has the shortest ranges."""
-    below, shift, levels = _leaves(records), 0, []
-    for level, bits in enumerate(LEVELS):
-        children = F.array_sort(F.collect_list(F.concat_ws(":", F.lpad(
-            F.col("node").cast("string"), 20, "0"), "hash")))
-        below = (below.groupBy("file", F.shiftright("node", bits - shift).alias("parent"))
-                 .agg(F.sha2(F.array_join(children, "\n"), 256).alias("hash"))
-                 .withColumnRenamed("parent", "node"))
-        levels.append(below.select(F.lit(level).alias("level"), "file", "node", "hash"))
-        shift = bits
-    tree = levels[0]
-    for level in levels[1:]:
-        tree = tree.unionByName(level)
-    return stored(tree, "merkle-tree")
-
-
-def _differing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    both = ours.withColumnRenamed("hash", "hash_here").join(
-        theirs.withColumnRenamed("hash", "hash_there"), ["file", "node"], "full")
-    return both.where(~F.col("hash_here").eqNullSafe(F.col("hash_there")))
-
-
-def damaged_records(here: DataFrame, there: DataFrame) -> DataFrame:
-    """Records (file, offset) that differ between two replicas, with both hashes and the kind."""
-    trees = [merkle_tree(here), merkle_tree(there)]
-    suspects = None
-    for level in reversed(range(len(LEVELS))):
-        nodes = [t.where(F.col("level") == level).drop("level") for t in trees]
-        if suspects is not None:
-            nodes = [_inside(n, suspects, LEVELS[level + 1] - LEVELS[level]) for n in nodes]
-        suspects = _differing(*nodes).select("file", "node")
-    found = _differing(*[_inside(_leaves(r), suspects, LEVELS[0]) for r in (here, there)])
-    return found.select(
-        "file", F.col("node").alias("offset"),
-        F.when(F.col("hash_there").isNull(), "missing").when(F.col("hash_here").isNull(), "added")
-        .otherwise("changed").alias("kind"), "hash_here", "hash_there")
+def _ranges(nodes: DataFrame, bits: int) -> DataFrame:
+    """The next level of both trees: each range's hash over its nodes in order."""
+    ordered = F.transform(F.array_sort(F.collect_list(F.struct("node", "hash"))),
+                          lambda n: F.concat_ws(":", n["node"], n["hash"]))
+    return (nodes.groupBy("replica", "file", F.shiftright("node", bits).alias("parent"))
+            .agg(F.sha2(F.array_join(ordered, "\n"), 256).alias("hash"))
+            .withColumnRenamed("parent", "node"))
+
+
+def _differing(nodes: DataFrame) -> DataFrame:
+    """Ranges or offsets (file, node) whose hashes differ, or that one replica lacks."""
+    here, there = (F.max(F.when(F.col("replica") == r, F.col("hash"))) for r in ("here", "there"))
+    return nodes.groupBy("file", "node").agg(here.alias("here"), there.alias("there")).where(
+        "NOT here <=> there").select("file", "node")
 
 
 def _inside(nodes: DataFrame, ranges: DataFrame, bits: int) -> DataFrame:
@@ -101,3 +44,52 @@ def _inside(nodes: DataFrame, ranges: DataFrame, bits: int) -> DataFrame:
     return (nodes.withColumn("parent", F.shiftright("node", bits))
             .join(ranges.withColumnRenamed("node", "parent"), ["file", "parent"], "left_semi")
             .drop("parent"))
+
+
+def compare_records(here: DataFrame, there: DataFrame) -> DataFrame:
+    """What differs between two tables of record hashes (file, offset, length, hash).
+
+    Gives (file, offset, kind, records, moved_by, hash_here, hash_there). The kinds are changed, missing
+    and added, one row per record, and moved: sound records that lie ``moved_by`` bytes farther on,
+    one row for all of a file that moved equally far, with the first one's offset here. Equal replicas
+    and empty tables give no rows. Of equal records in one file, the first counts as the first.
+    """
+    columns = ["file", F.col("offset").alias("node"), "hash"]
+    leaves = stored(here.select(F.lit("here").alias("replica"), *columns).unionByName(
+        there.select(F.lit("there").alias("replica"), *columns)), "merkle-leaves")
+    levels, below = [leaves], 0
+    for bits in LEVELS:
+        levels.append(stored(_ranges(levels[-1], bits - below), "merkle-ranges"))
+        below = bits
+    suspects = stored(_differing(levels.pop()), "merkle-suspects")
+    for upper, lower in zip(reversed(LEVELS), (*reversed(LEVELS[:-1]), 0)):
+        suspects = stored(_differing(_inside(levels.pop(), suspects, upper - lower)), "merkle-suspects")
+    return _explained(leaves.join(suspects, ["file", "node"], "left_semi"))
+
+
+def _explained(records: DataFrame) -> DataFrame:
+    """Tells records that only moved from those that are damaged."""
+    def side(value: str, replica: str):
+        return F.max(F.when(F.col("replica") == replica, F.col(value)))
+
+    nth = F.row_number().over(Window.partitionBy("replica", "file", "hash").orderBy("node"))
+    pairs = stored(records.withColumn("nth", nth).groupBy("file", "hash", "nth").agg(
+        side("node", "here").alias("at_here"), side("node", "there").alias("at_there")), "merkle-pairs")
+    moved = (pairs.where("at_here IS NOT NULL AND at_there IS NOT NULL")
+             .groupBy("file", (F.col("at_there") - F.col("at_here")).alias("moved_by"))
+             .agg(F.min("at_here").alias("offset"), F.count("*").alias("records"))
+             .select("file", "offset", F.lit("moved").alias("kind"), "records", "moved_by",
+                     F.lit(None).cast("string").alias("hash_here"), F.lit(None).cast("string").alias("hash_there")))
+    damaged = (pairs.where("at_here IS NULL OR at_there IS NULL")
+               .groupBy("file", F.coalesce("at_here", "at_there").alias("offset"))
+               .agg(F.max(F.when(F.col("at_here").isNotNull(), F.col("hash"))).alias("hash_here"),
+                    F.max(F.when(F.col("at_there").isNotNull(), F.col("hash"))).alias("hash_there")))
+    kind = (F.when(F.col("hash_there").isNull(), "missing").when(F.col("hash_here").isNull(), "added")
+            .otherwise("changed"))
+    return damaged.select("file", "offset", kind.alias("kind"), F.lit(1).cast("long").alias("records"),
+                          F.lit(0).cast("long").alias("moved_by"), "hash_here", "hash_there").unionByName(moved)
+
+
+def audit(here: DataFrame, there: DataFrame) -> DataFrame:
+    """Compares two replicas, given as tables of file paths; see ``compare_records``."""
+    return compare_records(record_hashes(here), record_hashes(there))

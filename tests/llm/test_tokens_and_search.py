@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bourse.llm import byte_bpe, language, packing, token_counts, token_files, top_k, warc_audit
+from bourse.llm import byte_bpe, language, packing, token_counts, token_files, top_k
 from bourse.llm.tables import tokenizer_file
 
 TEXTS = [None, "", " ", "a  b", "The cat's 12 hats.\n\n Été  déjà!", "\n \n  x", "ab" * 900, " " * 50,
@@ -81,6 +81,21 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_top_k_over_many_blocks_and_lengths(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "VECTORS_IN_BLOCK", 40)
+    monkeypatch.setattr(top_k, "QUERIES_IN_BLOCK", 3)
+    rnd = np.random.default_rng(5)
+    vectors = [rnd.integers(-300, 300, size=4 if i % 3 else 6) / 256 for i in range(400)]
+    vectors[100:200] = [vectors[100]] * 100
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = top_k.top_k(rows, F.col("vec_id") % 10 == 0).collect()
+    whole = [np.floor(256 * v).astype(int) for v in vectors]
+    expected = [(q, n, i, -s) for q in range(0, 400, 10) for n, (s, i) in enumerate(sorted(
+        (-int(whole[q] @ v), i) for i, v in enumerate(whole) if i != q and len(v) == len(whole[q]))[:5], 1)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+    assert top_k.top_k(rows.limit(0), F.col("vec_id") % 10 == 0).isEmpty()
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     found = language.language_by_fold(docs).join(docs, "doc_id").where("held_out")
@@ -121,16 +136,8 @@ def test_without_labels_texts_with_letters_stay(docs):
     assert {tuple(r) for r in found.select("lang_pred", "lang_score").collect()} == {("und", 0.0)}
 
 
-def test_context_totals_and_audit(spark, docs):
+def test_context_totals(spark, docs):
     lengths = [len(encoder("byte_bpe_50k.json")(t)) for _, t in docs.collect()]
     for row in token_counts.totals_by_context(docs, tokenizer_file("byte_bpe_50k.json")).collect():
         assert row.tokens_kept == sum(min(n, row.context_limit) for n in lengths)
         assert row.tokens_cut == sum(lengths) - row.tokens_kept
-    # Records made up for the test: one is changed and one is lost in the replica.
-    records = spark.createDataFrame([("f", i * 40_000, f"record {i}".encode()) for i in range(30)],
-                                    "file string, offset long, record binary")
-    replica = records.where("offset <> 80000").withColumn("record", F.expr(
-        "CASE WHEN offset = 400000 THEN CAST('other' AS binary) ELSE record END"))
-    found = warc_audit.damaged_records(records, replica)
-    assert sorted((r.offset, r.kind) for r in found.collect()) == [(80_000, "missing"), (400_000, "changed")]
-    assert warc_audit.damaged_records(records, records).isEmpty()

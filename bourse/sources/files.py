@@ -35,16 +35,34 @@ from bourse.sources.landed import (
 REGION_FILE_PATTERN = r"^(\d+)\.json\z"
 
 
+def _files_without_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """The names of JSON files that hold nothing at all.
+
+    Spark lists such files but its readers skip them, so they are the listed files that no scan
+    names. No file is opened.
+    """
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
+    listed = spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string")
+    names = listed.join(scan.select(F.input_file_name().alias("path")), "path", "left_anti")
+    return names.select(F.url_decode(F.regexp_replace(F.substring_index("path", "/", -1), "\\+", "%2B"))
+                        .alias("file_name"))
+
+
 def _envelopes(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """One row per ``{"items": [...]}`` file, with ``damaged`` true if it cannot be read as one."""
+    """One row per ``{"items": [...]}`` file, with ``damaged`` true if it cannot be read as one.
+
+    A file without bytes is damaged too; its ``file_modified`` is NULL.
+    """
     checked = T.StructType([*schema.fields, T.StructField("_corrupt_record", T.StringType())])
-    return (spark.read.schema(checked).option("multiLine", True)
+    read = (spark.read.schema(checked).option("multiLine", True)
             .option("columnNameOfCorruptRecord", "_corrupt_record")
             .option("pathGlobFilter", "*.json").json(folder)
             .select("items", F.col("_metadata.file_name").alias("file_name"),
                     utc_naive("_metadata.file_modification_time").alias("file_modified"),
                     (F.col("_corrupt_record").isNotNull() | F.col("items").isNull())
                     .alias("damaged")))
+    empty = _files_without_bytes(spark, folder).withColumn("damaged", F.lit(True))
+    return read.unionByName(empty, allowMissingColumns=True)
 
 
 def _each_item() -> Column:

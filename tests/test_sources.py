@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from bourse import schemas
@@ -47,6 +48,25 @@ def test_history_json_id_from_name_and_recorded_minute(spark, tmp_folder):
     assert r.recorded == dt.datetime(2016, 7, 15, 11, 59)
 
 
+def test_files_without_bytes_are_damaged(spark, tmp_folder):
+    write(tmp_folder, "history_34.json", json.dumps({"items": [HISTORY_DAY]}))
+    write(tmp_folder, "history_35 (1+).json", json.dumps({"items": []}))
+    write(tmp_folder, "history_36.json", "")
+    write(tmp_folder, "a + b%20é.json", "")
+    write(tmp_folder, "notes.txt", "")
+    damaged = files.damaged_envelope_paths(spark, tmp_folder).collect()
+    assert sorted(r.file_name for r in damaged) == ["a + b%20é.json", "history_36.json"]
+    with pytest.raises(Exception, match="damaged file: history_36.json"):
+        files.read_history_json(spark, tmp_folder).collect()
+    sound = os.path.join(tmp_folder, "sound")
+    os.mkdir(sound)
+    write(sound, "34.json", json.dumps({"items": [order(1)]}))
+    assert files.read_order_envelopes(spark, sound, sound).count() == 2
+    write(sound, "35.json", "")
+    with pytest.raises(Exception, match="damaged file: 35.json"):
+        files.read_order_envelopes(spark, sound, sound).collect()
+
+
 def test_recorded_is_utc_in_any_session_time_zone(spark, tmp_folder):
     write(tmp_folder, "history_34.json", json.dumps({"items": [HISTORY_DAY]}),
           dt.datetime(2016, 7, 15, 11, 59, 59))

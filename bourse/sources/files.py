@@ -35,17 +35,15 @@ from bourse.sources.landed import (
 REGION_FILE_PATTERN = r"^(\d+)\.json\z"
 
 
-def _files_without_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """The names of JSON files that hold nothing at all.
+def _files_without_bytes(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """The paths, as URLs, of files that hold nothing at all.
 
     Spark lists such files but its readers skip them, so they are the listed files that no scan
     names. No file is opened.
     """
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
     listed = spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string")
-    names = listed.join(scan.select(F.input_file_name().alias("path")), "path", "left_anti")
-    return names.select(F.url_decode(F.regexp_replace(F.substring_index("path", "/", -1), "\\+", "%2B"))
-                        .alias("file_name"))
+    return listed.join(scan.select(F.input_file_name().alias("path")), "path", "left_anti")
 
 
 def _envelopes(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -61,7 +59,9 @@ def _envelopes(spark: SparkSession, folder: str, schema: T.StructType) -> DataFr
                     utc_naive("_metadata.file_modification_time").alias("file_modified"),
                     (F.col("_corrupt_record").isNotNull() | F.col("items").isNull())
                     .alias("damaged")))
-    empty = _files_without_bytes(spark, folder).withColumn("damaged", F.lit(True))
+    name = F.regexp_replace(F.substring_index("path", "/", -1), "\\+", "%2B")
+    empty = _files_without_bytes(spark, folder, "*.json").select(
+        F.url_decode(name).alias("file_name"), F.lit(True).alias("damaged"))
     return read.unionByName(empty, allowMissingColumns=True)
 
 
@@ -160,7 +160,8 @@ def read_item_documents(spark: SparkSession, folder: str, schema: T.StructType)
     """One row per ``{"items": [...]}`` file in ``<folder>/type_id=<item id>/``.
 
     Each file is judged whole. ``damaged`` marks one that is empty, cut off or without a list of
-    items; its ``items`` are NULL, and no other file is held up.
+    items; its ``items`` are NULL, and no other file is held up. Files without bytes have no
+    ``file_modified``.
     """
     files = (spark.read.schema("value string, type_id long").option("wholetext", True)
              .text(folder))
@@ -170,8 +171,12 @@ def read_item_documents(spark: SparkSession, folder: str, schema: T.StructType)
                           utc_naive("_metadata.file_modification_time").alias("file_modified"),
                           read.alias("doc"))
     whole = F.col("doc._corrupt_record").isNull() & F.col("doc.items").isNotNull()
-    return parsed.select("type_id", "path", "file_modified", (~whole).alias("damaged"),
-                         F.when(whole, F.col("doc.items")).alias("items"))
+    judged = parsed.select("type_id", "path", "file_modified", (~whole).alias("damaged"),
+                           F.when(whole, F.col("doc.items")).alias("items"))
+    item = F.regexp_extract("path", r"/type_id=(\d+)/", 1)
+    empty = _files_without_bytes(spark, folder).select(
+        F.when(item != "", item).cast("long").alias("type_id"), "path", F.lit(True).alias("damaged"))
+    return judged.unionByName(empty, allowMissingColumns=True)
 
 
 def project_order_book(orders: DataFrame) -> DataFrame:

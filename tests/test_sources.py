@@ -67,6 +67,16 @@ def test_files_without_bytes_are_damaged(spark, tmp_folder):
         files.read_order_envelopes(spark, sound, sound).collect()
 
 
+def test_item_documents_without_bytes_are_damaged(spark, tmp_folder):
+    for item, text in ((34, json.dumps({"items": [HISTORY_DAY]})), (35, ""), (36, "\n")):
+        os.mkdir(os.path.join(tmp_folder, f"type_id={item}"))
+        write(tmp_folder, f"type_id={item}/part-0.txt", text)
+    write(tmp_folder, "_SUCCESS", "")
+    found = files.read_item_documents(spark, tmp_folder, schemas.HISTORY_ENVELOPE).collect()
+    assert sorted((r.type_id, r.damaged, r["items"] is None) for r in found) == [
+        (34, False, False), (35, True, True), (36, True, True)]
+
+
 def test_recorded_is_utc_in_any_session_time_zone(spark, tmp_folder):
     write(tmp_folder, "history_34.json", json.dumps({"items": [HISTORY_DAY]}),
           dt.datetime(2016, 7, 15, 11, 59, 59))

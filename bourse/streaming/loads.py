@@ -57,15 +57,16 @@ def _not_taken(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def start_loading(stream: DataFrame, load, checkpoint: str, available_now: bool) -> StreamingQuery:
-    def kept(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            if not rows.isEmpty():
-                load(rows, _load_id(checkpoint, epoch_id))
-        finally:
-            rows.unpersist()
-
-    writer = stream.writeStream.foreachBatch(kept).option("checkpointLocation", checkpoint)
+    """Calls ``load`` with the rows and the load id of every micro-batch that has rows.
+
+    The rows are not cached, as they take many times more room than their files. Each use reads the
+    files again.
+    """
+    def loaded(batch: DataFrame, epoch_id: int) -> None:
+        if not batch.isEmpty():
+            load(batch, _load_id(checkpoint, epoch_id))
+
+    writer = stream.writeStream.foreachBatch(loaded).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 

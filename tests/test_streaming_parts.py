@@ -11,8 +11,8 @@ from bourse.operators import ledger as led
 from bourse.operators.market_making import snapshot_quotes, trade_windows
 from bourse.sources import landed, sinks
 from bourse.streaming.trade_windows import stream_trade_windows
-from bourse.streaming.loads import (run_to_end, stream_order_snapshots, stream_transaction_sync,
-                                    streamed_transactions)
+from bourse.streaming.loads import (landed_stream, run_to_end, start_loading, stream_order_snapshots,
+                                    stream_transaction_sync, streamed_transactions)
 from compare import bag_diff
 
 
@@ -66,3 +66,12 @@ def test_windows_do_not_depend_on_how_files_arrive(spark, data_root, tmp_folder)
         run_to_end(stream_trade_windows(spark, f"{tmp_folder}/landed", f"{tmp_folder}/windows",
                                         f"{tmp_folder}/{progress}", int(station), max_files=1))
         assert bag_diff(bag(sinks.read_table(spark, f"{tmp_folder}/windows", schemas.TRADE_WINDOWS)), expected) == []
+
+
+def test_batches_are_not_cached(spark, tmp_folder):
+    spark.range(5).write.parquet(f"{tmp_folder}/landed")
+    levels = []
+    run_to_end(start_loading(landed_stream(spark, f"{tmp_folder}/landed", "*.parquet", None),
+                             lambda rows, load_id: levels.append((rows.storageLevel.useMemory, rows.count())),
+                             f"{tmp_folder}/progress", True))
+    assert levels == [(False, 5)]

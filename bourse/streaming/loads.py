@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bourse import schemas
 from bourse.operators import ledger as led
+from bourse.session import materialize
 from bourse.sources import landed, sinks
 
 #: The input file that brought a row.
@@ -48,12 +49,16 @@ def landed_stream(spark: SparkSession, folder: str, pattern: str, max_files: int
                                        F.col("_metadata.file_modification_time").alias(SOURCE[1]))
 
 
-def _not_taken(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of input files that brought no stored row yet."""
+def _taken(files: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of a micro-batch's input files that brought stored rows before.
+
+    Meant to be broadcast, with one small row per file: if rows were dealt by their file, one task
+    would get all rows of a file, however large it is.
+    """
     # The bounds let the Parquet reader skip what other files brought.
-    first, last = rows.agg(F.min(SOURCE[1]), F.max(SOURCE[1])).first()
+    first, last = files.agg(F.min(SOURCE[1]), F.max(SOURCE[1])).first()
     taken = stored.where(F.col(SOURCE[1]).between(F.lit(first), F.lit(last))).select(*SOURCE).distinct()
-    return rows.join(taken, SOURCE, "left_anti")
+    return materialize(taken.join(F.broadcast(files.select(*SOURCE).distinct()), SOURCE, "left_semi"))
 
 
 def start_loading(stream: DataFrame, load, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -86,10 +91,15 @@ def stream_order_snapshots(spark: SparkSession, folder: str, orders_table: str,
         key = T.StructType([rows.schema[c] for c in landed.FILE_KEY])
         stored = sinks.read_table(session, orders_table, T.StructType(
             [*schemas.ORDERS.fields, *key.fields, *_SOURCE_FIELDS]))
-        fresh = _not_taken(rows, stored)
-        unusable = fresh.where(landed.unusable_order_row()).select(*landed.FILE_KEY).distinct()
+        # One row per input file and unusable landed file in it.
+        seen = materialize(rows.select(*SOURCE, F.when(landed.unusable_order_row(), F.struct(*landed.FILE_KEY))
+                                       .alias("unusable")).distinct())
+        taken = _taken(seen, stored)
+        unusable = (seen.where("unusable IS NOT NULL").join(F.broadcast(taken), SOURCE, "left_anti")
+                    .select("unusable.*").distinct())
         sinks.append_table(unusable, rejected_table, load_id)
         rejected = sinks.read_table(session, rejected_table, key)
+        fresh = rows.join(F.broadcast(taken), SOURCE, "left_anti")
         usable = landed.flatten_orders(fresh.join(rejected, landed.FILE_KEY, "left_anti"),
                                        with_recorded=True, keep=(*landed.FILE_KEY, *SOURCE))
         if stored.join(unusable, landed.FILE_KEY, "left_semi").isEmpty():
@@ -117,10 +127,12 @@ def stream_transaction_sync(spark: SparkSession, folder: str, ledger_table: str,
 
     def load(rows: DataFrame, load_id: str) -> None:
         session = rows.sparkSession
-        arrived = landed.feed_with_checks(rows, keep=tuple(SOURCE))
-        before = sinks.read_table(session, received_table, arrived.schema)
-        sinks.append_table(_not_taken(arrived, before), received_table, load_id)
-        received = sinks.read_table(session, received_table, arrived.schema)
+        typed = landed.feed_with_checks(rows, keep=tuple(SOURCE))
+        arrived = materialize(typed.select(*SOURCE, "batch_id", "transactionid", "bad").distinct())
+        before = sinks.read_table(session, received_table, typed.schema)
+        fresh = typed.join(F.broadcast(_taken(arrived, before)), SOURCE, "left_anti")
+        sinks.append_table(fresh, received_table, load_id)
+        received = sinks.read_table(session, received_table, typed.schema)
         rejected = received.where("bad").select("batch_id").distinct()
         # A batch found to be bad also gives up what its earlier parts had brought.
         lost = received.join(arrived.where("bad").select("batch_id"), "batch_id", "left_semi")

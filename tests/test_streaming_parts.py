@@ -75,3 +75,17 @@ def test_batches_are_not_cached(spark, tmp_folder):
                              lambda rows, load_id: levels.append((rows.storageLevel.useMemory, rows.count())),
                              f"{tmp_folder}/progress", True))
     assert levels == [(False, 5)]
+
+
+def test_rows_are_not_dealt_by_their_input_file(spark, data_root, tmp_folder, monkeypatch):
+    rows = spark.read.parquet(os.path.join(data_root, "odd", "market_snapshots.parquet"))
+    in_parts(rows, f"{tmp_folder}/landed")
+    plans, append = [], sinks.append_table
+
+    def noted(df, table, load_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return append(df, table, load_id)
+
+    monkeypatch.setattr(sinks, "append_table", noted)
+    run_to_end(stream_order_snapshots(spark, f"{tmp_folder}/landed", f"{tmp_folder}/orders", f"{tmp_folder}/progress"))
+    assert len(plans) == 2 and "hashpartitioning(source_file" not in plans[-1]

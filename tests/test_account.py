@@ -129,6 +129,23 @@ def test_partners_equal_comparing_all_pairs(spark, block_items):
     assert {(r.type_id, r.rank): (r.partner_id, r.days, r.correlation) for r in found} == expected
 
 
+def test_items_are_sent_to_few_tasks():
+    blocks = {items: comovement.block_count(items, 230) for items in (400, 5_000, 50_000, 300_000)}
+    assert blocks == {400: 1, 5_000: 5, 50_000: 12, 300_000: 35}
+    assert comovement.block_count(50_000, 3_650) * comovement.BLOCK_CHANGES >= 50_000 * 3_650
+
+
+def test_partners_are_the_same_in_several_tiles(spark, monkeypatch):
+    rnd = random.Random(4)
+    rows = [(i, (DAY + dt.timedelta(days=d)).date(), math.exp(rnd.gauss(0, 0.05))) for i in range(25) for d in range(40)]
+    history = spark.createDataFrame(rows, "type_id long, date date, avgPrice double")
+    expected = sorted(comovement.co_moving_items(history, 3).drop("correlation").collect())
+    monkeypatch.setattr(comovement, "TILE_ITEMS", 4)
+    for block_items in (10, 25):
+        found = comovement.co_moving_items(history, 3, block_items=block_items).drop("correlation").collect()
+        assert sorted(found) == expected and len(found) == 75
+
+
 def test_refresh_keeps_days_that_no_file_replaces(spark, tmp_folder):
     wh = jobs.Warehouse(f"{tmp_folder}/warehouse")
     day = DAY.date()

@@ -35,14 +35,16 @@ from bourse.sources.landed import (
 REGION_FILE_PATTERN = r"^(\d+)\.json\z"
 
 
-def _files_without_bytes(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """The paths, as URLs, of files that hold nothing at all.
+def _files_without_bytes(scan: DataFrame) -> DataFrame:
+    """The paths, as URLs, of the files of ``scan`` that hold nothing at all.
 
-    Spark lists such files but its readers skip them, so they are the listed files that no scan
-    names. No file is opened.
+    Spark lists such files but its readers skip them, so they are the listed files that no row
+    comes from.
     """
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
-    listed = spark.createDataFrame([(path,) for path in scan.inputFiles()], "path string")
+    spark = scan.sparkSession
+    # As one text, because very many paths would take minutes to arrive one by one.
+    paths = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
+    listed = spark.createDataFrame([(path,) for path in paths.split("\n") if path], "path string")
     return listed.join(scan.select(F.input_file_name().alias("path")), "path", "left_anti")
 
 
@@ -60,7 +62,8 @@ def _envelopes(spark: SparkSession, folder: str, schema: T.StructType) -> DataFr
                     (F.col("_corrupt_record").isNotNull() | F.col("items").isNull())
                     .alias("damaged")))
     name = F.regexp_replace(F.substring_index("path", "/", -1), "\\+", "%2B")
-    empty = _files_without_bytes(spark, folder, "*.json").select(
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)  # opens no file
+    empty = _files_without_bytes(scan).select(
         F.url_decode(name).alias("file_name"), F.lit(True).alias("damaged"))
     return read.unionByName(empty, allowMissingColumns=True)
 
@@ -174,7 +177,7 @@ def read_item_documents(spark: SparkSession, folder: str, schema: T.StructType)
     judged = parsed.select("type_id", "path", "file_modified", (~whole).alias("damaged"),
                            F.when(whole, F.col("doc.items")).alias("items"))
     item = F.regexp_extract("path", r"/type_id=(\d+)/", 1)
-    empty = _files_without_bytes(spark, folder).select(
+    empty = _files_without_bytes(files).select(
         F.when(item != "", item).cast("long").alias("type_id"), "path", F.lit(True).alias("damaged"))
     return judged.unionByName(empty, allowMissingColumns=True)
 

@@ -8,6 +8,12 @@ instead of repeating them.
 
 from __future__ import annotations
 
+import os
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,6 +107,36 @@ def append_table(df: DataFrame, table: str, load_id: str) -> bool:
     return True
 
 
+def mounted_path(spark: SparkSession, folder: str) -> str | None:
+    """``folder`` as a path of a disk that all machines have mounted; None if it is in another store."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def write_text_files(lines: DataFrame, root: str) -> None:
+    """Writes rows (file, line) to the text files ``<root>/<file>`` of a mounted disk.
+
+    Made for very many small files: Spark's own writers start several processes for each file that
+    they create there. All rows of a file stand together in one partition. A file gets its name when
+    it is complete, so an attempt that is lost or repeated leaves nothing that Spark reads.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for name, group in groupby(rows, key=lambda row: row[0]):
+            folder, _, file = f"{root}/{name}".rpartition("/")
+            os.makedirs(folder, exist_ok=True)
+            unfinished = f"{folder}/.{file}-{uuid.uuid4().hex}"
+            with open(unfinished, "w", encoding="utf-8", newline="") as out:
+                out.writelines(f"{line}\n" for _, line in group)
+            os.replace(unfinished, f"{folder}/{file}")
+        yield from ()
+
+    os.makedirs(root)
+    lines.select("file", "line").mapInArrow(write, "file string").collect()  # no rows
+    open(f"{root}/_SUCCESS", "w").close()
+
+
 def write_json_by_item(df: DataFrame, folder: str, key: str = "type_id",
                        within: str | None = "id") -> None:
     """Land records as JSON in a new folder, one sub-folder ``<key>=<id>`` per item.

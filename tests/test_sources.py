@@ -250,3 +250,13 @@ def test_ids_parse_only_as_whole_numbers(spark):
     texts = [" 42 ", "12.5", "3 4", "1e3", "", "7"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(whole_number("t"))
     assert [r[0] for r in rows.collect()] == [42, None, None, None, None, 7]
+
+
+def test_files_are_listed_once(spark, tmp_folder, monkeypatch):
+    for item, text in ((1, '{"items": []}'), (2, "")):
+        os.makedirs(f"{tmp_folder}/type_id={item}")
+        with open(f"{tmp_folder}/type_id={item}/a b.json", "w") as out:
+            out.write(text)
+    monkeypatch.setattr(type(spark.read), "format", lambda *_: pytest.fail("the folder is listed again"))
+    found = files.read_item_documents(spark, tmp_folder, schemas.HISTORY_ENVELOPE).collect()
+    assert sorted((r.type_id, r.damaged) for r in found) == [(1, False), (2, True)]

@@ -145,9 +145,16 @@ def write_json_by_item(df: DataFrame, folder: str, key: str = "type_id",
     files while one very large item is still split over several tasks and files.
     """
     cols = [key] + ([within] if within and within in df.columns else [])
-    (df.repartitionByRange(*cols).write.mode("errorifexists")
-       .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-       .partitionBy(key).json(folder))
+    times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+    dealt = df.repartitionByRange(*cols)
+    root = mounted_path(df.sparkSession, folder)
+    if root is None or not isinstance(df.schema[key].dataType, T.IntegralType):
+        dealt.write.mode("errorifexists").options(**times).partitionBy(key).json(folder)
+        return
+    item = F.coalesce(F.col(key).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    file = F.concat(F.lit(f"{key}="), item, F.lit("/part-"), F.spark_partition_id(), F.lit(".json"))
+    record = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns if c != key]), times)
+    write_text_files(dealt.sortWithinPartitions(key).select(file.alias("file"), record.alias("line")), root)
 
 
 def write_csv(df: DataFrame, folder: str) -> None:

@@ -252,6 +252,22 @@ def test_ids_parse_only_as_whole_numbers(spark):
     assert [r[0] for r in rows.collect()] == [42, None, None, None, None, 7]
 
 
+def test_orders_land_in_one_file_per_item_and_task(spark, tmp_folder):
+    minute = dt.datetime(2016, 7, 15, 11, 59)
+    rows = [(i % 3 if i % 7 else None, i, minute if i % 2 else None, 'a "quoted"\nline') for i in range(40)]
+    df = spark.createDataFrame(rows, "type_id long, id long, recorded timestamp_ntz, type_name string")
+    sinks.write_json_by_item(df, f"{tmp_folder}/landed")
+    back = (spark.read.schema(df.schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+            .json(f"{tmp_folder}/landed").select(*df.columns))
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+    assert set(os.listdir(f"{tmp_folder}/landed")) == {
+        "_SUCCESS", "type_id=0", "type_id=1", "type_id=2", "type_id=__HIVE_DEFAULT_PARTITION__"}
+    # Hadoop keeps a checksum beside each file that it writes, and starts processes for both.
+    assert not [f for _, _, files in os.walk(tmp_folder) for f in files if f.endswith(".crc")]
+    with pytest.raises(FileExistsError):
+        sinks.write_json_by_item(df, f"{tmp_folder}/landed")
+
+
 def test_files_are_listed_once(spark, tmp_folder, monkeypatch):
     for item, text in ((1, '{"items": []}'), (2, "")):
         os.makedirs(f"{tmp_folder}/type_id={item}")

@@ -14,6 +14,7 @@ from bourse.streaming.trade_windows import stream_trade_windows
 from bourse.streaming.loads import (landed_stream, run_to_end, start_loading, stream_order_snapshots,
                                     stream_transaction_sync, streamed_transactions)
 from compare import bag_diff
+from test_snapshots import RAW, order
 
 
 def bag(df):
@@ -77,9 +78,9 @@ def test_batches_are_not_cached(spark, tmp_folder):
     assert levels == [(False, 5)]
 
 
-def test_rows_are_not_dealt_by_their_input_file(spark, data_root, tmp_folder, monkeypatch):
-    rows = spark.read.parquet(os.path.join(data_root, "odd", "market_snapshots.parquet"))
-    in_parts(rows, f"{tmp_folder}/landed")
+def test_rows_are_not_dealt_by_their_input_file(spark, tmp_folder, monkeypatch):
+    in_parts(spark.createDataFrame([order(minute, i, 10) for minute in (0, 30) for i in range(9)], RAW),
+             f"{tmp_folder}/landed")
     plans, append = [], sinks.append_table
 
     def noted(df, table, load_id):

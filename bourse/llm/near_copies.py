@@ -12,7 +12,8 @@ their sets' Jaccard similarity is at least ``PERCENT`` / 100. Equal sets count a
    once, and a branch is left when even all its remaining shingles could not give a link.
 4. What is linked already needs no further comparison, so a large group of copies costs one
    comparison each. Sets that share a shingle but not a group are then compared pair by pair, if
-   their sketches differ in few enough bits.
+   their sketches differ in few enough bits. A pair meets once for each run of shingles that both
+   share, not for each shingle.
 
 A null text, or one without words, has an empty set and links with nothing. A text of fewer words has
 its whole sequence as one shingle. Repeated ids are separate rows; null ids never name a group
@@ -26,7 +27,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bourse.llm.tables import packed, stored, unpacked, whole_rows
@@ -187,6 +188,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(pairs: DataFrame, whole: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets link. Many sets to compare with one are dealt into blocks."""
+    pairs = stored(pairs, "pairs")  # read three times below
     blocks = pairs.groupBy("a").agg((F.floor(F.count("*") / BRANCH) + 1).cast("int").alias("blocks"))
     others = (pairs.join(blocks, "a")
               .select("a", F.pmod(F.xxhash64("b"), F.col("blocks")).cast("int").alias("block"), "b")
@@ -242,6 +244,24 @@ def _sketches_allow_link():
     return (100 + PERCENT) * bits <= (100 - PERCENT) * (F.col("a.size") + F.col("b.size"))
 
 
+def _apart(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in different components that share a shingle and may link.
+
+    ``rows`` has each set's shingles. If the last shingle before a shared one, in order of hashes, is
+    the same in both sets, the pair has met there already. It is met again only where that differs, so
+    similar sets do not give a row for each of very many shingles.
+    """
+    rows = stored(rows.withColumn("before", F.lag("shingle").over(
+        Window.partitionBy("set_id").orderBy("shingle"))), "open-prefixes")
+    a, b = rows.alias("a"), rows.alias("b")
+    small, large = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+    met_before = F.coalesce(F.col("a.before") == F.col("b.before"), F.lit(False))
+    return (a.join(b, F.col("a.shingle") == F.col("b.shingle"))
+            .where("a.component < b.component").where(~met_before)
+            .where(100 * small >= PERCENT * large).where(_sketches_allow_link())
+            .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")))
+
+
 def _first_links(prefixes: DataFrame, whole: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links to one set of each group that shares a shingle, and the components they form.
 
@@ -303,12 +323,9 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     split = stored(grouped.groupBy("shingle")
                    .agg(F.min("component").alias("x"), F.max("component").alias("y"))
                    .where("x <> y").select("shingle"), "split-shingles")
-    open_rows = stored(grouped.join(split, "shingle", "left_semi")
-                       .join(whole.select("set_id", *SKETCH_COLUMNS), "set_id"), "open-prefixes")
-    a, b = open_rows.alias("a"), open_rows.alias("b")
-    apart = _plausible(a.join(b, F.col("a.shingle") == F.col("b.shingle"))
-                       .where("a.component < b.component").where(_sketches_allow_link()))
-    more = stored(_links(apart, whole), "further-links")
+    open_rows = (grouped.join(split, "shingle", "left_semi")
+                 .join(whole.select("set_id", *SKETCH_COLUMNS), "set_id"))
+    more = stored(_links(_apart(open_rows).distinct(), whole), "further-links")
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 

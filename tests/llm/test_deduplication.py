@@ -73,6 +73,20 @@ def test_near_copies(docs, rows):
     assert in_order(found) == in_order((r[0], len(s), smallest[g]) for r, s, g in zip(rows, sets, group))
 
 
+def test_similar_sets_meet_once_for_each_run_of_shared_shingles(spark):
+    rnd = random.Random(3)
+    family = [set(rnd.sample(range(200), 190)) for _ in range(12)] + [{500}, {500, 501}, {900}]
+    rows = [(s, i, 200, i // 2, *[0] * near_copies.SKETCH) for i, items in enumerate(family) for s in items]
+    columns = "shingle long, set_id long, size long, component long, " + ", ".join(
+        f"{c} long" for c in near_copies.SKETCH_COLUMNS)
+    found = [tuple(r) for r in near_copies._apart(spark.createDataFrame(rows, columns)).collect()]
+    pairs = {(i, j) for j, b in enumerate(family) for i, a in enumerate(family[:j])
+             if i // 2 != j // 2 and a & b}
+    assert set(found) == pairs
+    shared = sum(len(family[i] & family[j]) for i, j in pairs)
+    assert len(found) < shared / 5
+
+
 def test_short_texts_with_words_added_at_an_end_link(spark):
     rnd = random.Random(11)
     rows, expected = [], {}

@@ -77,10 +77,16 @@ def label_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, the one with the largest id."""
-    rows = whole_rows(docs).withColumn("digest", _digest(f"row.`{text_column}`"))
-    joined = rows.join(copy_groups(docs, id_column, text_column), "digest", "left")
-    stays = joined.where(F.col("keep_rows").isNull()
-                         | F.col(f"row.`{id_column}`").eqNullSafe(F.col("keep_id")))
+    rows, row_id = whole_rows(docs), F.col(f"row.`{id_column}`")
+    rows = rows.withColumn("digest", _digest(f"row.`{text_column}`"))
+    groups = copy_groups(docs, id_column, text_column)
+    stays = rows.join(groups, "digest", "left").where(
+        F.col("keep_rows").isNull() | row_id.eqNullSafe(F.col("keep_id")))
+    if groups.where("keep_rows > 1").isEmpty():
+        return stays.select("row.*")  # all texts meet their groups once
+    # Stored first, so that Spark need not send all texts again for a few repeated ids.
+    repeated = stored(groups.where("keep_rows > 1").select("digest", "keep_id"), "repeated-ids")
+    one_each = (rows.join(repeated, "digest").where(row_id.eqNullSafe(F.col("keep_id")))
+                .dropDuplicates(["digest"]))
     single = stays.where(F.coalesce("keep_rows", F.lit(1)) == 1)
-    repeated = stays.where(F.col("keep_rows") > 1).dropDuplicates(["digest"])
-    return single.unionByName(repeated).select("row.*")
+    return single.select("row.*").unionByName(one_each.select("row.*"))

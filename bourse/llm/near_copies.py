@@ -343,9 +343,16 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near copies, the one with the smallest id."""
-    stay = (label_near_copies(docs, id_column, text_column).where("stays")
-            .select("doc").distinct())
+    # Few rows leave or are repeated. Only these are looked up, so most often no text is sent anywhere.
+    marked = stored(label_near_copies(docs, id_column, text_column).groupBy("doc")
+                    .agg(F.max("stays").alias("stays"), F.count("*").alias("rows"))
+                    .where("NOT stays OR rows > 1"), "marked")
     doc_id, text = F.col(f"row.`{id_column}`"), F.col(f"row.`{text_column}`")
     keyed = whole_rows(docs).withColumns({"doc": F.xxhash64(doc_id, text), "id": doc_id})
+    single = keyed.join(marked, "doc", "left_anti").select("row.*")
+    repeated = marked.where("stays AND rows > 1").select("doc")
+    if repeated.isEmpty():
+        return single
     # Rows are repeats only if their ids are equal too: among very many rows, hashes may meet.
-    return keyed.join(stay, "doc", "left_semi").dropDuplicates(["doc", "id"]).select("row.*")
+    return single.unionByName(keyed.join(stored(repeated, "repeated-rows"), "doc", "left_semi")
+                              .dropDuplicates(["doc", "id"]).select("row.*"))

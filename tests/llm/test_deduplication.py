@@ -71,6 +71,23 @@ def test_near_copies(docs, rows):
                 for g in group}
     found = near_copies.label_near_copies(docs).select("doc_id", "n_shingles", "component_id").collect()
     assert in_order(found) == in_order((r[0], len(s), smallest[g]) for r, s, g in zip(rows, sets, group))
+    left = near_copies.drop_near_copies(docs)
+    assert left.columns == docs.columns
+    assert left.count() == len({g for s, g in zip(sets, group) if s}) + len(
+        {r[:2] for r, s in zip(rows, sets) if not s})
+
+
+def test_texts_are_sent_once_to_meet_their_copies(spark):
+    docs = spark.createDataFrame([(i, f"text {i // 2}") for i in range(20)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = exact_copies.drop_copies(docs)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in left.collect()) == list(range(1, 20, 2))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning(digest") == 2  # the texts and their groups
 
 
 def test_similar_sets_meet_once_for_each_run_of_shared_shingles(spark):
